@@ -385,42 +385,79 @@ def _member_findings(records: DataFrame, date_fields: tuple[str, ...]) -> DataFr
     return _findings(exploded, F.col("f.rule"), F.col("f.path"), F.col("f.value"))
 
 
-def quality_audit(
+def record_keys(records: DataFrame) -> DataFrame:
+    """The narrow per-record facts the cross-line rules need: sorted keys and the object id."""
+    oid = F.try_variant_get(F.element_at("members", F.lit("_id")), "$['$oid']", "variant")
+    is_string = kind_of(oid) == "string"
+    text = F.when(is_string, F.try_variant_get(oid, "$", "string")).otherwise(F.to_json(oid))
+    return records.select(
+        *KEYS,
+        F.array_sort(F.map_keys("members")).alias("keys"),
+        F.col("has_oid"),
+        F.when(F.col("has_oid"), text).alias("oid"),
+        F.when(F.col("has_oid"), is_string).alias("oid_is_string"),
+    )
+
+
+def cross_line_findings(keys: DataFrame) -> DataFrame:
+    """schema_mismatch and duplicate_oid findings from a record-keys table (see :func:`record_keys`).
+
+    Both depend on other lines of the same file: the baseline is the record with
+    the smallest line_no, and duplicates are counted over the whole file.
+    """
+    null_str = F.lit(None).cast("string")
+    base = keys.groupBy("file_path").agg(F.min_by("keys", F.col("line_no")).alias("baseline_keys"))
+    joined = keys.join(base, "file_path")
+    drift = joined.where(
+        (F.array_size(F.array_except("baseline_keys", "keys")) > 0) | (F.array_size(F.array_except("keys", "baseline_keys")) > 0)
+    )
+    covered = base.where(F.array_contains("baseline_keys", "_id")).select("file_path")
+    dups = (
+        keys.where(F.col("has_oid"))
+        .groupBy("file_path", "entity", "oid", "oid_is_string")
+        .agg(F.count(F.lit(1)).alias("occurrences"), F.min("line_no").alias("first_line_no"))
+        .where(F.col("occurrences") > 1)
+        .join(covered, "file_path", "left_semi")
+    )
+    return _findings(drift, F.lit("schema_mismatch"), null_str, null_str).unionByName(
+        _findings(dups, F.lit("duplicate_oid"), F.lit("_id.$oid"), F.col("oid"), index="first_line_no")
+    )
+
+
+def line_findings(
     landing: DataFrame,
     max_depth: int = 8,
     date_fields: tuple[str, ...] = DATE_FIELDS,
     required: dict[str, tuple[str, ...]] = REQUIRED_DATES,
 ) -> DataFrame:
-    """Every finding of every rule for every landing file, in one findings table."""
+    """Every finding that depends on its own line only (all rules but schema_mismatch and duplicate_oid)."""
     records = landing_records(landing)
     null_str = F.lit(None).cast("string")
     lines = _line_findings(landing)
+    missing = records.select(
+        *KEYS, F.explode(F.array_except(_required_dates(F.col("entity"), required), F.map_keys("members"))).alias("field")
+    )
     parts = [
         _findings(lines, F.col("rule"), null_str, null_str),
         _findings(negative_values_of(records, max_depth), F.lit("negative_value"), F.col("path"), F.col("value")),
-        _findings(
-            schema_drift(landing).withColumn("entity", _entity(F.col("file_path"))),
-            F.lit("schema_mismatch"),
-            null_str,
-            null_str,
-        ),
         _member_findings(records, date_fields),
-        _findings(
-            records.select(
-                *KEYS,
-                F.explode(F.array_except(_required_dates(F.col("entity"), required), F.map_keys("members"))).alias("field"),
-            ),
-            F.lit("date_missing"),
-            F.col("field"),
-            null_str,
-        ),
+        _findings(missing, F.lit("date_missing"), F.col("field"), null_str),
     ]
-    covered = id_uniqueness(landing).select("file_path")
-    dups = duplicate_ids(landing).join(covered, "file_path", "left_semi").withColumn("entity", _entity(F.col("file_path")))
-    parts.append(_findings(dups, F.lit("duplicate_oid"), F.lit("_id.$oid"), F.col("oid"), index="first_line_no"))
     return _union(parts).select(*FINDINGS_COLUMNS)
 
 
+def quality_audit(
+    landing: DataFrame,
+    max_depth: int = 8,
+    date_fields: tuple[str, ...] = DATE_FIELDS,
+    required: dict[str, tuple[str, ...]] = REQUIRED_DATES,
+) -> DataFrame:
+    """Every finding of every rule for every landing file, in one findings table."""
+    per_line = line_findings(landing, max_depth, date_fields, required)
+    cross = cross_line_findings(record_keys(landing_records(landing)))
+    return per_line.unionByName(cross).select(*FINDINGS_COLUMNS)
+
+
 def findings_report(landing: DataFrame, findings: DataFrame | None = None) -> DataFrame:
     """Findings per (entity, rule) for every entity in the drop and every rule, zeros included."""
     findings = findings if findings is not None else quality_audit(landing)

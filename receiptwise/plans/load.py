@@ -112,7 +112,7 @@ def _fields(members: Column, fields: dict[str, tuple[str, Extract]]) -> list[Col
     return [extract(F.element_at(members, F.lit(key))).alias(col) for col, (key, extract) in fields.items()]
 
 
-def _conform(df: DataFrame, schema) -> DataFrame:
+def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -134,14 +134,14 @@ def build_dim_user(landing: DataFrame) -> DataFrame:
     """The user dimension from ``users.json`` records, one row per user id."""
     r = entity_records(landing, "users.json")
     rows = r.select(F.col("oid_string").alias("user_id"), _position().alias("pos"), *_fields(F.col("members"), USER_FIELDS))
-    return _conform(_latest(rows, "user_id", F.col("pos"), list(USER_FIELDS)), DIM_USER_SCHEMA)
+    return conform(_latest(rows, "user_id", F.col("pos"), list(USER_FIELDS)), DIM_USER_SCHEMA)
 
 
 def build_dim_brand(landing: DataFrame) -> DataFrame:
     """The brand dimension from ``brands.json`` records, one row per brand id."""
     r = entity_records(landing, "brands.json")
     rows = r.select(F.col("oid_string").alias("brand_id"), _position().alias("pos"), *_fields(F.col("members"), BRAND_FIELDS))
-    return _conform(_latest(rows, "brand_id", F.col("pos"), list(BRAND_FIELDS)), DIM_BRAND_SCHEMA)
+    return conform(_latest(rows, "brand_id", F.col("pos"), list(BRAND_FIELDS)), DIM_BRAND_SCHEMA)
 
 
 def build_dim_cpg(landing: DataFrame) -> DataFrame:
@@ -152,11 +152,11 @@ def build_dim_cpg(landing: DataFrame) -> DataFrame:
         string_value(F.element_at(m, F.lit("cpgId"))).alias("cpg_id"),
         string_value(F.element_at(m, F.lit("cpgName"))).alias("name"),
     ).where(F.col("cpg_id").isNotNull())
-    return _conform(rows.groupBy("cpg_id").agg(F.max("name").alias("name")), DIM_CPG_SCHEMA)
+    return conform(rows.groupBy("cpg_id").agg(F.max("name").alias("name")), DIM_CPG_SCHEMA)
 
 
-def _receipt_versions(landing: DataFrame) -> DataFrame:
-    """Winning version per receipt id: header columns plus its item list (variant)."""
+def receipt_versions(landing: DataFrame) -> DataFrame:
+    """Winning version per receipt id: header columns, its item list (variant) and the version rank."""
     r = entity_records(landing, "receipts.json")
     m = F.col("members")
     modified = epoch_ms_instant(F.element_at(m, F.lit("modifyDate")))
@@ -167,12 +167,12 @@ def _receipt_versions(landing: DataFrame) -> DataFrame:
         *_fields(m, RECEIPT_FIELDS),
         F.element_at(m, F.lit("rewardsReceiptItemList")).alias("item_list"),
     )
-    return _latest(rows, "receipt_id", F.col("version"), [*RECEIPT_FIELDS, "item_list"])
+    return _latest(rows, "receipt_id", F.col("version"), [*RECEIPT_FIELDS, "item_list", "version"])
 
 
 def build_fact_receipt(landing: DataFrame) -> DataFrame:
     """Receipt headers from ``receipts.json`` records: the latest version per receipt id."""
-    return _conform(_receipt_versions(landing), FACT_RECEIPT_SCHEMA)
+    return conform(receipt_versions(landing), FACT_RECEIPT_SCHEMA)
 
 
 def barcode_lookup(brands: DataFrame) -> DataFrame:
@@ -186,14 +186,14 @@ def build_fact_receipt_item(landing: DataFrame, brands: DataFrame) -> DataFrame:
     Elements that are not JSON objects are skipped; items without a known
     barcode keep a NULL brand.
     """
-    versions = _receipt_versions(landing).select("receipt_id", "item_list")
+    versions = receipt_versions(landing).select("receipt_id", "item_list")
     elements = versions.select("receipt_id", F.explode(F.col("item_list").try_cast("array<variant>")).alias("item"))
     objects = elements.select("receipt_id", F.col("item").try_cast("map<string,variant>").alias("m")).where(
         F.col("m").isNotNull()
     )
     items = objects.select("receipt_id", *_fields(F.col("m"), ITEM_FIELDS))
     with_brand = items.join(barcode_lookup(brands), "barcode", "left")
-    return _conform(with_brand, FACT_RECEIPT_ITEM_SCHEMA)
+    return conform(with_brand, FACT_RECEIPT_ITEM_SCHEMA)
 
 
 def merge_by_key(stored: DataFrame, built: DataFrame, key: str) -> DataFrame:
@@ -206,18 +206,18 @@ def merge_by_key(stored: DataFrame, built: DataFrame, key: str) -> DataFrame:
 
 
 def upsert_users(landing: DataFrame, users: DataFrame) -> DataFrame:
-    return merge_by_key(_conform(users, DIM_USER_SCHEMA), build_dim_user(landing), "user_id")
+    return merge_by_key(conform(users, DIM_USER_SCHEMA), build_dim_user(landing), "user_id")
 
 
 def upsert_brands(landing: DataFrame, brands: DataFrame, cpgs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(merged brands, merged manufacturers)."""
-    merged_brands = merge_by_key(_conform(brands, DIM_BRAND_SCHEMA), build_dim_brand(landing), "brand_id")
-    merged_cpgs = merge_by_key(_conform(cpgs, DIM_CPG_SCHEMA), build_dim_cpg(landing), "cpg_id")
+    merged_brands = merge_by_key(conform(brands, DIM_BRAND_SCHEMA), build_dim_brand(landing), "brand_id")
+    merged_cpgs = merge_by_key(conform(cpgs, DIM_CPG_SCHEMA), build_dim_cpg(landing), "cpg_id")
     return merged_brands, merged_cpgs
 
 
 def upsert_receipts(landing: DataFrame, receipts: DataFrame) -> DataFrame:
-    return merge_by_key(_conform(receipts, FACT_RECEIPT_SCHEMA), build_fact_receipt(landing), "receipt_id")
+    return merge_by_key(conform(receipts, FACT_RECEIPT_SCHEMA), build_fact_receipt(landing), "receipt_id")
 
 
 def upsert_receipt_items(landing: DataFrame, items: DataFrame, merged_brands: DataFrame) -> DataFrame:
@@ -226,7 +226,7 @@ def upsert_receipt_items(landing: DataFrame, items: DataFrame, merged_brands: Da
     A receipt in the drop whose latest version has no item list ends with no lines.
     """
     drop_ids = build_fact_receipt(landing).select("receipt_id").where(F.col("receipt_id").isNotNull()).distinct()
-    stored = _conform(items, FACT_RECEIPT_ITEM_SCHEMA)
+    stored = conform(items, FACT_RECEIPT_ITEM_SCHEMA)
     kept_null = stored.where(F.col("receipt_id").isNull())
     kept = stored.where(F.col("receipt_id").isNotNull()).join(drop_ids, "receipt_id", "left_anti")
     built = build_fact_receipt_item(landing, merged_brands)

@@ -20,6 +20,7 @@ from receiptwise.operators import profiles, raw_audit, sketches, warehouse_check
 from receiptwise.plans import business, jobs, load
 from receiptwise.session import configure, stable_folder
 from receiptwise.sources.tables import Warehouse
+from receiptwise.streaming import landing as streaming
 
 # The clock the named queries run at: the landing drop's arrival.
 AS_OF = "2026-12-15T00:00:00Z"
@@ -344,3 +345,46 @@ def business_report(spark: SparkSession, folder: str) -> DataFrame:
 def audit_landing_drop(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     return jobs.audit_landing_drop(w.landing, _out(spark, folder, "landing_audit"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _landing_stream_state(spark: SparkSession, folder: str) -> str:
+    root = _out(spark, folder, "stream_landing_audit")
+    query = streaming.audit_landing_stream(
+        spark, folder, root, f"{root}/_checkpoint", file_glob="landing_lines.parquet"
+    )
+    query.awaitTermination()
+    return root
+
+
+def stream_audit_landing(spark: SparkSession, folder: str) -> DataFrame:
+    _wh(spark, folder)
+    return streaming.findings_of(spark, _landing_stream_state(spark, folder))
+
+
+def stream_findings_counts(spark: SparkSession, folder: str) -> DataFrame:
+    _wh(spark, folder)
+    counts = streaming.finding_counts_of(spark, _landing_stream_state(spark, folder))
+    return counts.where(counts["findings"] > 0)
+
+
+def stream_receipt_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    root = _out(spark, folder, "stream_receipt_upsert")
+    query = streaming.receipt_upsert_stream(
+        spark, folder, root, f"{root}/_checkpoint", file_glob="landing_lines.parquet"
+    )
+    query.awaitTermination()
+    return streaming.merged_receipts_of(spark, root, w.receipts)
+
+
+def stream_brand_month_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    root = _out(spark, folder, "stream_brand_month_receipts")
+    query = streaming.brand_month_receipts_stream(
+        spark, folder, w.receipts, w.brands, f"{root}/counts", f"{root}/_checkpoint", file_glob="fact_receipt_item.parquet"
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/counts")
