@@ -186,6 +186,19 @@ def oid_of(doc: Column) -> tuple[Column, Column]:
     return string_value(oid), has_oid
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Lines spread over the cluster's cores when the input has fewer partitions than cores.
+
+    Parsing and walking JSON costs far more per byte than moving text, so a
+    small input held in one or two files is dealt round-robin to every core. A
+    large input already has at least as many splits as cores and is left as is.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.isStreaming or lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(cores)
+
+
 def scan_landing(landing: DataFrame) -> DataFrame:
     """Every landing line with its entity, validity and parsed value.
 
@@ -193,7 +206,7 @@ def scan_landing(landing: DataFrame) -> DataFrame:
     NULL unless valid).
     """
     valid, value = strict_json(F.col("line"))
-    parsed = landing.select(
+    parsed = spread(landing).select(
         "file_path",
         "line_no",
         entity_of(F.col("file_path")).alias("entity"),
@@ -201,7 +214,8 @@ def scan_landing(landing: DataFrame) -> DataFrame:
         valid.alias("is_valid"),
         value.alias("doc"),
     )
-    return parsed.withColumn("is_object", F.col("is_valid") & _as_object(F.col("doc")).isNotNull())
+    with_members = parsed.withColumn("members", _as_object(F.col("doc")))
+    return with_members.withColumn("is_object", F.col("is_valid") & F.col("members").isNotNull())
 
 
 def landing_records(landing: DataFrame) -> DataFrame:
@@ -213,7 +227,7 @@ def landing_records(landing: DataFrame) -> DataFrame:
         "line_no",
         "entity",
         "doc",
-        _as_object(F.col("doc")).alias("members"),
+        "members",
         oid.alias("oid_string"),
         has_oid.alias("has_oid"),
     )

@@ -42,7 +42,6 @@ from receiptwise.functions.json import (
     REQUIRED_DATES,
     entity_of,
     epoch_ms_instant,
-    is_container,
     kind_of,
     landing_records,
     number_value,
@@ -270,40 +269,45 @@ def schema_drift(landing: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- nested walk
 
-_NODE = "struct<path:string,v:variant,in_array:boolean,num:double,open:boolean>"
-
-
 def _node(path: Column, v: Column, in_array: Column) -> Column:
+    """A walk node: its path, its value cast once to object and to array, and its negative value if any.
+
+    The exact number test (JSON kind, numeric-string pattern) runs only where the
+    cheap double reading is negative or unreadable, so most scalars never pay for it.
+    """
+    obj = v.try_cast("map<string,variant>")
+    arr = v.try_cast("array<variant>")
+    scalar = obj.isNull() & arr.isNull()
+    cheap = F.try_variant_get(v, "$", "double")
+    candidate = scalar & ~in_array & (cheap.isNull() | (cheap < 0))
     return F.struct(
         path.alias("path"),
-        v.alias("v"),
-        in_array.alias("in_array"),
-        numeric_value(v).alias("num"),
-        is_container(v).alias("open"),
+        obj.alias("obj"),
+        arr.alias("arr"),
+        F.when(candidate, numeric_value(v)).alias("num"),
+        (~scalar).alias("open"),
     )
 
 
 def _children(c: Column) -> Column:
-    obj = c["v"].try_cast("map<string,variant>")
-    arr = c["v"].try_cast("array<variant>")
     prefix = c["path"]
     from_obj = F.transform(
-        F.map_entries(obj),
+        F.map_entries(c["obj"]),
         lambda e: _node(F.when(prefix == "", e["key"]).otherwise(F.concat(prefix, F.lit("."), e["key"])), e["value"], F.lit(False)),
     )
     from_arr = F.transform(
-        arr, lambda x, i: _node(F.concat(prefix, F.lit("["), i.cast("string"), F.lit("]")), x, F.lit(True))
+        c["arr"], lambda x, i: _node(F.concat(prefix, F.lit("["), i.cast("string"), F.lit("]")), x, F.lit(True))
     )
     kids = F.coalesce(from_obj, from_arr)
-    return F.filter(kids, lambda k: k["open"] | (~k["in_array"] & F.coalesce(k["num"] < 0, F.lit(False))))
+    return F.filter(kids, lambda k: k["open"] | F.coalesce(k["num"] < 0, F.lit(False)))
 
 
 def negative_values_of(records: DataFrame, max_depth: int = 8) -> DataFrame:
     """Negative object members at any depth: file_path, line_no, entity, path, value."""
     root = F.struct(
         F.lit("").alias("path"),
-        F.col("doc").alias("v"),
-        F.lit(False).alias("in_array"),
+        F.col("members").alias("obj"),
+        F.lit(None).cast("array<variant>").alias("arr"),
         F.lit(None).cast("double").alias("num"),
         F.lit(True).alias("open"),
     )
@@ -316,7 +320,7 @@ def negative_values_of(records: DataFrame, max_depth: int = 8) -> DataFrame:
         F.col("c.path").alias("path"),
         F.col("c.num").alias("value"),
         F.col("c.open").alias("open"),
-        F.when(F.col("c.open"), F.to_json(F.col("c.v"))).alias("json"),
+        F.when(F.col("c.open"), F.coalesce(F.to_json(F.col("c.obj")), F.to_json(F.col("c.arr")))).alias("json"),
     )
     schema = "file_path string, line_no bigint, entity string, path string, value double"
     return final.mapInPandas(walk.finish_open_nodes, schema)
