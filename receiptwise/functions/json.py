@@ -218,9 +218,22 @@ def scan_landing(landing: DataFrame) -> DataFrame:
     return with_members.withColumn("is_object", F.col("is_valid") & F.col("members").isNotNull())
 
 
+def as_scanned(lines: DataFrame) -> DataFrame:
+    """Raw landing lines parsed by :func:`scan_landing`; an already parsed scan is returned as is.
+
+    Jobs parse a drop once, checkpoint the scan and hand it to every rule.
+    """
+    return lines if "is_valid" in lines.columns else scan_landing(lines)
+
+
 def landing_records(landing: DataFrame) -> DataFrame:
-    """Lines that are exactly one JSON object: file_path, line_no, entity, doc, members, oid columns."""
-    scanned = scan_landing(landing).where(F.col("is_object"))
+    """Lines that are exactly one JSON object: file_path, line_no, entity, doc, members, oid columns.
+
+    Accepts raw lines, a parsed scan, or records already produced here.
+    """
+    if "has_oid" in landing.columns:
+        return landing
+    scanned = as_scanned(landing).where(F.col("is_object"))
     oid, has_oid = oid_of(F.col("doc"))
     return scanned.select(
         "file_path",

@@ -46,7 +46,7 @@ from receiptwise.functions.json import (
     landing_records,
     number_value,
     numeric_value,
-    scan_landing,
+    as_scanned,
 )
 from receiptwise.functions import walk
 
@@ -89,12 +89,12 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def ndjson_scan(landing: DataFrame) -> DataFrame:
     """One row per physical line: file_path, line_no, entity, is_valid, is_object."""
-    return scan_landing(landing).select("file_path", "line_no", "entity", "is_valid", "is_object")
+    return as_scanned(landing).select("file_path", "line_no", "entity", "is_valid", "is_object")
 
 
 def load_check(landing: DataFrame) -> DataFrame:
     """Per-file load verdict: lines, invalid lines, first invalid line, status."""
-    scanned = scan_landing(landing)
+    scanned = as_scanned(landing)
     return scanned.groupBy("file_path", "entity").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(~F.col("is_valid")).alias("invalid_lines"),
@@ -104,7 +104,7 @@ def load_check(landing: DataFrame) -> DataFrame:
 
 def quarantine(landing: DataFrame) -> DataFrame:
     """Lines that cannot be loaded as records, with the reason and the original text."""
-    scanned = scan_landing(landing)
+    scanned = as_scanned(landing)
     return scanned.where(~F.col("is_object")).select(
         "file_path",
         "line_no",
@@ -114,7 +114,7 @@ def quarantine(landing: DataFrame) -> DataFrame:
 
 
 def _line_findings(landing: DataFrame) -> DataFrame:
-    q = scan_landing(landing).where(~F.col("is_object"))
+    q = as_scanned(landing).where(~F.col("is_object"))
     rule = F.when(F.col("is_valid"), "not_an_object").otherwise("invalid_json")
     return q.select(*KEYS, rule.alias("rule"), F.lit(None).cast("string").alias("path"), F.lit(None).cast("string").alias("value"))
 

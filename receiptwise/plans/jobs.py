@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptwise.functions.dates import as_of_instant
+from receiptwise.functions.json import scan_landing
 from receiptwise.operators import raw_audit, warehouse_checks
 from receiptwise.plans import business, load
 from receiptwise.sources import store
@@ -29,13 +30,13 @@ class InvalidLandingError(RuntimeError):
 def audit_landing_drop(landing: DataFrame, out: str, strict: bool = False) -> DataFrame:
     """Audit a whole drop; write findings, the per-(entity, rule) summary and the quarantine.
 
-    The parsed lines are checkpointed once, so every rule reads the parse
-    instead of parsing the drop again. Outputs are overwritten, so a rerun of
+    The drop is parsed once and the parse is checkpointed, so every rule reads
+    it instead of parsing the drop again. Outputs are overwritten, so a rerun of
     the same drop replaces them with the same rows. In strict mode the run
     fails after writing its outputs when any line is invalid.
     """
     spark = landing.sparkSession
-    lines = landing.select("file_path", "line_no", "line").checkpoint(eager=True)
+    lines = scan_landing(landing.select("file_path", "line_no", "line")).checkpoint(eager=True)
     findings = raw_audit.quality_audit(lines)
     findings.write.mode("overwrite").parquet(f"{out}/findings")
     written = spark.read.parquet(f"{out}/findings")
@@ -112,21 +113,29 @@ def load_landing_to_warehouse(landing: DataFrame, initial: dict[str, DataFrame],
     """
     spark = landing.sparkSession
     run = store.new_version()
-    lines = landing.select("file_path", "line_no", "line").checkpoint(eager=True)
+    lines = scan_landing(landing.select("file_path", "line_no", "line")).checkpoint(eager=True)
     raw_audit.quarantine(lines).write.mode("overwrite").parquet(f"{root}/quarantine/run={run}")
-    current = store.seeded(spark, root, initial)
+    current, fresh = _current_or_initial(spark, root, initial)
     merged = merged_tables(lines, current)
-    store.write_tables(spark, {t: merged[t] for t in WAREHOUSE_TABLES if t != "dim_date"}, root)
+    store.write_tables(spark, {t: merged[t] for t in WAREHOUSE_TABLES if fresh or t != "dim_date"}, root)
     result = store.read_current(spark, root)
     warehouse_checks.key_constraint_audit(result).write.mode("overwrite").parquet(f"{root}/key_audit/run={run}")
     parts = [result[t].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows") for t in WAREHOUSE_TABLES]
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _current_or_initial(spark: SparkSession, root: str, initial: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], bool]:
+    """The committed tables under ``root``, or ``initial`` (and True) when nothing is committed yet."""
+    current = store.read_current(spark, root)
+    if set(current) >= set(WAREHOUSE_TABLES):
+        return current, False
+    return dict(initial), True
+
+
 def upsert_table(landing: DataFrame, initial: dict[str, DataFrame], root: str, table: str) -> DataFrame:
     """Merge the drop into one table of the warehouse under ``root`` and commit it; returns the merged table."""
     spark = landing.sparkSession
-    current = store.seeded(spark, root, initial)
+    current, fresh = _current_or_initial(spark, root, initial)
     if table == "dim_user":
         new = {"dim_user": load.upsert_users(landing, current["dim_user"])}
     elif table == "dim_brand":
@@ -139,6 +148,8 @@ def upsert_table(landing: DataFrame, initial: dict[str, DataFrame], root: str, t
         new = {"fact_receipt_item": load.upsert_receipt_items(landing, current["fact_receipt_item"], brands)}
     else:
         raise ValueError(f"no merge for table {table}")
+    if fresh:
+        new = {**{t: current[t] for t in WAREHOUSE_TABLES}, **new}
     store.write_tables(spark, new, root)
     return store.read_current(spark, root)[table]
 

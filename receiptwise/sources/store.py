@@ -96,12 +96,3 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, p
         versions[name] = version
     commit(spark, root, versions)
     return versions
-
-
-def seeded(spark: SparkSession, root: str, initial: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The committed tables under ``root``; the first time, ``initial`` is written and committed."""
-    current = read_current(spark, root)
-    if set(current) >= set(WAREHOUSE_TABLES):
-        return current
-    write_tables(spark, {t: initial[t] for t in WAREHOUSE_TABLES}, root)
-    return read_current(spark, root)

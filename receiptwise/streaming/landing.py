@@ -29,6 +29,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from receiptwise.functions.json import scan_landing
 from receiptwise.operators import raw_audit
 from receiptwise.plans import load
 from receiptwise.session import configure
@@ -55,11 +56,12 @@ class LandingAuditSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         configure(spark)
-        lines = batch.select("file_path", "line_no", "line").checkpoint(eager=True)
+        lines = scan_landing(batch.select("file_path", "line_no", "line")).checkpoint(eager=True)
         # Findings of single lines: written once under the batch id.
         per_line = raw_audit.line_findings(lines, self.max_depth).withColumn("batch", F.lit(batch_id))
         _dynamic_overwrite(per_line, f"{self.root}/line_findings", "batch")
-        counts = per_line.groupBy("entity", "rule").agg(F.count(F.lit(1)).alias("findings")).withColumn("batch", F.lit(batch_id))
+        written = spark.read.parquet(f"{self.root}/line_findings").where(F.col("batch") == batch_id)
+        counts = written.groupBy("entity", "rule").agg(F.count(F.lit(1)).alias("findings")).withColumn("batch", F.lit(batch_id))
         _dynamic_overwrite(counts, f"{self.root}/line_counts", "batch")
         # Narrow per-record keys, kept per file and batch.
         keys = raw_audit.record_keys(raw_audit.landing_records(lines)).withColumn("file_key", _file_key()).withColumn(
@@ -142,7 +144,7 @@ class ReceiptUpsertSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         configure(spark)
-        lines = batch.select("file_path", "line_no", "line").checkpoint(eager=True)
+        lines = scan_landing(batch.select("file_path", "line_no", "line")).checkpoint(eager=True)
         raw_audit.quarantine(lines).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
         ).partitionBy("batch").parquet(f"{self.root}/quarantine")
