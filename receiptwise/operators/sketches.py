@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from receiptwise.functions.dates import as_of_instant, month_key, month_start_date_id
-from receiptwise.plans.business import branded_lines
+from receiptwise.plans.business import branded_lines, calendar_has
 
 LG_NOM_ENTRIES = 14
 
@@ -38,7 +38,7 @@ def approx_top_brands_month(
 ) -> DataFrame:
     """Top brands of the month of ``as_of`` by estimated distinct receipts."""
     first = month_start_date_id(month_key(as_of_instant(as_of)))
-    anchor = dates.where(F.col("date_id") == first).exists()
+    anchor = calendar_has(dates, first)
     scanned = receipts.where((F.col("scan_date_id") >= first) & (F.col("scan_date_id") < first + 100) & anchor)
     rows = branded_lines(scanned.where(F.col("receipt_id").isNotNull()), items, brands, [])
     est = rows.groupBy("brand_name").agg(estimated_distinct("receipt_id", lg_nom_entries).alias("receipt_count"))

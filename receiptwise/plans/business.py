@@ -41,6 +41,11 @@ from receiptwise.functions.dates import (
 SPEND = "decimal(38,2)"
 
 
+def calendar_has(dates: DataFrame, date_id: int) -> Column:
+    """True when the calendar holds ``date_id``: a scalar subquery evaluated once per query."""
+    return dates.where(F.col("date_id") == date_id).agg((F.count(F.lit(1)) > 0).alias("present")).scalar()
+
+
 def _brand_order(measure: str) -> list[Column]:
     return [F.col(measure).desc_nulls_last(), F.col("brand_name").asc_nulls_last()]
 
@@ -74,7 +79,7 @@ def top_brands_month(
     """
     month = month_key(as_of_instant(as_of))
     first = month_start_date_id(month)
-    anchor = dates.where(F.col("date_id") == first).exists()
+    anchor = calendar_has(dates, first)
     scanned = receipts.where((F.col("scan_date_id") >= first) & (F.col("scan_date_id") < first + 100) & anchor)
     rows = branded_lines(scanned, items, brands, [])
     counts = rows.groupBy("brand_name").agg(F.countDistinct("receipt_id").alias("receipt_count"))
@@ -97,7 +102,7 @@ def brand_rank_change(
     """
     current = month_key(as_of_instant(as_of))
     previous = previous_month(current)
-    anchor = dates.where(F.col("date_id") == month_start_date_id(current)).exists()
+    anchor = calendar_has(dates, month_start_date_id(current))
     lo, hi = month_start_date_id(previous), month_start_date_id(current) + 100
     scanned = receipts.where((F.col("scan_date_id") >= lo) & (F.col("scan_date_id") < hi) & anchor)
     month_of = (F.col("scan_date_id") / 100).cast("int")
