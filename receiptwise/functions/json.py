@@ -55,6 +55,11 @@ MAX_EPOCH_MS = 253402300799999
 
 NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
+# Text a line must contain to hold any negative value: a minus sign directly
+# before a digit, a point or the i of inf (JSON numbers and numeric strings
+# alike), unless the line writes characters as \u escapes.
+NEGATIVE_HINT = r"-[0-9.iI]"
+
 
 def entity_of(file_path: Column) -> Column:
     """File name after the last '/', minus its last extension."""
@@ -83,6 +88,11 @@ def strict_json(line: Column) -> tuple[Column, Column]:
     return valid, value
 
 
+def may_hold_negative(line: Column) -> Column:
+    """False only for lines that cannot hold a negative number or numeric string."""
+    return line.rlike(NEGATIVE_HINT) | line.contains("\\u")
+
+
 def kind_of(v: Column) -> Column:
     """JSON kind of a value as written: null, string, number, boolean, list or object."""
     s = F.schema_of_variant(v)
@@ -239,6 +249,7 @@ def landing_records(landing: DataFrame) -> DataFrame:
         "file_path",
         "line_no",
         "entity",
+        "line",
         "doc",
         "members",
         oid.alias("oid_string"),

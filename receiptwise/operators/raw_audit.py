@@ -44,6 +44,7 @@ from receiptwise.functions.json import (
     epoch_ms_instant,
     kind_of,
     landing_records,
+    may_hold_negative,
     number_value,
     numeric_value,
     as_scanned,
@@ -270,22 +271,23 @@ def schema_drift(landing: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- nested walk
 
 def _node(path: Column, v: Column, in_array: Column) -> Column:
-    """A walk node: its path, its value cast once to object and to array, and its negative value if any.
+    """A walk node: its path, its value cast once to object and to array, and whether it may be negative.
 
-    The exact number test (JSON kind, numeric-string pattern) runs only where the
-    cheap double reading is negative or unreadable, so most scalars never pay for it.
+    Inside the walk only Spark's cheap double reading is used; it is negative
+    for every negative JSON number or numeric string (and for a few strings the
+    exact rule rejects, such as "-5d"), so it never misses a candidate. The
+    exact test runs once on the candidates after the walk.
     """
     obj = v.try_cast("map<string,variant>")
     arr = v.try_cast("array<variant>")
-    scalar = obj.isNull() & arr.isNull()
-    cheap = F.try_variant_get(v, "$", "double")
-    candidate = scalar & ~in_array & (cheap.isNull() | (cheap < 0))
+    open_ = obj.isNotNull() | arr.isNotNull()
+    candidate = ~open_ & ~in_array & F.coalesce(F.try_variant_get(v, "$", "double") < 0, F.lit(False))
     return F.struct(
         path.alias("path"),
         obj.alias("obj"),
         arr.alias("arr"),
-        F.when(candidate, numeric_value(v)).alias("num"),
-        (~scalar).alias("open"),
+        F.when(candidate, v).alias("v"),
+        open_.alias("open"),
     )
 
 
@@ -293,44 +295,57 @@ def _children(c: Column) -> Column:
     prefix = c["path"]
     from_obj = F.transform(
         F.map_entries(c["obj"]),
-        lambda e: _node(F.when(prefix == "", e["key"]).otherwise(F.concat(prefix, F.lit("."), e["key"])), e["value"], F.lit(False)),
+        lambda e: F.struct(
+            F.when(prefix == "", e["key"]).otherwise(F.concat(prefix, F.lit("."), e["key"])).alias("path"),
+            e["value"].alias("v"),
+            F.lit(False).alias("in_array"),
+        ),
     )
     from_arr = F.transform(
-        c["arr"], lambda x, i: _node(F.concat(prefix, F.lit("["), i.cast("string"), F.lit("]")), x, F.lit(True))
+        c["arr"],
+        lambda x, i: F.struct(
+            F.concat(prefix, F.lit("["), i.cast("string"), F.lit("]")).alias("path"), x.alias("v"), F.lit(True).alias("in_array")
+        ),
     )
-    kids = F.coalesce(from_obj, from_arr)
-    return F.filter(kids, lambda k: k["open"] | F.coalesce(k["num"] < 0, F.lit(False)))
+    nodes = F.transform(F.coalesce(from_obj, from_arr), lambda k: _node(k["path"], k["v"], k["in_array"]))
+    return F.filter(nodes, lambda k: k["open"] | k["v"].isNotNull())
 
 
-def negative_values_of(records: DataFrame, max_depth: int = 8) -> DataFrame:
-    """Negative object members at any depth: file_path, line_no, entity, path, value."""
+def negative_values_of(records: DataFrame, max_depth: int = 6) -> DataFrame:
+    """Negative object members at any depth: file_path, line_no, entity, path, value.
+
+    Records whose text cannot hold a negative value skip the walk. The walk
+    unrolls ``max_depth`` levels as ``explode`` steps; containers still open
+    after them are finished by an exact walker in ``mapInPandas``.
+    """
     root = F.struct(
         F.lit("").alias("path"),
         F.col("members").alias("obj"),
         F.lit(None).cast("array<variant>").alias("arr"),
-        F.lit(None).cast("double").alias("num"),
+        F.lit(None).cast("variant").alias("v"),
         F.lit(True).alias("open"),
     )
-    frontier = records.select(*KEYS, root.alias("c"))
+    frontier = records.where(may_hold_negative(F.col("line"))).select(*KEYS, root.alias("c"))
     for _ in range(max_depth):
         step = F.when(F.col("c.open"), _children(F.col("c"))).otherwise(F.array(F.col("c")))
         frontier = frontier.select(*KEYS, F.explode(step).alias("c"))
+    exact = numeric_value(F.col("c.v"))
     final = frontier.select(
         *KEYS,
         F.col("c.path").alias("path"),
-        F.col("c.num").alias("value"),
+        F.when(~F.col("c.open"), exact).alias("value"),
         F.col("c.open").alias("open"),
         F.when(F.col("c.open"), F.coalesce(F.to_json(F.col("c.obj")), F.to_json(F.col("c.arr")))).alias("json"),
-    )
+    ).where(F.col("open") | (F.col("value") < 0))
     schema = "file_path string, line_no bigint, entity string, path string, value double"
     return final.mapInPandas(walk.finish_open_nodes, schema)
 
 
-def negative_values(landing: DataFrame, max_depth: int = 8) -> DataFrame:
+def negative_values(landing: DataFrame, max_depth: int = 6) -> DataFrame:
     return negative_values_of(landing_records(landing), max_depth)
 
 
-def negative_by_record(landing: DataFrame, max_depth: int = 8) -> DataFrame:
+def negative_by_record(landing: DataFrame, max_depth: int = 6) -> DataFrame:
     """Per record: how many negative members and at which paths (sorted), including records with none."""
     records = landing_records(landing)
     found = negative_values_of(records, max_depth).groupBy("file_path", "line_no").agg(
@@ -430,7 +445,7 @@ def cross_line_findings(keys: DataFrame) -> DataFrame:
 
 def line_findings(
     landing: DataFrame,
-    max_depth: int = 8,
+    max_depth: int = 6,
     date_fields: tuple[str, ...] = DATE_FIELDS,
     required: dict[str, tuple[str, ...]] = REQUIRED_DATES,
 ) -> DataFrame:
@@ -452,7 +467,7 @@ def line_findings(
 
 def quality_audit(
     landing: DataFrame,
-    max_depth: int = 8,
+    max_depth: int = 6,
     date_fields: tuple[str, ...] = DATE_FIELDS,
     required: dict[str, tuple[str, ...]] = REQUIRED_DATES,
 ) -> DataFrame:

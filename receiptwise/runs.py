@@ -16,6 +16,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from receiptwise.functions.json import scan_landing
 from receiptwise.operators import profiles, raw_audit, sketches, warehouse_checks
 from receiptwise.plans import business, jobs, load
 from receiptwise.session import configure, stable_folder
@@ -31,6 +32,11 @@ def _wh(spark: SparkSession, folder: str) -> Warehouse:
     return Warehouse(spark, folder)
 
 
+def _parsed(w: Warehouse) -> DataFrame:
+    """The landing lines parsed once and checkpointed, for queries whose rules read the parse several times."""
+    return scan_landing(w.landing).checkpoint(eager=True)
+
+
 def _out(spark: SparkSession, folder: str, purpose: str) -> str:
     """Output folder of a job over the tables in ``folder``, stable across reruns."""
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
@@ -210,11 +216,11 @@ def json_negative_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_negative_by_record(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_audit.negative_by_record(_wh(spark, folder).landing)
+    return raw_audit.negative_by_record(_parsed(_wh(spark, folder)))
 
 
 def json_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_audit.schema_drift(_wh(spark, folder).landing)
+    return raw_audit.schema_drift(_parsed(_wh(spark, folder)))
 
 
 def json_field_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,11 +256,11 @@ def json_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_id_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_audit.id_uniqueness(_wh(spark, folder).landing)
+    return raw_audit.id_uniqueness(_parsed(_wh(spark, folder)))
 
 
 def json_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_audit.quality_audit(_wh(spark, folder).landing)
+    return raw_audit.quality_audit(_parsed(_wh(spark, folder)))
 
 
 def json_key_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,11 +268,11 @@ def json_key_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def findings_report(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.write_findings_report(_wh(spark, folder).landing, _out(spark, folder, "findings_report"))
+    return jobs.write_findings_report(_parsed(_wh(spark, folder)), _out(spark, folder, "findings_report"))
 
 
 def audit_entities(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_audit.audit_entities(_wh(spark, folder).landing)
+    return raw_audit.audit_entities(_parsed(_wh(spark, folder)))
 
 
 def drop_change_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,7 +306,7 @@ def build_fact_receipt_item(spark: SparkSession, folder: str) -> DataFrame:
 
 def _upsert(spark: SparkSession, folder: str, table: str) -> DataFrame:
     w = _wh(spark, folder)
-    return jobs.upsert_table(w.landing, w.all_tables(), _out(spark, folder, "warehouse"), table)
+    return jobs.upsert_table(_parsed(w), w.all_tables(), _out(spark, folder, "warehouse"), table)
 
 
 def upsert_users(spark: SparkSession, folder: str) -> DataFrame:
