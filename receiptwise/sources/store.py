@@ -96,3 +96,30 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, p
         versions[name] = version
     commit(spark, root, versions)
     return versions
+
+
+def save_bucketed(
+    tables: dict[str, DataFrame], database: str, location: str, buckets: int = 64
+) -> dict[str, str]:
+    """Save the tables as catalog tables under ``location``; facts bucketed by ``receipt_id``.
+
+    Both fact tables share the bucket count and key, so a join of receipts and
+    their lines read back with ``spark.table`` needs no shuffle: Spark reads the
+    bucket spec from the catalog and lines up bucket i with bucket i. Files are
+    sorted within buckets by the same keys as :data:`LAYOUT`. Returns table ->
+    qualified name. The catalog must be one the cluster keeps (a metastore) for
+    the bucket spec to outlive the session.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    names = {}
+    for name, df in tables.items():
+        by, sort = LAYOUT.get(name, ((), tuple(PRIMARY_KEYS.get(name, df.columns[:1]))))
+        qualified = f"`{database}`.`{name}`"
+        if by:
+            writer = df.write.bucketBy(buckets, *by).sortBy(*sort)
+        else:
+            writer = df.orderBy(*sort).write
+        writer.mode("overwrite").format("parquet").option("path", f"{location}/{name}").saveAsTable(qualified)
+        names[name] = qualified
+    return names

@@ -111,3 +111,30 @@ def test_warehouse_write_round_trip(spark, smallest):
     back = store.read_current(spark, root)
     original = w.table("fact_receipt").exceptAll(back["fact_receipt"]).count()
     assert original == 0 and back["fact_receipt"].exceptAll(w.table("fact_receipt")).count() == 0
+
+
+def test_bucketed_facts_join_without_shuffle(spark, smallest):
+    import contextlib
+    import io
+
+    from receiptwise.sources.tables import Warehouse
+
+    w = Warehouse(spark, smallest)
+    location = tempfile.mkdtemp(prefix="rw-bucketed-")
+    names = store.save_bucketed(
+        {"fact_receipt": w.receipts, "fact_receipt_item": w.items}, "rw_test_wh", location, buckets=4
+    )
+    r = spark.table(names["fact_receipt"])
+    i = spark.table(names["fact_receipt_item"])
+    joined = r.join(i, "receipt_id")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            joined.explain()
+        plan = out.getvalue()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == w.receipts.join(w.items, "receipt_id").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
