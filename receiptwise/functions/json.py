@@ -107,10 +107,6 @@ def kind_of(v: Column) -> Column:
     )
 
 
-def is_container(v: Column) -> Column:
-    return _as_object(v).isNotNull() | _as_array(v).isNotNull()
-
-
 def number_value(v: Column) -> Column:
     """The double of a JSON number (NULL for any other kind)."""
     s = F.schema_of_variant(v)

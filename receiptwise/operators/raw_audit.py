@@ -244,15 +244,13 @@ def id_uniqueness(landing: DataFrame) -> DataFrame:
     out = covered.join(dups, "file_path", "left")
     return out.select(
         "file_path",
-        _entity(F.col("file_path")).alias("entity"),
+        entity_of(F.col("file_path")).alias("entity"),
         F.coalesce("duplicate_ids", F.lit(0)).cast("bigint").alias("duplicate_ids"),
         F.coalesce("duplicated_records", F.lit(0)).cast("bigint").alias("duplicated_records"),
         (F.coalesce("duplicate_ids", F.lit(0)) > 0).alias("has_duplicates"),
     )
 
 
-def _entity(file_path: Column) -> Column:
-    return entity_of(file_path)
 
 
 def schema_drift(landing: DataFrame) -> DataFrame:
@@ -480,7 +478,7 @@ def quality_audit(
 def findings_report(landing: DataFrame, findings: DataFrame | None = None) -> DataFrame:
     """Findings per (entity, rule) for every entity in the drop and every rule, zeros included."""
     findings = findings if findings is not None else quality_audit(landing)
-    entities = landing.select(_entity(F.col("file_path")).alias("entity")).distinct()
+    entities = landing.select(entity_of(F.col("file_path")).alias("entity")).distinct()
     grid = entities.select("entity", F.explode(F.array(*[F.lit(r) for r in RULES])).alias("rule"))
     counts = findings.groupBy("entity", "rule").agg(
         F.count(F.lit(1)).alias("findings"), F.countDistinct("file").alias("files")
@@ -507,7 +505,7 @@ def audit_entities(landing: DataFrame, findings: DataFrame | None = None,
     )
     counts = findings.groupBy(F.col("file").alias("file_path")).agg(F.count(F.lit(1)).alias("findings"))
     out = files.join(per_file, "file_path", "left").join(counts, "file_path", "left")
-    entity = _entity(F.col("file_path"))
+    entity = entity_of(F.col("file_path"))
     return out.select(
         "file_path",
         entity.alias("entity"),

@@ -111,7 +111,7 @@ def save_bucketed(
     the bucket spec to outlive the session.
     """
     spark = next(iter(tables.values())).sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
     names = {}
     for name, df in tables.items():
         by, sort = LAYOUT.get(name, ((), tuple(PRIMARY_KEYS.get(name, df.columns[:1]))))
