@@ -21,10 +21,11 @@ same drop gives the same tables. Anti joins run on non-NULL keys only.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptwise.functions.dates import date_key
@@ -39,6 +40,7 @@ from receiptwise.functions.json import (
 from receiptwise.sources.tables import (
     DIM_BRAND_SCHEMA,
     DIM_CPG_SCHEMA,
+    DIM_DATE_SCHEMA,
     DIM_USER_SCHEMA,
     FACT_RECEIPT_ITEM_SCHEMA,
     FACT_RECEIPT_SCHEMA,
@@ -262,3 +264,39 @@ def drop_change_summary(landing: DataFrame, users: DataFrame, brands: DataFrame,
             )
         )
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+def build_dim_date(spark: SparkSession, start: dt.date | str, end: dt.date | str) -> DataFrame:
+    """The calendar: one row per day from ``start`` to ``end`` inclusive (dates or ISO strings).
+
+    ``date_id`` is yyyymmdd, ``day_of_week`` is ISO (Monday = 1) and weekends are
+    Saturday and Sunday. Days are generated with ``spark.range`` over day
+    numbers, so the rows are spread over partitions rather than built in one row.
+    """
+    first = dt.date.fromisoformat(str(start))
+    last = dt.date.fromisoformat(str(end))
+    epoch = dt.date(1970, 1, 1)
+    days = spark.range((first - epoch).days, (last - epoch).days + 1)
+    d = F.date_add(F.lit(epoch), F.col("id").cast("int"))
+    iso_weekday = ((F.dayofweek(d) + 5) % 7 + 1).cast("int")
+    return days.select(
+        (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int").alias("date_id"),
+        d.alias("full_date"),
+        F.year(d).alias("year"),
+        F.month(d).alias("month"),
+        F.dayofmonth(d).alias("day"),
+        F.quarter(d).alias("quarter"),
+        iso_weekday.alias("day_of_week"),
+        (iso_weekday >= 6).alias("is_weekend"),
+    )
+
+
+def calendar_for(receipts: DataFrame) -> DataFrame:
+    """The calendar covering, in whole years, every date key the receipts carry."""
+    keys = ("purchase_date_id", "scan_date_id", "finish_date_id", "points_awarded_date_id")
+    years = receipts.select(F.explode(F.array(*[(F.col(k) / 10000).cast("int") for k in keys])).alias("y"))
+    bounds = years.where(F.col("y").isNotNull()).agg(F.min("y").alias("lo"), F.max("y").alias("hi")).first()
+    spark = receipts.sparkSession
+    if bounds is None or bounds["lo"] is None:
+        return spark.createDataFrame([], DIM_DATE_SCHEMA)
+    return build_dim_date(spark, f"{bounds['lo']:04d}-01-01", f"{bounds['hi']:04d}-12-31")

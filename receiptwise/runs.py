@@ -295,6 +295,10 @@ def build_dim_brand(spark: SparkSession, folder: str) -> DataFrame:
     return load.build_dim_brand(_wh(spark, folder).landing)
 
 
+def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    return load.calendar_for(_wh(spark, folder).receipts)
+
+
 def build_fact_receipt(spark: SparkSession, folder: str) -> DataFrame:
     return load.build_fact_receipt(_wh(spark, folder).landing)
 

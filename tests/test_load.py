@@ -138,3 +138,20 @@ def test_bucketed_facts_join_without_shuffle(spark, smallest):
         assert joined.count() == w.receipts.join(w.items, "receipt_id").count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_calendar_matches_stored_valid_days(spark, smallest):
+    from receiptwise.sources.tables import DIM_DATE_SCHEMA, Warehouse
+
+    w = Warehouse(spark, smallest)
+    cal = load.calendar_for(w.receipts)
+    assert [(f.name, f.dataType) for f in cal.schema] == [(f.name, f.dataType) for f in DIM_DATE_SCHEMA]
+    built = {r["date_id"]: tuple(r) for r in cal.collect()}
+    stored = [tuple(r) for r in w.dates.where("full_date IS NOT NULL").collect()]
+    covered = [r for r in stored if r[0] in built]
+    assert covered and all(built[r[0]] == r for r in covered)
+    assert len(built) == len(set(built))
+    first = load.build_dim_date(spark, "2024-02-28", "2024-03-01").collect()
+    assert [(r["date_id"], r["day_of_week"], r["is_weekend"]) for r in first] == [
+        (20240228, 3, False), (20240229, 4, False), (20240301, 5, False)
+    ]
