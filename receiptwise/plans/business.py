@@ -263,6 +263,44 @@ def new_user_top_brand_txns(
     return counts.orderBy(*_brand_order("transaction_count")).limit(1)
 
 
+def category_share(receipts: DataFrame, items: DataFrame, brands: DataFrame) -> DataFrame:
+    """Per scan month and product category: distinct receipts with a line of that category, and their share.
+
+    The share is over the month's receipts that carry at least one branded line,
+    so a receipt with lines of two categories counts in both.
+    """
+    r = receipts.where(F.col("scan_date_id").isNotNull() & F.col("receipt_id").isNotNull())
+    i = items.select("receipt_id", "brand_id")
+    b = brands.select("brand_id", "category")
+    rows = r.select("receipt_id", (F.col("scan_date_id") / 100).cast("int").alias("scan_month")).join(i, "receipt_id").join(b, "brand_id")
+    per_category = rows.groupBy("scan_month", "category").agg(F.countDistinct("receipt_id").alias("receipts"))
+    per_month = rows.groupBy("scan_month").agg(F.countDistinct("receipt_id").alias("month_receipts"))
+    return per_category.join(per_month, "scan_month").select(
+        "scan_month", "category", "receipts", (F.col("receipts") / F.col("month_receipts")).cast("double").alias("share")
+    )
+
+
+def late_scan_trend(receipts: DataFrame, dates: DataFrame, threshold: int = 30) -> DataFrame:
+    """Per scan month: receipts whose both dates are in the calendar, how many were scanned late, and the share.
+
+    Late means scanned more than ``threshold`` days after purchase, as in the
+    scan-delay check; repeated receipt rows count each time.
+    """
+    cal = dates.where(F.col("full_date").isNotNull()).select("date_id", "full_date")
+    purchase = cal.select(F.col("date_id").alias("purchase_date_id"), F.col("full_date").alias("purchase_date"))
+    scan = cal.select(F.col("date_id").alias("scan_date_id"), F.col("full_date").alias("scan_date"))
+    r = receipts.select("purchase_date_id", "scan_date_id").where(
+        F.col("purchase_date_id").isNotNull() & F.col("scan_date_id").isNotNull()
+    )
+    dated = r.join(purchase, "purchase_date_id").join(scan, "scan_date_id")
+    late = F.datediff("scan_date", "purchase_date") > threshold
+    return dated.groupBy((F.col("scan_date_id") / 100).cast("int").alias("scan_month")).agg(
+        F.count(F.lit(1)).alias("receipts"),
+        F.count_if(late).alias("late_receipts"),
+        (F.count_if(late) / F.count(F.lit(1))).cast("double").alias("late_share"),
+    )
+
+
 # Reference SQL (DuckDB) stating what the questions return, used by the tests.
 # The as_of instant is 2026-12-15T00:00:00Z in these texts.
 
@@ -360,3 +398,25 @@ SELECT b.name AS brand_name, count(DISTINCT r.receipt_id) AS transaction_count
 {_COHORT_ROWS_SQL}
 GROUP BY b.name ORDER BY transaction_count DESC, brand_name ASC NULLS LAST LIMIT 1
 """
+
+CATEGORY_SHARE_SQL = """
+WITH rows AS (
+  SELECT CAST(r.scan_date_id // 100 AS INT) AS scan_month, b.category, r.receipt_id
+  FROM fact_receipt r JOIN fact_receipt_item i ON r.receipt_id = i.receipt_id
+  JOIN dim_brand b ON i.brand_id = b.brand_id
+  WHERE r.scan_date_id IS NOT NULL),
+m AS (SELECT scan_month, count(DISTINCT receipt_id) AS n FROM rows GROUP BY 1)
+SELECT c.scan_month, c.category, c.receipts, CAST(c.receipts AS DOUBLE) / m.n AS share
+FROM (SELECT scan_month, category, count(DISTINCT receipt_id) AS receipts FROM rows GROUP BY 1, 2) c
+JOIN m ON c.scan_month = m.scan_month
+"""
+
+LATE_SCAN_TREND_SQL = """
+SELECT CAST(r.scan_date_id // 100 AS INT) AS scan_month, count(*) AS receipts,
+       count(*) FILTER (WHERE s.full_date - p.full_date > 30) AS late_receipts,
+       CAST(count(*) FILTER (WHERE s.full_date - p.full_date > 30) AS DOUBLE) / count(*) AS late_share
+FROM fact_receipt r JOIN dim_date p ON r.purchase_date_id = p.date_id
+JOIN dim_date s ON r.scan_date_id = s.date_id
+WHERE p.full_date IS NOT NULL AND s.full_date IS NOT NULL
+GROUP BY 1
+"""

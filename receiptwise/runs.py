@@ -88,6 +88,16 @@ def cohort_brand_summary(spark: SparkSession, folder: str) -> DataFrame:
     return business.cohort_brand_summary(w.users, w.receipts, w.items, w.brands, AS_OF)
 
 
+def category_share(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return business.category_share(w.receipts, w.items, w.brands)
+
+
+def late_scan_trend(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return business.late_scan_trend(w.receipts, w.dates)
+
+
 # ---------------------------------------------------------------- warehouse checks
 
 

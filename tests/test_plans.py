@@ -20,7 +20,7 @@ def plan_of(df) -> str:
 WAREHOUSE_QUERIES = [
     runs.top_brands_month, runs.brand_rank_change, runs.brand_rank_history, runs.status_avg_spend,
     runs.status_total_items, runs.status_summary, runs.cohort_brand_summary, runs.new_user_top_brand_spend,
-    runs.new_user_top_brand_txns, runs.dq_user_nulls, runs.dq_receipt_nulls, runs.dq_total_mismatch,
+    runs.new_user_top_brand_txns, runs.category_share, runs.late_scan_trend, runs.dq_user_nulls, runs.dq_receipt_nulls, runs.dq_total_mismatch,
     runs.dq_invalid_dates, runs.dq_duplicate_brand_codes, runs.dq_heavy_users, runs.dq_high_spend,
     runs.dq_item_count_mismatch, runs.dq_brands_without_cpg, runs.dq_scan_delay, runs.dq_orphan_items,
     runs.key_constraint_audit, runs.table_row_counts, runs.users_by_state, runs.cpg_brand_counts,
