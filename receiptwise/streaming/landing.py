@@ -31,6 +31,7 @@ from receiptwise.functions.json import scan_landing
 from receiptwise.operators import raw_audit
 from receiptwise.plans import load
 from receiptwise.session import configure
+from receiptwise.sources.ndjson import ndjson_file_stream, number_lines
 from receiptwise.sources.tables import FACT_RECEIPT_SCHEMA
 
 LANDING_SCHEMA = "file_path string, line_no bigint, line string"
@@ -129,6 +130,37 @@ def audit_landing_stream(
     return writer.start()
 
 
+class NdjsonAuditSink(LandingAuditSink):
+    """``foreachBatch`` sink for NDJSON files arriving in a folder: numbers each file's lines, then audits them.
+
+    The file source hands every file to exactly one micro-batch, whole, so line
+    numbers rebuilt from the batch's splits are the files' own.
+    """
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        configure(batch.sparkSession)
+        super().__call__(number_lines(batch), batch_id)
+
+
+def audit_ndjson_stream(
+    spark: SparkSession,
+    folder: str,
+    root: str,
+    checkpoint: str,
+    available_now: bool = True,
+    file_glob: str | None = None,
+    recursive: bool = False,
+):
+    """Start the continuous audit of NDJSON files landing in ``folder``; returns the streaming query."""
+    configure(spark)
+    writer = ndjson_file_stream(spark, folder, file_glob, recursive).writeStream.foreachBatch(NdjsonAuditSink(root)).option(
+        "checkpointLocation", checkpoint
+    )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
 # ---------------------------------------------------------------- receipt merge
 
 
