@@ -309,7 +309,7 @@ def _children(c: Column) -> Column:
     return F.filter(nodes, lambda k: k["open"] | k["v"].isNotNull())
 
 
-def negative_values_of(records: DataFrame, max_depth: int = 6) -> DataFrame:
+def negative_values_of(records: DataFrame, max_depth: int = 4) -> DataFrame:
     """Negative object members at any depth: file_path, line_no, entity, path, value.
 
     Records whose text cannot hold a negative value skip the walk. The walk
@@ -339,11 +339,11 @@ def negative_values_of(records: DataFrame, max_depth: int = 6) -> DataFrame:
     return final.mapInPandas(walk.finish_open_nodes, schema)
 
 
-def negative_values(landing: DataFrame, max_depth: int = 6) -> DataFrame:
+def negative_values(landing: DataFrame, max_depth: int = 4) -> DataFrame:
     return negative_values_of(landing_records(landing), max_depth)
 
 
-def negative_by_record(landing: DataFrame, max_depth: int = 6) -> DataFrame:
+def negative_by_record(landing: DataFrame, max_depth: int = 4) -> DataFrame:
     """Per record: how many negative members and at which paths (sorted), including records with none."""
     records = landing_records(landing)
     found = negative_values_of(records, max_depth).groupBy("file_path", "line_no").agg(
@@ -443,7 +443,7 @@ def cross_line_findings(keys: DataFrame) -> DataFrame:
 
 def line_findings(
     landing: DataFrame,
-    max_depth: int = 6,
+    max_depth: int = 4,
     date_fields: tuple[str, ...] = DATE_FIELDS,
     required: dict[str, tuple[str, ...]] = REQUIRED_DATES,
 ) -> DataFrame:
@@ -465,7 +465,7 @@ def line_findings(
 
 def quality_audit(
     landing: DataFrame,
-    max_depth: int = 6,
+    max_depth: int = 4,
     date_fields: tuple[str, ...] = DATE_FIELDS,
     required: dict[str, tuple[str, ...]] = REQUIRED_DATES,
 ) -> DataFrame:

@@ -48,7 +48,7 @@ def _dynamic_overwrite(df: DataFrame, path: str, *partition_cols: str) -> None:
 class LandingAuditSink:
     """``foreachBatch`` sink that maintains findings and finding counts for a landing stream."""
 
-    def __init__(self, root: str, max_depth: int = 6):
+    def __init__(self, root: str, max_depth: int = 4):
         self.root = root
         self.max_depth = max_depth
 
