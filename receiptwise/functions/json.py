@@ -179,14 +179,14 @@ def epoch_ms_instant(date_obj: Column) -> Column:
     return F.when(_as_object(date_obj).isNotNull() & ok, F.timestamp_millis(whole))
 
 
-def member(doc: Column, key: str) -> Column:
-    """Top-level member of an object (NULL when absent), without coercion."""
-    return F.element_at(_as_object(doc), F.lit(key))
-
-
 def oid_of(doc: Column) -> tuple[Column, Column]:
     """(string oid, oid present) from ``_id.$oid``: the first is NULL unless $oid is a JSON string."""
-    id_obj = _as_object(member(doc, "_id"))
+    return oid_from_members(_as_object(doc))
+
+
+def oid_from_members(members: Column) -> tuple[Column, Column]:
+    """:func:`oid_of` for a record already cast to its member map."""
+    id_obj = _as_object(F.element_at(members, F.lit("_id")))
     oid = F.element_at(id_obj, F.lit("$oid"))
     has_oid = F.coalesce(F.map_contains_key(id_obj, F.lit("$oid")), F.lit(False))
     return string_value(oid), has_oid
@@ -206,10 +206,13 @@ def spread(lines: DataFrame) -> DataFrame:
 
 
 def scan_landing(landing: DataFrame) -> DataFrame:
-    """Every landing line with its entity, validity and parsed value.
+    """Every landing line with its entity, validity and parsed members.
 
-    Columns: file_path, line_no, entity, line, is_valid, is_object, doc (variant,
-    NULL unless valid).
+    Columns: file_path, line_no, entity, is_valid, is_object, members (the
+    record's top-level members, NULL unless it is an object), negative_hint
+    (:func:`may_hold_negative` of the text) and line (the original text, kept
+    only for lines that are not records, which quarantine needs byte for byte).
+    Jobs checkpoint this scan, so it holds one copy of each record, not three.
     """
     valid, value = strict_json(F.col("line"))
     parsed = spread(landing).select(
@@ -218,10 +221,19 @@ def scan_landing(landing: DataFrame) -> DataFrame:
         entity_of(F.col("file_path")).alias("entity"),
         "line",
         valid.alias("is_valid"),
-        value.alias("doc"),
+        _as_object(value).alias("members"),
+    )
+    is_object = F.col("is_valid") & F.col("members").isNotNull()
+    return parsed.select(
+        "file_path",
+        "line_no",
+        "entity",
+        "is_valid",
+        is_object.alias("is_object"),
+        "members",
+        may_hold_negative(F.col("line")).alias("negative_hint"),
+        F.when(~is_object, F.col("line")).alias("line"),
     )
-    with_members = parsed.withColumn("members", _as_object(F.col("doc")))
-    return with_members.withColumn("is_object", F.col("is_valid") & F.col("members").isNotNull())
 
 
 def as_scanned(lines: DataFrame) -> DataFrame:
@@ -233,20 +245,19 @@ def as_scanned(lines: DataFrame) -> DataFrame:
 
 
 def landing_records(landing: DataFrame) -> DataFrame:
-    """Lines that are exactly one JSON object: file_path, line_no, entity, doc, members, oid columns.
+    """Lines that are exactly one JSON object: file_path, line_no, entity, members, negative_hint, oid columns.
 
     Accepts raw lines, a parsed scan, or records already produced here.
     """
     if "has_oid" in landing.columns:
         return landing
     scanned = as_scanned(landing).where(F.col("is_object"))
-    oid, has_oid = oid_of(F.col("doc"))
+    oid, has_oid = oid_from_members(F.col("members"))
     return scanned.select(
         "file_path",
         "line_no",
         "entity",
-        "line",
-        "doc",
+        "negative_hint",
         "members",
         oid.alias("oid_string"),
         has_oid.alias("has_oid"),

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from receiptwise.functions.json import oid_of, scan_landing
+from receiptwise.functions.json import oid_from_members, scan_landing
 from receiptwise.sources.tables import PRIMARY_KEYS, WAREHOUSE_TABLES
 
 
@@ -37,7 +37,7 @@ def table_row_counts(tables: dict[str, DataFrame], landing: DataFrame | None = N
         )
     if landing is not None:
         lines = scan_landing(landing)
-        oid = F.when(F.col("is_object"), oid_of(F.col("doc"))[0])
+        oid = F.when(F.col("is_object"), oid_from_members(F.col("members"))[0])
         parts.append(
             lines.groupBy(F.concat(F.lit("landing_"), F.col("entity")).alias("table_name")).agg(
                 F.count(F.lit(1)).alias("rows"), F.countDistinct(oid).alias("distinct_keys")

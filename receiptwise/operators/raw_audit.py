@@ -44,7 +44,6 @@ from receiptwise.functions.json import (
     epoch_ms_instant,
     kind_of,
     landing_records,
-    may_hold_negative,
     number_value,
     numeric_value,
     as_scanned,
@@ -323,7 +322,7 @@ def negative_values_of(records: DataFrame, max_depth: int = 4) -> DataFrame:
         F.lit(None).cast("variant").alias("v"),
         F.lit(True).alias("open"),
     )
-    frontier = records.where(may_hold_negative(F.col("line"))).select(*KEYS, root.alias("c"))
+    frontier = records.where(F.col("negative_hint")).select(*KEYS, root.alias("c"))
     for _ in range(max_depth):
         step = F.when(F.col("c.open"), _children(F.col("c"))).otherwise(F.array(F.col("c")))
         frontier = frontier.select(*KEYS, F.explode(step).alias("c"))
