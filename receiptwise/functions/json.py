@@ -214,6 +214,9 @@ def scan_landing(landing: DataFrame) -> DataFrame:
     only for lines that are not records, which quarantine needs byte for byte).
     Jobs checkpoint this scan, so it holds one copy of each record, not three.
     """
+    # A repeated key keeps its last value, as JSON parsers commonly do; without
+    # this setting Spark rejects such lines.
+    landing.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     valid, value = strict_json(F.col("line"))
     parsed = spread(landing).select(
         "file_path",
