@@ -60,3 +60,19 @@ def test_month_filter_and_pruning_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(scan_date_id), GreaterThanOrEqual(scan_date_id,20261201), LessThan(scan_date_id,20261301)" in plan
     item_scans = [line for line in plan.splitlines() if line.strip().startswith("ReadSchema") and "brand_id" in line]
     assert item_scans and all("description" not in line for line in item_scans)
+
+
+def test_distinct_brand_counts_spread_a_hot_brand_over_receipts(spark, sf001):
+    import re
+
+    plan = plan_of(runs.top_brands_month(spark, sf001))
+    keys = re.findall(r"Exchange\s*\nInput.*\nArguments: hashpartitioning\(([^)]*)\)", plan)
+    assert any("brand_name" in k and "receipt_id" in k for k in keys), keys
+
+
+def test_heavy_users_count_receipts_per_user_before_the_join(spark, sf001):
+    plan = plan_of(runs.dq_heavy_users(spark, sf001))
+    tree = plan.split("\n\n")[0]
+    join_at = min(i for i, line in enumerate(tree.splitlines()) if "Join" in line)
+    below = tree.splitlines()[join_at:]
+    assert any("HashAggregate" in line for line in below)
