@@ -14,9 +14,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_CHECKPOINT_KEYS = ("spark.checkpoint.dir",)
-
-
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings every job relies on: UTC time and last-key-wins JSON."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -42,26 +39,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, creating a local one only when unset.
+    """The base folder for everything the library writes, the same on every call.
 
-    On a cluster the folder must be set by the operator (``spark.checkpoint.dir``)
-    and must live on shared storage; a machine-local folder is used only when the
-    master is local and nothing is configured.
+    ``spark.checkpoint.dir`` names it, so a new process over the same cluster finds
+    the same folder; on a cluster it must be shared storage. Where the setting is
+    absent, a checkpoint folder already set on the session is used, and a private
+    temporary folder is created only for a local master.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not current:
-        for key in _CHECKPOINT_KEYS:
-            value = spark.conf.get(key, None)
-            if value:
-                current = value
-                break
-    if not current:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        current = tempfile.mkdtemp(prefix="receiptwise-ckpt-")
-    sc.setCheckpointDir(current)
-    return current.rstrip("/")
+    named = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if current is None:
+        if not named:
+            if not sc.master.startswith("local"):
+                raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+            named = tempfile.mkdtemp(prefix="receiptwise-ckpt-")
+        sc.setCheckpointDir(named)
+        current = sc.getCheckpointDir()
+    return (named or current).rstrip("/")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
