@@ -33,7 +33,7 @@ from receiptwise.llm.shared import documents_of, packed, stored, unpacked
 
 VOCABULARY = "byte_bpe_50k.json"
 # White space as the tokenizer's split pattern knows it.
-SPACE = " \t-\r\x85\xa0  -     　"
+SPACE = " \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Words longer than this are not worth a place in the table.
 TABLE_CHARS = 64

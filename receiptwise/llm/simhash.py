@@ -176,6 +176,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     )
 
 
+def without_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """One document of each near-duplicate group: the one with the smallest ``doc_id``.
+
+    Rows that share an id count as one document. Rows without an id cannot stand for a group
+    and stay as they are.
+    """
+    groups = near_duplicates(docs, shingle, max_bits)
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where(F.col("doc_id").isNull()))
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document: three-word shingles, three differing bits."""
     return near_duplicates(documents_of(spark, folder), shingle=3, max_bits=3)

@@ -13,8 +13,8 @@ SCHEMA = "doc_id bigint, text string, token_ids string"
 
 def odd_texts() -> list[str | None]:
     rng = random.Random(3)
-    pieces = [" ", "  ", "\n", "\t", "\r\n", "\xa0", " ", " ", "\x1c", "\x85", "\x00", "a", "word", "don't", "'s",
-              "é", "中文", "🙂", "12", ".", "...", "<|endoftext|>", "<|endo", "͸", "Ᲊ", "﻿", "́"]
+    pieces = [" ", "  ", "\n", "\t", "\r\n", "\xa0", "\u2003", "\u1680", "\x1c", "\x85", "\x00", "a", "word", "don't", "'s",
+              "é", "中文", "🙂", "12", ".", "...", "<|endoftext|>", "<|endo", "\u0378", "\u1c89", "\ufeff", "\u0301"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(14))) for _ in range(4_000)]
     return [None, "", " ", "a" * 50_000, "many words " * 30_000, *texts]
 

@@ -89,3 +89,11 @@ def test_ids_missing_and_empty_table(spark):
     got = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert got == {(None, 7), (7, 7), (None, None)}
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_document_of_each_group_stays(spark):
+    rows = [(3, "a b c d", "x"), (2, "a b c d", "y"), (2, "a b c d", "y"), (5, "other words", "x"), (None, "a b c d", "z")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 2, 5]
