@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptwise.llm.shared import documents_of, packed, stored, unpacked
+from receiptwise.llm.shared import documents_of, most_frequent, packed, stored, unpacked
 
 VOCABULARY = "byte_bpe_50k.json"
 # White space as the tokenizer's split pattern knows it.
@@ -83,22 +83,6 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return counted.where(F.char_length("word") <= TABLE_CHARS).groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def frequent_words(counts: DataFrame, most: int = TABLE_WORDS) -> DataFrame:
-    """The words at least as frequent as the lowest count that keeps the table within ``most`` words.
-
-    Words seen once gain nothing from a table and stay out.
-    """
-    top = 10_000
-    classes = counts.where("n > 1").groupBy(F.least("n", F.lit(top)).alias("n")).agg(F.count("*").alias("words")).collect()
-    total, least = 0, top + 1
-    for row in sorted(classes, key=lambda r: -r.n):
-        total += row.words
-        if total > most:
-            break
-        least = row.n
-    return counts.where(F.col("n") >= least).select("word")
-
-
 def word_table(texts: DataFrame, definition: str) -> dict[str, bytes]:
     """Ids of the corpus's frequent words, each encoded once."""
 
@@ -107,7 +91,8 @@ def word_table(texts: DataFrame, definition: str) -> dict[str, bytes]:
         for batch in batches:
             yield pa.record_batch([batch.column(0), pa.array(encode(batch.column(0).to_pylist()), pa.binary())], ["word", "ids"])
 
-    words = frequent_words(stored(word_counts(texts), "words"))
+    # Words seen once gain nothing from a table.
+    words = most_frequent(stored(word_counts(texts), "words").where("n > 1"), TABLE_WORDS).select("word")
     table = words.mapInArrow(run, "word string, ids binary").toArrow()
     return dict(zip(table.column(0).to_pylist(), table.column(1).to_pylist(), strict=True))
 

@@ -47,3 +47,16 @@ def unpacked(df: DataFrame, added: list[str]) -> DataFrame:
     taken = {c.lower() for c in added}
     own = [c for c in df.schema["row"].dataType.names if c.lower() not in taken]
     return df.select(*[F.col(f"row.`{c}`") for c in own], *added)
+
+
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The rows with the highest ``n``, at most ``most`` of them: equal counts stay or go together."""
+    top = 10_000
+    classes = counts.groupBy(F.least("n", F.lit(top)).alias("n")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    total, least = 0, None
+    for row in sorted(classes, key=lambda r: -r.n):
+        total += row.rows
+        if total > most:
+            break
+        least = row.n
+    return counts.where(F.lit(False) if least is None else F.col("n") >= least)

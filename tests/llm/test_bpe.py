@@ -7,6 +7,7 @@ import random
 import numpy as np
 
 from receiptwise.llm import bpe
+from receiptwise.llm.shared import most_frequent
 
 SCHEMA = "doc_id bigint, text string, token_ids string"
 
@@ -44,7 +45,7 @@ def test_broken_characters_decode_like_the_tokenizer():
 
 def test_table_takes_whole_frequency_classes(spark):
     counts = spark.createDataFrame([("a", 9), ("b", 5), ("c", 5), ("d", 2), ("e", 1)], "word string, n bigint")
-    words = lambda most: {r.word for r in bpe.frequent_words(counts, most).collect()}
+    words = lambda most: {r.word for r in most_frequent(counts, most).collect()}
     assert (words(4), words(3), words(2), words(0)) == ({"a", "b", "c", "d"}, {"a", "b", "c"}, {"a"}, set())
 
 
