@@ -34,20 +34,21 @@ def _weighted_terms(hashes: str) -> Column:
     return F.when(F.size(h) > 0, runs[0])
 
 
-def _uniforms(bits: Column, shift: int, width: int) -> Column:
+def _uniform(bits: str, shift: int, width: int) -> str:
     """A uniform variate strictly between 0 and 1 from ``width`` bits."""
-    return (F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1)) + 0.5) / float(1 << width)
+    return f"((shiftrightunsigned({bits}, {shift}) & {(1 << width) - 1}L) + 0.5D) / {1 << width}D"
 
 
 def _value(sample: int) -> Column:
-    """The value of a term in one draw, from ``term`` and the logarithm of its weight."""
-    one = F.xxhash64("term", F.lit(2 * sample))
-    two = F.xxhash64("term", F.lit(2 * sample + 1))
-    rate = -F.log(_uniforms(one, 0, 32) * _uniforms(one, 32, 32))
-    scale = -F.log(_uniforms(two, 0, 20) * _uniforms(two, 20, 20))
-    offset = _uniforms(two, 40, 24)
-    step = F.floor(F.col("log_weight") / rate + offset)
-    return F.log(scale) - rate * (step - offset + 1)
+    """The value of a term in one draw, from ``term`` and the logarithm of its weight.
+
+    Written as SQL text: 64 such expressions built call by call take seconds.
+    """
+    one, two = f"xxhash64(term, {2 * sample})", f"xxhash64(term, {2 * sample + 1})"
+    rate = f"(-ln({_uniform(one, 0, 32)} * {_uniform(one, 32, 32)}))"
+    scale = f"(-ln({_uniform(two, 0, 20)} * {_uniform(two, 20, 20)}))"
+    step = f"floor(log_weight / {rate} + {_uniform(two, 40, 24)})"
+    return F.expr(f"ln({scale}) - {rate} * ({step} - {_uniform(two, 40, 24)} + 1)")
 
 
 def fingerprint_texts(texts: DataFrame, keep: list[str]) -> DataFrame:
@@ -61,7 +62,7 @@ def fingerprint_texts(texts: DataFrame, keep: list[str]) -> DataFrame:
     terms = rows.select("row_number", "kept", F.explode_outer(_weighted_terms("hashes")).alias("t"))
     valued = terms.select("row_number", "kept", F.col("t.term").alias("term"), F.log("t.weight").alias("log_weight"))
     kept = valued.groupBy("row_number", "kept").agg(*[F.min(_value(k)).alias(f"v{k}") for k in range(SAMPLES)])
-    digits = [F.lpad(F.hex(F.xxhash64(f"v{k}").bitwiseAND(F.lit(0xFFFF))), 4, "0") for k in range(SAMPLES)]
+    digits = [F.expr(f"lpad(hex(xxhash64(v{k}) & 65535), 4, '0')") for k in range(SAMPLES)]
     fingerprint = F.when(F.col("v0").isNull(), F.lit(NO_WORDS)).otherwise(F.lower(F.concat(*digits)))
     return kept.select("kept.*", fingerprint.alias("fingerprint"))
 
