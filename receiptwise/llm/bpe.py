@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptwise.llm.shared import documents_of, most_frequent, packed, stored, unpacked
+from receiptwise.llm.shared import by_slices, documents_of, in_slices, most_frequent, packed, stored, unpacked
 
 VOCABULARY = "byte_bpe_50k.json"
 # White space as the tokenizer's split pattern knows it.
@@ -37,9 +37,9 @@ SPACE = " \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 # Words longer than this are not worth a place in the table.
 TABLE_CHARS = 64
-TABLE_WORDS = 600_000
+TABLE_WORDS = 300_000
 # Words a task counts, or remembers ids of, before it starts afresh.
-TASK_WORDS = 300_000
+TASK_WORDS = 200_000
 
 
 def tokenizer_of(definition: str):
@@ -72,7 +72,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
         seen: Counter[str] = Counter()
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in (t for part in in_slices(batch.column(0)) for t in part.to_pylist()):
                 seen.update(WORD.findall(text or ""))
                 if len(seen) > TASK_WORDS:
                     yield sent()
@@ -121,9 +121,9 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = WordIds(table.value, _encoder(definition))
+        ids_of = lambda text: b"".join(map(known.__getitem__, WORD.findall(text or "")))
         for texts in batches:
-            joined = [b"".join(map(known.__getitem__, WORD.findall(t or ""))) for t in texts.to_pylist()]
-            yield pa.array(joined, pa.binary())
+            yield by_slices(lambda part: pa.array(map(ids_of, part.to_pylist()), pa.binary()), texts)
 
     return unpacked(packed(docs).withColumn("token_ids", ids(F.col("row.text"))), ["token_ids"])
 
@@ -149,8 +149,9 @@ def decode_documents(docs: DataFrame, definition: str) -> DataFrame:
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = piece_table(definition)
+        text_of = lambda ids: decode_ids(ids or b"", pieces)
         for ids in batches:
-            yield pa.array([decode_ids(x or b"", pieces) for x in ids.to_pylist()], pa.string())
+            yield by_slices(lambda part: pa.array(map(text_of, part.to_pylist()), pa.string()), ids)
 
     return unpacked(packed(docs).withColumn("decoded", decoded(F.col("row.token_ids"))), ["decoded"])
 

@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptwise.llm.shared import documents_of, most_frequent, stored
+from receiptwise.llm.shared import by_slices, documents_of, in_slices, most_frequent, stored
 
 # No word holds a space, so this names the end of a text.
 END = b" "
@@ -41,7 +41,7 @@ BITS_PER_ENTRY, PROBES = 10, 4
 # How many observations a word's own probability weighs against its pair counts.
 PRIOR_WEIGHT = 8.0
 # Grams a task counts before it sends them on.
-TASK_GRAMS = 1 << 22
+TASK_GRAMS = 1 << 21
 # A pair's key starts with these bits of its first word's key; its last bit is 1, a word's 0.
 PART_BITS = 10
 PART_MASK = np.uint64(((1 << PART_BITS) - 1) << (64 - PART_BITS))
@@ -89,8 +89,8 @@ def gram_counts(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
-        for batch in batches:
-            tokens = tokens_of(batch.column(0).to_pylist())
+        for part in (part for batch in batches for part in in_slices(batch.column(0))):
+            tokens = tokens_of(part.to_pylist())
             waiting += [tokens.words, pairs_of(tokens)]
             if sum(map(len, waiting)) > TASK_GRAMS:
                 yield counted(waiting)
@@ -228,8 +228,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     entries = levels.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
     parts = max(1, -(-entries * BITS_PER_ENTRY // (8 * FILTER_BYTES)))
 
-    @F.arrow_udf(BASE)
-    def base(texts: pa.Array) -> pa.Array:
+    def base_of(texts: pa.Array) -> pa.Array:
         tokens = tokens_of(texts.to_pylist())
         known, found = unigrams.value.find(tokens.words)
         logs = np.where(known, np.log10((found + 0.1) / weight), 0.0)
@@ -242,12 +241,15 @@ def score_documents(docs: DataFrame) -> DataFrame:
             out.append({"n_tokens": int(end - start), "n_known": int(n_known[i]), "score": float(scores[i]), "rare": pairs})
         return pa.array(out, BASE_ARROW)
 
+    @F.arrow_udf(BASE)
+    def base(texts: pa.Array) -> pa.Array:
+        return by_slices(base_of, texts)
+
     scored = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("base", base("text")).withColumn("score", F.lit(0.0))
     for part in range(parts):
         bits = context.broadcast(build_filter(levels, part, parts))
 
-        @F.arrow_udf("double")
-        def part_score(texts: pa.Array) -> pa.Array:
+        def score_of(texts: pa.Array) -> pa.Array:
             tokens = tokens_of(texts.to_pylist())
             own = ((tokens.before >> np.uint64(64 - PART_BITS)) * np.uint64(parts)) >> np.uint64(PART_BITS) == part
             context_counts = read_counts(read_levels(bits.value, tokens.before[own]))
@@ -257,6 +259,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
             logs[own] = np.log10((pair_counts + prior) / (context_counts + PRIOR_WEIGHT))
             return pa.array(_summed(logs, tokens.starts), pa.float64())
 
+        @F.arrow_udf("double")
+        def part_score(texts: pa.Array) -> pa.Array:
+            return by_slices(score_of, texts)
+
         scored = scored.withColumn("score", F.col("score") + part_score("text"))
         scored = stored(scored if part < parts - 1 else scored.drop("text"), "lm_scores")
 

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,3 +65,16 @@ def most_frequent(counts: DataFrame, most: int) -> DataFrame:
             break
         least = row.n
     return counts.where(F.lit(False) if least is None else F.col("n") >= least)
+
+
+def in_slices(values: pa.Array, size: int = 1 << 20) -> Iterator[pa.Array]:
+    """The array in slices of about ``size`` bytes, so that Python objects exist for one slice at a time."""
+    lengths = pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = (np.cumsum(lengths) - lengths) // size
+    cuts = [0, *(np.flatnonzero(part[1:] != part[:-1]) + 1).tolist(), len(values)]
+    return (values.slice(start, end - start) for start, end in zip(cuts[:-1], cuts[1:], strict=True))
+
+
+def by_slices(function, values: pa.Array) -> pa.Array:
+    """``function`` applied to each slice of the array, results joined."""
+    return pa.concat_arrays([function(part) for part in in_slices(values)])
