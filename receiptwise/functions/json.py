@@ -1,7 +1,7 @@
 """Column expressions for raw newline-delimited JSON.
 
 A landing line is *valid* when it is exactly one JSON value with optional
-outer white space. Spark's ``try_parse_json`` ignores text after the first
+outer white space. Spark's ``from_json`` ignores text after the first
 value, so validity is decided by parsing the line between two sentinels,
 ``[line,0]`` and ``[0,line]``: both arrays have exactly two elements only when
 the line holds one complete value and nothing else (a trailing ``]`` or ``,``
@@ -67,8 +67,17 @@ def entity_of(file_path: Column) -> Column:
     return F.regexp_replace(name, r"\.[^.]*$", "")
 
 
+# Standard JSON only, with no limit on string length or nesting that real lines could reach.
+PARSER_OPTIONS = {
+    "maxStringLen": "2147483647",
+    "maxNestingDepth": "1000000",
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+}
+
+
 def _parse(text: Column) -> Column:
-    return F.try_parse_json(text)
+    return F.from_json(text, "variant", PARSER_OPTIONS)
 
 
 def _as_array(v: Column) -> Column:
@@ -143,33 +152,34 @@ def numeric_value(v: Column) -> Column:
     return F.coalesce(number_value(v), numeric_string_value(string_value(v)))
 
 
-def decimal_value(v: Column, precision: int = 10, scale: int = 2) -> Column:
-    """A JSON number or numeric string rounded half up to ``scale``; NULL when not numeric or too large."""
+def _exact_value(v: Column, text_pattern: str, target: str) -> Column:
+    """A JSON number, or a string matching the pattern, cast once to the decimal type ``target``; NULL otherwise."""
     s = F.schema_of_variant(v)
-    exact_number = F.when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | s.startswith("DECIMAL"),
-                          F.try_variant_get(v, "$", "decimal(38,10)"))
+    number = F.when(s.isin(*NUMBER_KINDS) | s.startswith("DECIMAL"), v)
+    exact = F.when(~s.isin("DOUBLE", "FLOAT"), F.try_variant_get(number, "$", "decimal(38,18)").try_cast(target))
+    floating = F.when(s.isin("DOUBLE", "FLOAT"), F.try_variant_get(number, "$", "double")).try_cast(target)
     text = string_value(v)
-    exact_text = F.when(
-        text.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), F.trim(text).try_cast("decimal(38,10)")
-    )
-    floating = F.when(s.isin("DOUBLE", "FLOAT"), F.try_variant_get(v, "$", "double")).try_cast("decimal(38,10)")
-    raw = F.coalesce(exact_number, exact_text, floating)
-    return F.round(raw, scale).try_cast(f"decimal({precision},{scale})")
+    return F.coalesce(exact, floating, F.when(text.rlike(text_pattern), F.trim(text).try_cast(target)))
+
+
+def decimal_value(v: Column, precision: int = 10, scale: int = 2) -> Column:
+    """A JSON number or numeric string rounded half up to ``scale``; NULL when not numeric or too large."""
+    return _exact_value(v, r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$", f"decimal({precision},{scale})")
 
 
 def int_value(v: Column) -> Column:
     """An integral JSON number, or a string holding one, that fits INT; NULL otherwise."""
-    s = F.schema_of_variant(v)
-    as_number = F.when(
-        s.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"),
-        F.try_variant_get(v, "$", "decimal(38,10)"),
-    )
-    text = string_value(v)
-    as_text = F.when(text.rlike(INTEGRAL_STRING), F.trim(text).try_cast("decimal(38,10)"))
-    d = F.coalesce(as_number, as_text)
+    d = _exact_value(v, INTEGRAL_STRING, "decimal(38,18)")
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 
+def json_text(v: Column) -> Column:
+    """A value as text, equal for equal values: strings bare, numbers without exponent or trailing zeros."""
+    number = F.when(kind_of(v) == "number", F.try_variant_get(v, "$", "decimal(38,18)")).cast("string")
+    plain = F.regexp_replace(F.regexp_replace(number, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    return F.coalesce(string_value(v), plain, F.to_json(v))
+
+
 def epoch_ms_instant(date_obj: Column) -> Column:
     """UTC instant of ``{"$date": ms}`` when ms is a JSON number in years 1..9999; NULL otherwise."""
     inner = F.try_variant_get(date_obj, "$['$date']", "variant")
@@ -192,19 +202,6 @@ def oid_from_members(members: Column) -> tuple[Column, Column]:
     return string_value(oid), has_oid
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Lines spread over the cluster's cores when the input has fewer partitions than cores.
-
-    Parsing and walking JSON costs far more per byte than moving text, so a
-    small input held in one or two files is dealt round-robin to every core. A
-    large input already has at least as many splits as cores and is left as is.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.isStreaming or lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(cores)
-
-
 def scan_landing(landing: DataFrame) -> DataFrame:
     """Every landing line with its entity, validity and parsed members.
 
@@ -218,7 +215,7 @@ def scan_landing(landing: DataFrame) -> DataFrame:
     # this setting Spark rejects such lines.
     landing.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     valid, value = strict_json(F.col("line"))
-    parsed = spread(landing).select(
+    parsed = landing.select(
         "file_path",
         "line_no",
         entity_of(F.col("file_path")).alias("entity"),

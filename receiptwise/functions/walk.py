@@ -40,7 +40,7 @@ def negative_scalar(x) -> float | None:
     return None
 
 
-def walk_json(text: str, path: str) -> list[tuple[str, float]]:
+def walk_json(text: str, path: str | None) -> list[tuple[str, float]]:
     """Negative object members below one JSON container, with an explicit stack (no recursion limit)."""
     out = []
     stack = [(json.loads(text), path)]
@@ -48,7 +48,7 @@ def walk_json(text: str, path: str) -> list[tuple[str, float]]:
         value, p = stack.pop()
         if isinstance(value, dict):
             for k, x in value.items():
-                child = f"{p}.{k}" if p else k
+                child = k if p is None else f"{p}.{k}"
                 if isinstance(x, (dict, list)):
                     stack.append((x, child))
                 else:

@@ -42,6 +42,7 @@ from receiptwise.functions.json import (
     REQUIRED_DATES,
     entity_of,
     epoch_ms_instant,
+    json_text,
     kind_of,
     landing_records,
     number_value,
@@ -211,7 +212,7 @@ def id_type(landing: DataFrame) -> DataFrame:
 def _oid_keys(records: DataFrame) -> DataFrame:
     oid = F.try_variant_get(F.element_at("members", F.lit("_id")), "$['$oid']", "variant")
     is_string = kind_of(oid) == "string"
-    text = F.when(is_string, F.try_variant_get(oid, "$", "string")).otherwise(F.to_json(oid))
+    text = json_text(oid)
     return records.where(F.col("has_oid")).select(*KEYS, text.alias("oid"), is_string.alias("oid_is_string"))
 
 
@@ -293,7 +294,7 @@ def _children(c: Column) -> Column:
     from_obj = F.transform(
         F.map_entries(c["obj"]),
         lambda e: F.struct(
-            F.when(prefix == "", e["key"]).otherwise(F.concat(prefix, F.lit("."), e["key"])).alias("path"),
+            F.when(prefix.isNull(), e["key"]).otherwise(F.concat(prefix, F.lit("."), e["key"])).alias("path"),
             e["value"].alias("v"),
             F.lit(False).alias("in_array"),
         ),
@@ -316,7 +317,7 @@ def negative_values_of(records: DataFrame, max_depth: int = 4) -> DataFrame:
     after them are finished by an exact walker in ``mapInPandas``.
     """
     root = F.struct(
-        F.lit("").alias("path"),
+        F.lit(None).cast("string").alias("path"),
         F.col("members").alias("obj"),
         F.lit(None).cast("array<variant>").alias("arr"),
         F.lit(None).cast("variant").alias("v"),
@@ -405,7 +406,7 @@ def record_keys(records: DataFrame) -> DataFrame:
     """The narrow per-record facts the cross-line rules need: sorted keys and the object id."""
     oid = F.try_variant_get(F.element_at("members", F.lit("_id")), "$['$oid']", "variant")
     is_string = kind_of(oid) == "string"
-    text = F.when(is_string, F.try_variant_get(oid, "$", "string")).otherwise(F.to_json(oid))
+    text = json_text(oid)
     return records.select(
         *KEYS,
         F.array_sort(F.map_keys("members")).alias("keys"),

@@ -194,7 +194,10 @@ def build_fact_receipt_item(landing: DataFrame, brands: DataFrame) -> DataFrame:
         F.col("m").isNotNull()
     )
     items = objects.select("receipt_id", *_fields(F.col("m"), ITEM_FIELDS))
-    with_brand = items.join(barcode_lookup(brands), "barcode", "left")
+    # Lines without a barcode match nothing; spread over other keys they do not meet in one task.
+    spread_nulls = F.coalesce("barcode", F.concat(F.lit("no barcode "), F.pmod(F.xxhash64("receipt_id", "description"), F.lit(4096))))
+    lookup = barcode_lookup(brands).withColumnRenamed("barcode", "join_key")
+    with_brand = items.withColumn("join_key", spread_nulls).join(lookup, "join_key", "left").drop("join_key")
     return conform(with_brand, FACT_RECEIPT_ITEM_SCHEMA)
 
 

@@ -72,12 +72,17 @@ def commit(spark: SparkSession, root: str, versions: dict[str, str], commit_vers
     return cv
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; an unreachable store raises instead of reading as empty."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def current_versions(spark: SparkSession, root: str) -> dict[str, str]:
     """Table -> version of the newest commit; empty when nothing was committed yet."""
-    try:
-        commits = spark.read.parquet(f"{root}/commits")
-    except Exception:
+    if not path_exists(spark, f"{root}/commits"):
         return {}
+    commits = spark.read.parquet(f"{root}/commits")
     latest = commits.agg(F.max("commit")).scalar()
     rows = commits.where(F.col("commit") == latest).select("table_name", "version").collect()
     return {r["table_name"]: r["version"] for r in rows}

@@ -32,6 +32,7 @@ from receiptwise.operators import raw_audit
 from receiptwise.plans import load
 from receiptwise.session import configure
 from receiptwise.sources.ndjson import ndjson_file_stream, number_lines
+from receiptwise.sources.store import path_exists
 from receiptwise.sources.tables import FACT_RECEIPT_SCHEMA
 
 LANDING_SCHEMA = "file_path string, line_no bigint, line string"
@@ -183,11 +184,9 @@ class ReceiptUpsertSink:
         fresh = versions.withColumn("bucket", bucket)
         touched = fresh.select("bucket").distinct()
         path = f"{self.root}/latest"
-        try:
-            stored = spark.read.parquet(path).join(touched, "bucket", "left_semi")
-            combined = stored.unionByName(fresh)
-        except Exception:
-            combined = fresh
+        combined = fresh
+        if path_exists(spark, path):
+            combined = spark.read.parquet(path).join(touched, "bucket", "left_semi").unionByName(fresh)
         cols = [c for c in fresh.columns if c not in ("receipt_id", "version", "bucket")]
         best = combined.groupBy("bucket", "receipt_id").agg(F.max_by(F.struct(*cols, "version"), "version").alias("b"))
         merged = best.select("bucket", "receipt_id", *[F.col(f"b.{c}").alias(c) for c in cols], F.col("b.version").alias("version"))

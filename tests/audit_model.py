@@ -53,22 +53,20 @@ def negative_of(x):
     return None
 
 
-def negatives(doc, path=""):
-    out = []
-    if isinstance(doc, dict):
-        for k, v in doc.items():
-            p = f"{path}.{k}" if path else k
-            if isinstance(v, (dict, list)):
-                out += negatives(v, p)
-            else:
-                n = negative_of(v)
-                if n is not None:
-                    out.append((p, n))
-    elif isinstance(doc, list):
-        for i, v in enumerate(doc):
-            if isinstance(v, (dict, list)):
-                out += negatives(v, f"{path}[{i}]")
-    return out
+def members(value, *steps):
+    """Every scalar object member below a value, with its path from the root."""
+    pairs = value.items() if isinstance(value, dict) else enumerate(value)
+    for step, inner in pairs:
+        way = (*steps, step)
+        if isinstance(inner, (dict, list)):
+            yield from members(inner, *way)
+        elif isinstance(step, str):
+            yield "".join(f"[{s}]" if isinstance(s, int) else f".{s}" for s in way)[1:], inner
+
+
+def negatives(doc):
+    found = ((path, negative_of(value)) for path, value in members(doc))
+    return [(path, n) for path, n in found if n is not None]
 
 
 def date_outcome(v):

@@ -107,11 +107,11 @@ def test_quality_report_counts_match_each_check(spark, sf001):
         "dq_total_mismatch": len(rows(warehouse_checks.DQ_TOTAL_MISMATCH_SQL)),
         "dq_invalid_dates": rows(warehouse_checks.DQ_INVALID_DATES_SQL)[0][0],
         "dq_duplicate_brand_codes": len(rows(warehouse_checks.DQ_DUPLICATE_BRAND_CODES_SQL)),
-        "dq_heavy_users": len(rows(warehouse_checks.DQ_HEAVY_USERS_SQL)),
+        "dq_heavy_users": runs.dq_heavy_users(spark, sf001).count(),
         "dq_high_spend": rows("SELECT count(*) FROM fact_receipt WHERE total_spent > 1000")[0][0],
-        "dq_item_count_mismatch": len(rows(warehouse_checks.DQ_ITEM_COUNT_MISMATCH_SQL)),
+        "dq_item_count_mismatch": runs.dq_item_count_mismatch(spark, sf001).count(),
         "dq_brands_without_cpg": rows(warehouse_checks.DQ_BRANDS_WITHOUT_CPG_SQL)[0][0],
-        "dq_scan_delay": len(rows(warehouse_checks.DQ_SCAN_DELAY_SQL)),
+        "dq_scan_delay": runs.dq_scan_delay(spark, sf001).count(),
         "dq_orphan_items": rows(warehouse_checks.DQ_ORPHAN_ITEMS_SQL)[0][0],
     }
     got = {r["check_name"]: r["violations"] for r in runs.warehouse_quality_report(spark, sf001).collect()}
