@@ -41,7 +41,7 @@ BITS_PER_ENTRY, PROBES = 10, 4
 # How many observations a word's own probability weighs against its pair counts.
 PRIOR_WEIGHT = 8.0
 # Grams a task counts before it sends them on.
-TASK_GRAMS = 1 << 21
+TASK_GRAMS = 1 << 23
 # A pair's key starts with these bits of its first word's key; its last bit is 1, a word's 0.
 PART_BITS = 10
 PART_MASK = np.uint64(((1 << PART_BITS) - 1) << (64 - PART_BITS))
@@ -148,13 +148,27 @@ def build_filter(counts: DataFrame, part: int, parts: int) -> np.ndarray:
     entries = own.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
     blocks = max(1, -(-entries * BITS_PER_ENTRY // BLOCK_BITS))
 
-    def fill(rows: pa.Table) -> pa.Table:
-        grams = rows.column("gram").to_numpy().view(np.uint64)
-        filled = filled_block(grams, rows.column("level").to_numpy()).tobytes()
-        return pa.table({"block": rows.column("block")[:1], "bits": pa.array([filled], pa.binary())})
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def filled(block: int) -> pa.RecordBatch:
+            made = filled_block(np.concatenate(grams), np.concatenate(levels)).tobytes()
+            return pa.record_batch([pa.array([block], pa.int64()), pa.array([made], pa.binary())], ["block", "bits"])
+
+        current, grams, levels = None, [], []
+        for batch in batches:
+            keys = batch.column(0).to_numpy().view(np.uint64)
+            found, starts = np.unique(block_of(keys, blocks), return_index=True)
+            for block, start, end in zip(found.tolist(), starts, [*starts[1:], len(keys)], strict=True):
+                if current not in (None, block):
+                    yield filled(current)
+                    grams, levels = [], []
+                current = block
+                grams.append(keys[start:end])
+                levels.append(batch.column(1).to_numpy()[start:end])
+        if current is not None:
+            yield filled(current)
 
     block = F.shiftrightunsigned("gram", 1).bitwiseAND(F.lit((1 << 50) - 1)) % blocks
-    made = own.select("gram", "level", block.alias("block")).groupBy("block").applyInArrow(fill, "block bigint, bits binary")
+    made = own.select("gram", "level").repartition(block).sortWithinPartitions(block).mapInArrow(fill, "block bigint, bits binary")
     bits = np.zeros((blocks, BLOCK_BITS // 8), np.uint8)
     for row in made.toLocalIterator():
         bits[row.block] = np.frombuffer(row.bits, np.uint8)
