@@ -38,8 +38,14 @@ def _parsed(w: Warehouse) -> DataFrame:
 
 
 def _out(spark: SparkSession, folder: str, purpose: str) -> str:
-    """Output folder of a job over the tables in ``folder``, stable across reruns."""
-    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    """Output folder of a job: the same for reruns over the same tables, another once a table has changed.
+
+    Tables are told apart by name, size and modification time of their file or folder.
+    """
+    home = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = home.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(home)
+    tables = sorted((t.getPath().getName(), t.getLen(), t.getModificationTime()) for t in listed)
+    digest = hashlib.sha1(repr((folder.rstrip("/"), tables)).encode()).hexdigest()[:12]
     return stable_folder(spark, f"{purpose}/{digest}")
 
 
