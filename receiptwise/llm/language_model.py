@@ -22,6 +22,7 @@ trained on.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -66,7 +67,7 @@ class Tokens(NamedTuple):
 def tokens_of(texts: list[bytes | None]) -> Tokens:
     split = [[*(t or b"").lower().split(), END] for t in texts]
     lengths = np.fromiter(map(len, split), np.int64, len(split))
-    hashes = (xxhash.xxh3_64_intdigest(w) for words in split for w in words)
+    hashes = map(xxhash.xxh3_64_intdigest, chain.from_iterable(split))
     words = np.fromiter(hashes, np.uint64, int(lengths.sum())) & ~ONE
     starts = np.cumsum(lengths) - lengths
     before = np.roll(words, 1)
@@ -211,11 +212,12 @@ def frequent_unigrams(counts: DataFrame) -> Unigrams:
     return Unigrams(keys[order], table.column(1).to_numpy()[order], *totals)
 
 
-BASE = "struct<n_tokens:bigint,n_known:bigint,score:double,rare:array<struct<word:bigint,n:bigint>>>"
+BASE = "struct<n_tokens:bigint,n_known:bigint,score:double,model_score:double,rare:array<struct<word:bigint,n:bigint>>>"
 BASE_ARROW = pa.struct([
     ("n_tokens", pa.int64()),
     ("n_known", pa.int64()),
     ("score", pa.float64()),
+    ("model_score", pa.float64()),
     ("rare", pa.list_(pa.struct([("word", pa.int64()), ("n", pa.int64())]))),
 ])
 
@@ -242,45 +244,52 @@ def score_documents(docs: DataFrame) -> DataFrame:
     entries = levels.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
     parts = max(1, -(-entries * BITS_PER_ENTRY // (8 * FILTER_BYTES)))
 
+    def model_scores(tokens: Tokens, bits: np.ndarray, part: int) -> np.ndarray:
+        """Per text, the log10 probability of the words that follow this part's own."""
+        own = ((tokens.before >> np.uint64(64 - PART_BITS)) * np.uint64(parts)) >> np.uint64(PART_BITS) == part
+        context_counts = read_counts(read_levels(bits, tokens.before[own]))
+        pair_counts = np.minimum(read_counts(read_levels(bits, pairs_of(tokens)[own])), context_counts)
+        prior = PRIOR_WEIGHT * unigrams.value.probabilities(tokens.words[own])
+        logs = np.zeros(len(own))
+        logs[own] = np.log10((pair_counts + prior) / (context_counts + PRIOR_WEIGHT))
+        return _summed(logs, tokens.starts)
+
+    first_bits = context.broadcast(build_filter(levels, 0, parts))
+
     def base_of(texts: pa.Array) -> pa.Array:
         tokens = tokens_of(texts.to_pylist())
         known, found = unigrams.value.find(tokens.words)
         logs = np.where(known, np.log10((found + 0.1) / weight), 0.0)
         scores, n_known = _summed(logs, tokens.starts), _summed(known.astype(np.int64), tokens.starts)
+        model = model_scores(tokens, first_bits.value, 0)
         ends = np.append(tokens.starts[1:], len(tokens.words))
         out = []
         for i, (start, end) in enumerate(zip(tokens.starts, ends, strict=False)):
             rare, n = np.unique(tokens.words[start:end][~known[start:end]], return_counts=True)
             pairs = [{"word": w, "n": k} for w, k in zip(rare.view(np.int64).tolist(), n.tolist(), strict=True)]
-            out.append({"n_tokens": int(end - start), "n_known": int(n_known[i]), "score": float(scores[i]), "rare": pairs})
+            sums = {"n_known": int(n_known[i]), "score": float(scores[i]), "model_score": float(model[i])}
+            out.append({"n_tokens": int(end - start), **sums, "rare": pairs})
         return pa.array(out, BASE_ARROW)
 
     @F.arrow_udf(BASE)
     def base(texts: pa.Array) -> pa.Array:
         return by_slices(base_of, texts)
 
-    scored = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("base", base("text")).withColumn("score", F.lit(0.0))
-    for part in range(parts):
+    scored = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("base", base("text"))
+    scored = scored.withColumn("score", F.col("base.model_score"))
+    for part in range(1, parts):
+        scored = stored(scored, "lm_scores")
         bits = context.broadcast(build_filter(levels, part, parts))
 
-        def score_of(texts: pa.Array) -> pa.Array:
-            tokens = tokens_of(texts.to_pylist())
-            own = ((tokens.before >> np.uint64(64 - PART_BITS)) * np.uint64(parts)) >> np.uint64(PART_BITS) == part
-            context_counts = read_counts(read_levels(bits.value, tokens.before[own]))
-            pair_counts = np.minimum(read_counts(read_levels(bits.value, pairs_of(tokens)[own])), context_counts)
-            prior = PRIOR_WEIGHT * unigrams.value.probabilities(tokens.words[own])
-            logs = np.zeros(len(own))
-            logs[own] = np.log10((pair_counts + prior) / (context_counts + PRIOR_WEIGHT))
-            return pa.array(_summed(logs, tokens.starts), pa.float64())
-
         @F.arrow_udf("double")
         def part_score(texts: pa.Array) -> pa.Array:
-            return by_slices(score_of, texts)
+            return by_slices(lambda few: pa.array(model_scores(tokens_of(few.to_pylist()), bits.value, part), pa.float64()), texts)
 
         scored = scored.withColumn("score", F.col("score") + part_score("text"))
-        scored = stored(scored if part < parts - 1 else scored.drop("text"), "lm_scores")
+    scored = stored(scored.drop("text"), "lm_scores")
 
-    rare = scored.select("row", F.inline("base.rare")).join(counts.withColumnsRenamed({"gram": "word", "n": "seen"}), "word", "left")
+    word_counts = counts.where("gram % 2 = 0").withColumnsRenamed({"gram": "word", "n": "seen"})
+    rare = scored.select("row", F.inline("base.rare")).join(word_counts, "word", "left")
     log = F.log10((F.coalesce("seen", F.lit(0)) + 0.1) / weight)
     sums = rare.groupBy("row").agg(
         F.sum(F.col("n") * log).alias("rare_score"), F.sum(F.when(F.col("seen").isNotNull(), F.col("n")).otherwise(0)).alias("rare_known")
