@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptwise.llm.shared import documents_of, packed, unpacked, whole_text
+from receiptwise.llm.shared import by_slices, documents_of, packed, unpacked, whole_text
 
 
 class Span(NamedTuple):
@@ -40,13 +40,17 @@ SPANS_ARROW = pa.list_(
 
 LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# Patterns start with a plain character class, which a search skips to quickly; what must not
+# stand before a match is tested after that first character.
 # A number cannot start inside a run of digits: the whole run was tried from its first digit.
-IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
+IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
-NATIONAL_PHONE = re.compile(r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])")
-SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
+IBAN = re.compile(r"[A-Z](?<!\w[A-Z])[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+NATIONAL_PHONE = re.compile(
+    r"[(0-9](?<![0-9+.-][(0-9])(?:(?<=\()[0-9]{3}\) ?|(?<=[0-9])[0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])"
+)
+SSN = re.compile(r"[0-9](?<![0-9-][0-9])[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 # Words that speak for a kind, and words that speak against any, within CONTEXT_CHARS before it.
 CONTEXT_CHARS = 40
@@ -148,8 +152,8 @@ def spans_of(text: Column) -> Column:
 
     @F.arrow_udf(SPANS)
     def find(texts: pa.Array) -> pa.Array:
-        found = [[s._asdict() for s in find_spans(t)] for t in texts.to_pylist()]
-        return pa.array(found, SPANS_ARROW)
+        found = lambda part: [[s._asdict() for s in find_spans(t)] for t in part.to_pylist()]
+        return by_slices(lambda part: pa.array(found(part), SPANS_ARROW), texts)
 
     return find(text)
 
@@ -159,7 +163,8 @@ def redacted(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def clean(texts: pa.Array) -> pa.Array:
-        return pa.array([None if t is None else redact(t, find_spans(t)) for t in texts.to_pylist()], pa.string())
+        cleaned = lambda part: [None if t is None else redact(t, find_spans(t)) for t in part.to_pylist()]
+        return by_slices(lambda part: pa.array(cleaned(part), pa.string()), texts)
 
     texts = docs.withColumn("text", clean(F.col("text")))
     return texts.withColumn("n_chars", F.char_length("text").cast("bigint")) if "n_chars" in docs.columns else texts
