@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from receiptwise.functions.json import scan_landing
 from receiptwise.operators import profiles, raw_audit, sketches, warehouse_checks
-from receiptwise.plans import business, jobs, load
+from receiptwise.plans import business, engagement, jobs, load
 from receiptwise.session import configure, stable_folder
 from receiptwise.sources.tables import Warehouse
 from receiptwise.streaming import landing as streaming
@@ -104,6 +104,20 @@ def late_scan_trend(spark: SparkSession, folder: str) -> DataFrame:
     return business.late_scan_trend(w.receipts, w.dates)
 
 
+def signup_retention(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return engagement.signup_retention(w.users, w.receipts, last_month=202612)
+
+
+def user_points_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return engagement.user_points_ledger(_wh(spark, folder).receipts)
+
+
+def brand_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return engagement.brand_pairs(w.receipts, w.items, w.brands)
+
+
 # ---------------------------------------------------------------- warehouse checks
 
 
