@@ -2,8 +2,8 @@
 
 Lines may arrive in any order and in any batches, and a job may be stopped and
 restarted at any point. Progress lives in the query's checkpoint; every output
-of a micro-batch is written under that batch's id (or, for per-file and
-per-bucket state, rewritten whole with dynamic partition overwrite), so a batch
+of a micro-batch is written under that batch's id (or, for per-file state,
+rewritten whole with dynamic partition overwrite), so a batch
 that is replayed after a failure overwrites its own earlier output instead of
 adding to it. Nothing is lost and nothing is counted twice.
 
@@ -14,10 +14,10 @@ adding to it. Nothing is lost and nothing is counted twice.
   the files a batch touched, from a narrow table of per-record keys, so a late
   line that becomes its file's first record revises that file's findings.
   Finding counts per entity and rule are kept beside the findings.
-* :func:`receipt_upsert_stream` keeps the latest version of every receipt of the
-  stream in hash buckets of ``receipt_id``; a batch rewrites only the buckets it
-  touches, and versions are ranked as in the batch builder, so an older version
-  arriving late never replaces a newer one.
+* :func:`receipt_upsert_stream` stores the receipt versions of every batch and
+  sets unusable lines of any file aside; :func:`merged_receipts_of` picks the
+  latest version of each receipt, ranked as in the batch builder, so an older
+  version arriving late never replaces a newer one.
 * :func:`brand_month_receipts_stream` counts distinct receipts per brand and
   scan month with a streaming de-duplication followed by a streaming count.
 """
@@ -32,7 +32,6 @@ from receiptwise.operators import raw_audit
 from receiptwise.plans import load
 from receiptwise.session import configure
 from receiptwise.sources.ndjson import ndjson_file_stream, number_lines
-from receiptwise.sources.store import path_exists
 from receiptwise.sources.tables import FACT_RECEIPT_SCHEMA
 
 LANDING_SCHEMA = "file_path string, line_no bigint, line string"
@@ -166,41 +165,30 @@ def audit_ndjson_stream(
 
 
 class ReceiptUpsertSink:
-    """``foreachBatch`` sink that keeps the latest version of every streamed receipt, by hash bucket."""
+    """``foreachBatch`` sink that stores the receipt versions and the unusable lines of each batch.
 
-    def __init__(self, root: str, buckets: int = 64):
+    A batch writes only folders of its own, so a crash or a replay never touches what
+    earlier batches stored, and its cost does not grow with the table.
+    """
+
+    def __init__(self, root: str):
         self.root = root
-        self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        configure(spark)
-        lines = scan_landing(batch.select("file_path", "line_no", "line")).checkpoint(eager=True)
-        raw_audit.quarantine(lines).withColumn("batch", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch").parquet(f"{self.root}/quarantine")
+        configure(batch.sparkSession)
+        lines = scan_landing(batch.select("file_path", "line_no", "line"))
+        raw_audit.quarantine(lines).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
         versions = load.receipt_versions(lines).drop("item_list")
-        bucket = F.pmod(F.xxhash64("receipt_id"), F.lit(self.buckets))
-        fresh = versions.withColumn("bucket", bucket)
-        touched = fresh.select("bucket").distinct()
-        path = f"{self.root}/latest"
-        combined = fresh
-        if path_exists(spark, path):
-            combined = spark.read.parquet(path).join(touched, "bucket", "left_semi").unionByName(fresh)
-        cols = [c for c in fresh.columns if c not in ("receipt_id", "version", "bucket")]
-        best = combined.groupBy("bucket", "receipt_id").agg(F.max_by(F.struct(*cols, "version"), "version").alias("b"))
-        merged = best.select("bucket", "receipt_id", *[F.col(f"b.{c}").alias(c) for c in cols], F.col("b.version").alias("version"))
-        merged = merged.checkpoint(eager=True)
-        _dynamic_overwrite(merged, path, "bucket")
+        versions.write.mode("overwrite").parquet(f"{self.root}/versions/batch={batch_id}")
 
 
 def receipt_upsert_stream(
     spark: SparkSession, source: str, root: str, checkpoint: str, available_now: bool = True, file_glob: str | None = None
 ):
-    """Start the receipt merge stream over landing lines; returns the streaming query."""
+    """Start the receipt merge stream over landing lines of all files; returns the streaming query."""
     configure(spark)
-    receipts_only = landing_stream(spark, source, file_glob).where(F.regexp_extract("file_path", r"([^/]*)$", 1) == "receipts.json")
-    writer = receipts_only.writeStream.foreachBatch(ReceiptUpsertSink(root)).option("checkpointLocation", checkpoint)
+    lines = landing_stream(spark, source, file_glob)
+    writer = lines.writeStream.foreachBatch(ReceiptUpsertSink(root)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -208,7 +196,10 @@ def receipt_upsert_stream(
 
 def merged_receipts_of(spark: SparkSession, root: str, fact_receipt: DataFrame) -> DataFrame:
     """``fact_receipt`` with every streamed receipt replaced by its latest version."""
-    latest = load.conform(spark.read.parquet(f"{root}/latest"), FACT_RECEIPT_SCHEMA)
+    versions = spark.read.parquet(f"{root}/versions").drop("batch")
+    fields = F.struct(*[c for c in versions.columns if c not in ("receipt_id", "version")])
+    last = versions.groupBy("receipt_id").agg(F.max_by(fields, "version").alias("last"))
+    latest = load.conform(last.select("receipt_id", "last.*"), FACT_RECEIPT_SCHEMA)
     return load.merge_by_key(load.conform(fact_receipt, FACT_RECEIPT_SCHEMA), latest, "receipt_id")
 
 

@@ -62,6 +62,8 @@ def test_receipt_upsert_stream_equals_batch_merge(spark):
     _run_in_batches(chunks, source, lambda: streaming.receipt_upsert_stream(spark, source, root, ckpt))
     expected = rows_of_spark(load.upsert_receipts(landing, receipts))
     assert_same_rows(rows_of_spark(streaming.merged_receipts_of(spark, root, receipts)), expected)
+    set_aside = spark.read.parquet(f"{root}/quarantine").select("file_path", "line_no", "reason", "line")
+    assert_same_rows(rows_of_spark(set_aside), rows_of_spark(raw_audit.quarantine(landing)))
 
 
 def test_brand_month_stream_equals_rank_history_counts(spark):
