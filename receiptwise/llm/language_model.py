@@ -21,6 +21,7 @@ trained on.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
@@ -57,28 +58,33 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 class Tokens(NamedTuple):
-    """The words of several texts as keys, end tokens included; text i starts at ``starts[i]``."""
+    """The words of several texts, end tokens included, as places in ``keys``; text i starts at ``starts[i]``."""
 
-    words: np.ndarray
-    before: np.ndarray
+    keys: np.ndarray
+    codes: np.ndarray
+    codes_before: np.ndarray
     starts: np.ndarray
 
 
 def tokens_of(texts: list[bytes | None]) -> Tokens:
     split = [[*(t or b"").lower().split(), END] for t in texts]
     lengths = np.fromiter(map(len, split), np.int64, len(split))
-    hashes = map(xxhash.xxh3_64_intdigest, chain.from_iterable(split))
-    words = np.fromiter(hashes, np.uint64, int(lengths.sum())) & ~ONE
+    code_of: defaultdict[bytes, int] = defaultdict()
+    code_of.default_factory = code_of.__len__
+    end = code_of[END]
+    codes = np.fromiter(map(code_of.__getitem__, chain.from_iterable(split)), np.int64, int(lengths.sum()))
+    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, code_of), np.uint64, len(code_of)) & ~ONE
     starts = np.cumsum(lengths) - lengths
-    before = np.roll(words, 1)
-    before[starts] = np.uint64(xxhash.xxh3_64_intdigest(END)) & ~ONE
-    return Tokens(words, before, starts)
+    before = np.roll(codes, 1)
+    before[starts] = end
+    return Tokens(keys, codes, before, starts)
 
 
 def pairs_of(tokens: Tokens) -> np.ndarray:
     """Keys of each word together with the one before it."""
-    both = mixed(tokens.before * np.uint64(0x9E3779B97F4A7C15) + tokens.words)
-    return (tokens.before & PART_MASK) | (both & ~PART_MASK) | ONE
+    before = tokens.keys[tokens.codes_before]
+    both = mixed(before * np.uint64(0x9E3779B97F4A7C15) + tokens.keys[tokens.codes])
+    return (before & PART_MASK) | (both & ~PART_MASK) | ONE
 
 
 def gram_counts(texts: DataFrame) -> DataFrame:
@@ -92,7 +98,7 @@ def gram_counts(texts: DataFrame) -> DataFrame:
         waiting: list[np.ndarray] = []
         for part in (part for batch in batches for part in in_slices(batch.column(0))):
             tokens = tokens_of(part.to_pylist())
-            waiting += [tokens.words, pairs_of(tokens)]
+            waiting += [tokens.keys[tokens.codes], pairs_of(tokens)]
             if sum(map(len, waiting)) > TASK_GRAMS:
                 yield counted(waiting)
                 waiting = []
@@ -246,10 +252,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def model_scores(tokens: Tokens, bits: np.ndarray, part: int) -> np.ndarray:
         """Per text, the log10 probability of the words that follow this part's own."""
-        own = ((tokens.before >> np.uint64(64 - PART_BITS)) * np.uint64(parts)) >> np.uint64(PART_BITS) == part
-        context_counts = read_counts(read_levels(bits, tokens.before[own]))
+        # What depends on one word alone is looked up once for each distinct word.
+        own = (((tokens.keys >> np.uint64(64 - PART_BITS)) * np.uint64(parts)) >> np.uint64(PART_BITS) == part)[tokens.codes_before]
+        context_counts = read_counts(read_levels(bits, tokens.keys))[tokens.codes_before[own]]
         pair_counts = np.minimum(read_counts(read_levels(bits, pairs_of(tokens)[own])), context_counts)
-        prior = PRIOR_WEIGHT * unigrams.value.probabilities(tokens.words[own])
+        prior = (PRIOR_WEIGHT * unigrams.value.probabilities(tokens.keys))[tokens.codes[own]]
         logs = np.zeros(len(own))
         logs[own] = np.log10((pair_counts + prior) / (context_counts + PRIOR_WEIGHT))
         return _summed(logs, tokens.starts)
@@ -258,15 +265,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     def base_of(texts: pa.Array) -> pa.Array:
         tokens = tokens_of(texts.to_pylist())
-        known, found = unigrams.value.find(tokens.words)
-        logs = np.where(known, np.log10((found + 0.1) / weight), 0.0)
+        in_table, found = unigrams.value.find(tokens.keys)
+        known = in_table[tokens.codes]
+        logs = np.where(in_table, np.log10((found + 0.1) / weight), 0.0)[tokens.codes]
         scores, n_known = _summed(logs, tokens.starts), _summed(known.astype(np.int64), tokens.starts)
         model = model_scores(tokens, first_bits.value, 0)
-        ends = np.append(tokens.starts[1:], len(tokens.words))
+        ends = np.append(tokens.starts[1:], len(tokens.codes))
         out = []
         for i, (start, end) in enumerate(zip(tokens.starts, ends, strict=False)):
-            rare, n = np.unique(tokens.words[start:end][~known[start:end]], return_counts=True)
-            pairs = [{"word": w, "n": k} for w, k in zip(rare.view(np.int64).tolist(), n.tolist(), strict=True)]
+            rare, n = np.unique(tokens.codes[start:end][~known[start:end]], return_counts=True)
+            pairs = [{"word": w, "n": k} for w, k in zip(tokens.keys[rare].view(np.int64).tolist(), n.tolist(), strict=True)]
             sums = {"n_known": int(n_known[i]), "score": float(scores[i]), "model_score": float(model[i])}
             out.append({"n_tokens": int(end - start), **sums, "rare": pairs})
         return pa.array(out, BASE_ARROW)
