@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptwise.llm.shared import by_slices, documents_of, in_slices, most_frequent, packed, stored, unpacked
+from receiptwise.llm.shared import documents_of, in_slices, most_frequent, packed, stored, unpacked
 
 VOCABULARY = "byte_bpe_50k.json"
 # White space as the tokenizer's split pattern knows it.
@@ -114,16 +114,22 @@ class WordIds(dict):
         return ids
 
 
+def text_encoder(table: dict[str, bytes], definition: str) -> Callable[[str | None], bytes]:
+    """Encodes texts by joining the ids of their words."""
+    known = WordIds(table, _encoder(definition))
+    return lambda text: b"".join(map(known.__getitem__, WORD.findall(text or "")))
+
+
 def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     """The documents with ``token_ids``: the ids of each whole text as packed unsigned 32-bit integers."""
     table = docs.sparkSession.sparkContext.broadcast(word_table(docs.select("text"), definition))
 
     @F.arrow_udf("binary")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = WordIds(table.value, _encoder(definition))
-        ids_of = lambda text: b"".join(map(known.__getitem__, WORD.findall(text or "")))
-        for texts in batches:
-            yield by_slices(lambda part: pa.array(map(ids_of, part.to_pylist()), pa.binary()), texts)
+        ids_of = text_encoder(table.value, definition)
+        # Ids go out slice by slice: those of a whole batch would take several times its texts' memory.
+        for part in (part for texts in batches for part in in_slices(texts)):
+            yield pa.array(map(ids_of, part.to_pylist()), pa.binary())
 
     return unpacked(packed(docs).withColumn("token_ids", ids(F.col("row.text"))), ["token_ids"])
 
@@ -150,8 +156,8 @@ def decode_documents(docs: DataFrame, definition: str) -> DataFrame:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = piece_table(definition)
         text_of = lambda ids: decode_ids(ids or b"", pieces)
-        for ids in batches:
-            yield by_slices(lambda part: pa.array(map(text_of, part.to_pylist()), pa.string()), ids)
+        for part in (part for ids in batches for part in in_slices(ids)):
+            yield pa.array(map(text_of, part.to_pylist()), pa.string())
 
     return unpacked(packed(docs).withColumn("decoded", decoded(F.col("row.token_ids"))), ["decoded"])
 
