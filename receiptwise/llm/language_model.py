@@ -39,6 +39,7 @@ END = b" "
 FREQUENT_WORDS = 1 << 18
 FILTER_BYTES = 256 << 20
 BLOCK_BITS = 1 << 23
+BIT_MASK = np.uint64(BLOCK_BITS - 1)
 BITS_PER_ENTRY, PROBES = 10, 4
 # How many observations a word's own probability weighs against its pair counts.
 PRIOR_WEIGHT = 8.0
@@ -124,7 +125,7 @@ def filled_block(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
     for level in range(1, int(levels.max(initial=0)) + 1):
         first, step = bit_steps(grams[levels >= level], level)
         for k in range(PROBES):
-            bits[(first + np.uint64(k) * step) % np.uint64(BLOCK_BITS)] = True
+            bits[(first + np.uint64(k) * step) & BIT_MASK] = True
     return np.packbits(bits, bitorder="little")
 
 
@@ -136,7 +137,7 @@ def read_levels(blocks: np.ndarray, grams: np.ndarray) -> np.ndarray:
         level += 1
         first, step = bit_steps(grams[left], level)
         for k in range(PROBES):
-            at = base[left] + (first + np.uint64(k) * step) % np.uint64(BLOCK_BITS)
+            at = base[left] + ((first + np.uint64(k) * step) & BIT_MASK)
             member = (blocks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
             left, first, step = left[member], first[member], step[member]
         found[left] = level
@@ -270,14 +271,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
         logs = np.where(in_table, np.log10((found + 0.1) / weight), 0.0)[tokens.codes]
         scores, n_known = _summed(logs, tokens.starts), _summed(known.astype(np.int64), tokens.starts)
         model = model_scores(tokens, first_bits.value, 0)
-        ends = np.append(tokens.starts[1:], len(tokens.codes))
-        out = []
-        for i, (start, end) in enumerate(zip(tokens.starts, ends, strict=False)):
-            rare, n = np.unique(tokens.codes[start:end][~known[start:end]], return_counts=True)
-            pairs = [{"word": w, "n": k} for w, k in zip(tokens.keys[rare].view(np.int64).tolist(), n.tolist(), strict=True)]
-            sums = {"n_known": int(n_known[i]), "score": float(scores[i]), "model_score": float(model[i])}
-            out.append({"n_tokens": int(end - start), **sums, "rare": pairs})
-        return pa.array(out, BASE_ARROW)
+        lengths = np.diff(tokens.starts, append=len(tokens.codes))
+        # The other words of each text with their counts: a text's number times the words of the slice, plus the word's place.
+        places = (np.repeat(np.arange(len(texts)), lengths) * len(tokens.keys) + tokens.codes)[~known]
+        rare, n = np.unique(places, return_counts=True)
+        pairs = pa.StructArray.from_arrays([pa.array(tokens.keys[rare % len(tokens.keys)].view(np.int64)), pa.array(n)], ["word", "n"])
+        cuts = np.searchsorted(rare, np.arange(len(texts) + 1) * len(tokens.keys))
+        lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pairs)
+        return pa.StructArray.from_arrays([*map(pa.array, (lengths, n_known, scores, model)), lists], fields=list(BASE_ARROW))
 
     @F.arrow_udf(BASE)
     def base(texts: pa.Array) -> pa.Array:
