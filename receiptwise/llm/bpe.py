@@ -92,7 +92,7 @@ def word_table(texts: DataFrame, definition: str) -> dict[str, bytes]:
             yield pa.record_batch([batch.column(0), pa.array(encode(batch.column(0).to_pylist()), pa.binary())], ["word", "ids"])
 
     # Words seen once gain nothing from a table.
-    words = most_frequent(stored(word_counts(texts), "words").where("n > 1"), TABLE_WORDS).select("word")
+    words = most_frequent(stored(word_counts(texts).where("n > 1"), "words"), TABLE_WORDS).select("word")
     table = words.mapInArrow(run, "word string, ids binary").toArrow()
     return dict(zip(table.column(0).to_pylist(), table.column(1).to_pylist(), strict=True))
 
