@@ -3,9 +3,13 @@
 Every document is measured inside its own row. Rule failures are then counted per
 host (the ``source`` column), each host's failure rate is shrunk towards the
 corpus by a beta prior fitted to all hosts, and the verdict on the host is joined
-back. A document that breaks a base rule is rejected wherever it comes from; one
-that breaks only a soft rule is rejected on a bad host and kept on any other, so
-clean documents of a bad host stay.
+back. A document that breaks a base rule or holds more symbols than words is rejected
+wherever it comes from; one that breaks only a soft rule is rejected on a bad host and
+kept on any other, so clean documents of a bad host stay.
+
+A host is bad when its documents clearly fail more often than the corpus's: the odds of a
+failure, taken two standard errors below the shrunk rate, still exceed a multiple of the
+corpus's odds. Where all hosts are alike, none is bad.
 
 NULL texts count as empty (no words, base rule broken). Documents without a
 source belong to no host: they are held to the base rules alone.
@@ -96,7 +100,12 @@ def soft_failed() -> Column:
     )
 
 
-def host_verdicts(judged: DataFrame, bad_rate: float = 0.5) -> DataFrame:
+def symbols_prevail() -> Column:
+    """More symbols than words: junk on any host."""
+    return F.col("n_symbols") > F.col("n_words")
+
+
+def host_verdicts(judged: DataFrame, bad_odds: float = 2.0) -> DataFrame:
     """One row per host: documents, failures, the shrunk failure rate and whether the host is bad.
 
     The beta prior has the corpus's failure rate as its mean; its weight follows from how
@@ -116,10 +125,12 @@ def host_verdicts(judged: DataFrame, bad_rate: float = 0.5) -> DataFrame:
     mean, spread = all_hosts["mean"] or 0.0, all_hosts["spread"] or 0.0
     weight = min(max(mean * (1 - mean) / spread - 1, 1.0), 1e6) if spread > 0 else 1e6
     shrunk = (F.col("failed") + mean * weight) / (F.col("n") + weight)
-    return hosts.select("host", "n", "failed", shrunk.alias("failure_rate"), (shrunk > bad_rate).alias("host_bad"))
+    surely = shrunk - 2 * F.sqrt(shrunk * (1 - shrunk) / (F.col("n") + weight + 1))
+    bad = surely * (1 - mean) > bad_odds * mean * (1 - surely)
+    return hosts.select("host", "n", "failed", shrunk.alias("failure_rate"), bad.alias("host_bad"))
 
 
-def judge_documents(docs: DataFrame, bad_rate: float = 0.5, keep: list[str] | None = None) -> DataFrame:
+def judge_documents(docs: DataFrame, bad_odds: float = 2.0, keep: list[str] | None = None) -> DataFrame:
     """Documents with their measures, ``base_failed`` and ``kept``.
 
     ``keep`` names the input columns to carry (default: all). The measured rows are
@@ -135,12 +146,12 @@ def judge_documents(docs: DataFrame, bad_rate: float = 0.5, keep: list[str] | No
     judged = stored(
         measured.select("*", base_failed().alias("base_failed"), soft_failed().alias("soft_failed")), "quality"
     )
-    bad = host_verdicts(judged, bad_rate).where("host_bad").select(
+    bad = host_verdicts(judged, bad_odds).where("host_bad").select(
         "host", F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")).alias("salt"), "host_bad"
     )
     salted = judged.withColumn("salt", F.monotonically_increasing_id() % SALTS)
     verdict = salted.join(bad, ["host", "salt"], "left")
-    kept = ~F.col("base_failed") & ~(F.coalesce("host_bad", F.lit(False)) & F.col("soft_failed"))
+    kept = ~F.col("base_failed") & ~symbols_prevail() & ~(F.coalesce("host_bad", F.lit(False)) & F.col("soft_failed"))
     return unpacked(verdict.withColumn("kept", kept), [*MEASURES, "base_failed", "kept"])
 
 
