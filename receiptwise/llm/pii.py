@@ -46,7 +46,16 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"[A-Z](?<!\w[A-Z])[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+# The rest of the longest candidate is only looked at, so another one may start inside it.
+IBAN = re.compile(r"[A-Z](?<!\w[A-Z])(?=([A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b)")
+# Characters of an account number by country; of other countries every length is tried.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN_LENGTH = {country: length for length, countries in IBAN_COUNTRIES.items() for country in countries.split()}
 NATIONAL_PHONE = re.compile(
     r"[(0-9](?<![0-9+.-][(0-9])(?:(?<=\()[0-9]{3}\) ?|(?<=[0-9])[0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])"
 )
@@ -92,6 +101,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Each candidate up to the last space, or its end, where it is a valid account number."""
+    free = 0
+    for m in IBAN.finditer(text):
+        start, end = m.start(), m.end(1)
+        while start >= free and end > start:
+            account = text[start:end]
+            n = len(account) - account.count(" ")
+            if n == IBAN_LENGTH.get(account[:2], n) and passes_mod97(account):
+                yield start, end
+                free = end
+            end = text.rfind(" ", start, end)
+
+
 def _is_ip(text: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in text.split("."))
 
@@ -121,7 +144,7 @@ def find_spans(text: str) -> list[Span]:
     spans += [Span("ip", *x, 1.0) for x in _matching(IP, _is_ip, text)]
     spans += [Span("card", *x, 1.0) for x in _matching(CARD, _is_card, text)]
     spans += [Span("phone", *x, 1.0) for x in _matching(PHONE, _is_phone, text)]
-    proposed = [("iban", x) for x in _matching(IBAN, passes_mod97, text)]
+    proposed = [("iban", x) for x in _ibans(text)]
     proposed += [("national_phone", m.span()) for m in NATIONAL_PHONE.finditer(text)]
     proposed += [("ssn", m.span()) for m in SSN.finditer(text)]
     if proposed:
