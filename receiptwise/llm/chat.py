@@ -9,9 +9,11 @@ A turn is written as ``<|turn|>role``, a line feed, the text and ``<|end|>``. A
 holds ``<|`` gets one more bar there, which reading takes away again, so texts can never be
 taken for marks.
 
-Lengths are counted in words. A span starts less than half a budget after its first turn
-starts, so a window exceeds the budget only by its system turn or by turns longer than a
-quarter of it; turns are never cut. NULL roles and texts count as empty. Turns with the same
+Lengths are counted in tokens of the whole written turn, marks included. A span's turns start
+within half a budget; a last one that leaves it and is longer than a quarter of the budget
+gets a span of its own, and history takes only what the budget leaves. So a window exceeds
+the budget only where its system turn is longer than a quarter of it, or does not fit beside
+a single turn; turns are never cut. NULL roles and texts count as empty. Turns with the same
 number follow each other by role and text; rows without a turn number come first.
 """
 
@@ -19,14 +21,15 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from receiptwise.llm.shared import whole_text, word_list
+from receiptwise.llm.bpe import text_encoder, vocabulary
+from receiptwise.llm.shared import in_slices, whole_text
 
 TURN, END = "<|turn|>", "<|end|>"
 # Turns of a conversation whose lengths one task adds up in a row.
@@ -42,6 +45,12 @@ def unescape(text: str) -> str:
     return re.sub(r"<\|(\|+)", r"<\1", text)
 
 
+def write_turn(role: str, text: str) -> tuple[str, str, str]:
+    """A turn's head, text and end mark as they are written."""
+    name = escape(role.replace("\\", "\\\\").replace("\n", "\\n"))
+    return f"{TURN}{name}\n", escape(text), END
+
+
 class Turn(NamedTuple):
     role: str
     text: str
@@ -59,53 +68,84 @@ def read_turns(formatted: str, start: int = 0) -> Iterator[Turn]:
         start = end + len(END)
 
 
-def _spans(turns: DataFrame, stride: int) -> DataFrame:
-    """Turns with ``before``, the words before them in their conversation, and the ``span`` that holds them.
+def turn_tokens(definition: str) -> Callable[[str, str], Column]:
+    """Counts the tokens of written turns from the columns of their roles and texts."""
+
+    @F.arrow_udf("bigint")
+    def counted(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        ids_of = text_encoder({}, definition)
+        for roles, texts in batches:
+            counts: list[int] = []
+            for part in in_slices(texts):
+                turns = zip(roles.slice(len(counts), len(part)).to_pylist(), part.to_pylist(), strict=True)
+                counts += [len(ids_of("".join(write_turn(role, text)))) // 4 for role, text in turns]
+            yield pa.array(counts, pa.int64())
+
+    return counted
+
+
+def _spans(turns: DataFrame, stride: int, definition: str) -> DataFrame:
+    """Turns with ``before``, the tokens before them in their conversation, and the ``span`` that holds them.
 
     Sums run over blocks of turns first and inside each block then, so a very long conversation
     is not added up by one task.
     """
     order = [F.col("turn"), F.col("role"), F.col("text")]
     block = F.coalesce(F.floor(F.col("turn") / TURN_BLOCK), F.lit(-(1 << 62)))
-    counted = turns.select("*", (F.size(word_list(F.col("text"))) + 1).cast("bigint").alias("words"), block.alias("block"))
+    counted = turns.select("*", turn_tokens(definition)("role", "text").alias("tokens"), block.alias("block"))
     earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        counted.groupBy("conv_id", "block")
-        .agg(F.sum("words").alias("sum"))
-        .select("conv_id", "block", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("offset"))
-    )
     within = Window.partitionBy("conv_id", "block").orderBy(*order)
     numbered = counted.select(
         "*", F.row_number().over(within).alias("number"),
-        (F.sum("words").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("words")).alias("inner"),
+        (F.sum("tokens").over(within.rowsBetween(Window.unboundedPreceding, 0)) - F.col("tokens")).alias("inner"),
+    )
+    # Taken from the numbered turns, so that one shuffle, and one count of tokens, serves both.
+    offsets = (
+        numbered.groupBy("conv_id", "block")
+        .agg(F.max(F.col("inner") + F.col("tokens")).alias("sum"))
+        .select("conv_id", "block", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("offset"))
     )
     placed = numbered.join(
         offsets.withColumnsRenamed({"conv_id": "c", "block": "b"}), F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("block") == F.col("b"))
     )
     before = F.col("inner") + F.col("offset")
-    return placed.select("conv_id", "block", "number", "role", "text", before.alias("before"), F.floor(before / stride).alias("span"))
+    first, last = F.floor(before / stride), F.floor((before + F.col("tokens") - 1) / stride)
+    alone = (last > first) & (F.col("tokens") > stride // 2)
+    return placed.select(
+        "conv_id", "block", "number", "role", "text", "tokens", before.alias("before"), (2 * first + alone.cast("int")).alias("span")
+    )
 
 
-def format_conversations(turns: DataFrame, budget: int = 1_024, history: int = 128) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, budget: int = 1_024, history: int = 128, definition: str | None = None
+) -> DataFrame:
     """Windows ``(conv_id, window, text, loss, new_from)`` of ``turns (conv_id, turn, role, text)``.
 
     ``loss`` lists the code points to learn; what stands before ``new_from`` repeats earlier
-    windows.
+    windows. ``budget`` and ``history`` are tokens of the tokenizer ``definition`` (default: the
+    library's vocabulary).
     """
     clean = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text"))
-    placed = _spans(clean, budget // 2)
+    placed = _spans(clean, budget // 2, definition or vocabulary())
+    is_system = (F.col("before") == 0) & (F.col("role") == "system")
     by_conversation = Window.partitionBy("conv_id").orderBy("span")
-    spans = placed.groupBy("conv_id", "span").agg(F.min("before").alias("start"))
+    spans = placed.groupBy("conv_id", "span").agg(
+        F.min("before").alias("start"),
+        F.sum("tokens").alias("length"),
+        F.coalesce(F.max(F.when(is_system, F.col("tokens"))), F.lit(0)).alias("system"),
+    )
+    # The system turn lies in the first span.
+    room = budget - F.first("system").over(by_conversation) - F.lead("length").over(by_conversation)
     spans = spans.select(
         F.col("conv_id").alias("c"), F.col("span").alias("s"), "start",
         F.lead("span").over(by_conversation).alias("next_span"), F.lead("start").over(by_conversation).alias("next_start"),
+        F.least(F.lit(history), room).alias("room"),
     )
     same = F.col("conv_id").eqNullSafe(F.col("c"))
     with_next = placed.join(spans, same & (F.col("span") == F.col("s")))
     fields = ["conv_id", "block", "number", "role", "text"]
     own = placed.select(*fields, F.col("span").alias("window"), F.lit(2).alias("part"))
-    is_system = (F.col("before") == 0) & (F.col("role") == "system")
-    repeated = with_next.where((F.col("next_start") - F.col("before") <= history) & ~is_system)
+    repeated = with_next.where((F.col("next_start") - F.col("before") <= F.col("room")) & ~is_system)
     recent = repeated.select(*fields, F.col("next_span").alias("window"), F.lit(1).alias("part"))
     system = placed.where(is_system).join(spans.where("start > 0"), same)
     first = system.select(*fields, F.col("s").alias("window"), F.lit(0).alias("part"))
@@ -121,12 +161,11 @@ def format_conversations(turns: DataFrame, budget: int = 1_024, history: int = 1
                 for t in window:
                     if t["part"] == 2 and new_from is None:
                         new_from = length
-                    role = escape(t["role"].replace("\\", "\\\\").replace("\n", "\\n"))
-                    head, text = f"{TURN}{role}\n", escape(t["text"])
+                    head, text, end = write_turn(t["role"], t["text"])
                     if t["part"] == 2 and t["role"] == "assistant":
                         loss.append({"start": length + len(head), "end": length + len(head) + len(text)})
-                    written += [head, text, END]
-                    length += len(head) + len(text) + len(END)
+                    written += [head, text, end]
+                    length += len(head) + len(text) + len(end)
                 texts.append("".join(written))
                 losses.append(loss)
                 starts.append(new_from)

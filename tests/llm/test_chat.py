@@ -6,7 +6,7 @@ import hashlib
 import random
 from collections import defaultdict
 
-from receiptwise.llm import chat
+from receiptwise.llm import bpe, chat
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string, window string"
 
@@ -52,6 +52,20 @@ def test_windows_read_back(spark):
         assert all(s.start >= r.new_from for s in r.loss)
 
 
+def test_windows_keep_the_budget_in_tokens(spark):
+    rng = random.Random(5)
+    pieces = ["extraordinarily ", "w1x2y3 ", "\u4e2d\u6587", "hello "]
+    text = lambda: "".join(rng.choices(pieces, k=rng.choice([3, 20, 60, 90])))
+    roles = ["system", *["user", "assistant"] * 40]
+    rows = [(c, i, role, text() if i else "Be brief.", None) for c in range(8) for i, role in enumerate(roles)]
+    tokenizer = bpe.tokenizer_of(bpe.vocabulary())
+    windows = chat.format_conversations(spark.createDataFrame(rows, SCHEMA), budget=512, history=64).collect()
+    assert max(len(list(chat.read_turns(r.text))) for r in windows) > 4
+    for r in windows:
+        n_tokens = len(tokenizer.encode(r.text, add_special_tokens=False).ids)
+        assert n_tokens <= 512 or len(list(chat.read_turns(r.text))) == 2
+
+
 def test_empty_table(spark):
     windows = chat.format_conversations(spark.createDataFrame([], SCHEMA))
     assert windows.count() == 0 and chat.conversation_digests(windows).count() == 0
