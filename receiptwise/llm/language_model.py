@@ -6,12 +6,13 @@ count is read back by probing level after level until one is missing. The filter
 underrates a gram; a rare false membership overrates one by a level.
 
 The probability of a word after another mixes the pair's count with the word's own
-probability. That one is exact for the most frequent words; all others, unknown ones
-included, share what is left evenly.
+probability. That one is exact for the most frequent words; all others have their counts
+read from a second filter, which holds words alone.
 
-The filter is sized by the grams it holds and broadcast in parts of at most
-``FILTER_BYTES``. A gram lies in the part of its first word, so each part scores the words
-that follow its own, and a larger corpus takes more passes, not more memory.
+Each filter is sized by the grams it holds and broadcast in parts of at most ``FILTER_BYTES``
+and ``WORD_FILTER_BYTES``. A gram lies in the part of its first word. A pass over the texts
+takes one part of each filter and scores the words in the one that follow words in the other,
+so a larger corpus takes more passes, not more memory.
 
 Words are lower-cased (A to Z) and split at white space; each text ends with an end token,
 which also stands before its first word. NULL texts count as empty. Documents whose
@@ -23,13 +24,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptwise.llm.shared import by_slices, documents_of, in_slices, most_frequent, stored
@@ -38,6 +39,7 @@ from receiptwise.llm.shared import by_slices, documents_of, in_slices, most_freq
 END = b" "
 FREQUENT_WORDS = 1 << 18
 FILTER_BYTES = 256 << 20
+WORD_FILTER_BYTES = 64 << 20
 BLOCK_BITS = 1 << 23
 BIT_MASK = np.uint64(BLOCK_BITS - 1)
 BITS_PER_ENTRY, PROBES = 10, 4
@@ -149,6 +151,20 @@ def read_counts(levels: np.ndarray) -> np.ndarray:
     return np.where(levels <= 1, levels, 1.5 * 2.0 ** (levels - 1) - 0.5)
 
 
+def level_of(n: Column) -> Column:
+    return (F.floor(F.log2(n) + 1e-9) + 1).cast("int")
+
+
+def in_part(grams: np.ndarray, part: int, parts: int) -> np.ndarray:
+    return ((grams >> np.uint64(64 - PART_BITS)) * np.uint64(parts)) >> np.uint64(PART_BITS) == part
+
+
+def parts_of(levels: DataFrame, most_bytes: int) -> int:
+    """How many parts of at most ``most_bytes`` the filter of ``(gram, level)`` takes."""
+    entries = levels.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
+    return max(1, -(-entries * BITS_PER_ENTRY // (8 * most_bytes)))
+
+
 def build_filter(counts: DataFrame, part: int, parts: int) -> np.ndarray:
     """The filter of one part of the grams ``(gram, level)``; each block is filled by one task."""
     share = F.shiftrightunsigned("gram", 64 - PART_BITS) * parts
@@ -184,12 +200,16 @@ def build_filter(counts: DataFrame, part: int, parts: int) -> np.ndarray:
 
 
 class Unigrams(NamedTuple):
-    """Exact counts of the most frequent words, by sorted key, and the corpus's totals."""
+    """Exact counts of the most frequent words, by sorted key, and the corpus's totals.
+
+    ``scale`` makes the other words' counts, as a filter gives them, add up to their true sum.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     tokens: int
     distinct: int
+    scale: float
 
     @property
     def weight(self) -> float:
@@ -203,20 +223,25 @@ class Unigrams(NamedTuple):
         known = self.words[at] == words
         return known, np.where(known, self.counts[at], 0)
 
-    def probabilities(self, words: np.ndarray) -> np.ndarray:
-        others = self.distinct - len(self.words) + 1
-        left = (self.tokens - int(self.counts.sum()) + 0.1 * others) / others
-        known, counts = self.find(words)
-        return np.where(known, counts + 0.1, left) / self.weight
+    def probabilities(self, words: np.ndarray, bits: np.ndarray) -> np.ndarray:
+        """Of words in the table or in the part of the word filter that ``bits`` holds."""
+        known, exact = self.find(words)
+        counts = exact.astype(float)
+        counts[~known] = self.scale * read_counts(read_levels(bits, words[~known]))
+        return (counts + 0.1) / self.weight
 
 
 def frequent_unigrams(counts: DataFrame) -> Unigrams:
     words = counts.where(F.col("gram") % 2 == 0)
-    totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    by_level = words.groupBy(level_of(F.col("n")).alias("level")).agg(F.sum("n").alias("n"), F.count("n").alias("words")).collect()
+    tokens, distinct = sum(r.n for r in by_level), sum(r.words for r in by_level)
     table = most_frequent(words, FREQUENT_WORDS).select("gram", "n").toArrow()
     keys = table.column(0).to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    return Unigrams(keys[order], table.column(1).to_numpy()[order], *totals)
+    order, exact = np.argsort(keys), table.column(1).to_numpy()
+    as_read = lambda levels, n: float(np.sum(read_counts(np.array(levels, np.int64)) * n))
+    others = as_read([r.level for r in by_level], [r.words for r in by_level]) - as_read(np.floor(np.log2(exact) + 1e-9) + 1, 1)
+    scale = (tokens - int(exact.sum())) / others if len(keys) < distinct else 1.0
+    return Unigrams(keys[order], exact[order], tokens, distinct, scale)
 
 
 BASE = "struct<n_tokens:bigint,n_known:bigint,score:double,model_score:double,rare:array<struct<word:bigint,n:bigint>>>"
@@ -247,22 +272,23 @@ def score_documents(docs: DataFrame) -> DataFrame:
     counts = stored(gram_counts(rows.where("NOT held_out").select("text")), "grams")
     unigrams = context.broadcast(frequent_unigrams(counts))
     train_tokens, weight = unigrams.value.tokens, unigrams.value.weight
-    levels = counts.select("gram", (F.floor(F.log2("n") + 1e-9) + 1).cast("int").alias("level"))
-    entries = levels.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
-    parts = max(1, -(-entries * BITS_PER_ENTRY // (8 * FILTER_BYTES)))
+    levels = counts.select("gram", level_of(F.col("n")).alias("level"))
+    word_levels = levels.where("gram % 2 = 0")
+    parts, word_parts = parts_of(levels, FILTER_BYTES), parts_of(word_levels, WORD_FILTER_BYTES)
 
-    def model_scores(tokens: Tokens, bits: np.ndarray, part: int) -> np.ndarray:
-        """Per text, the log10 probability of the words that follow this part's own."""
+    def model_scores(tokens: Tokens, bits: np.ndarray, part: int, word_bits: np.ndarray, word_part: int) -> np.ndarray:
+        """Per text, the log10 probability of the word part's words that follow words of the other part."""
         # What depends on one word alone is looked up once for each distinct word.
-        own = (((tokens.keys >> np.uint64(64 - PART_BITS)) * np.uint64(parts)) >> np.uint64(PART_BITS) == part)[tokens.codes_before]
+        own = in_part(tokens.keys, part, parts)[tokens.codes_before] & in_part(tokens.keys, word_part, word_parts)[tokens.codes]
         context_counts = read_counts(read_levels(bits, tokens.keys))[tokens.codes_before[own]]
         pair_counts = np.minimum(read_counts(read_levels(bits, pairs_of(tokens)[own])), context_counts)
-        prior = (PRIOR_WEIGHT * unigrams.value.probabilities(tokens.keys))[tokens.codes[own]]
+        prior = (PRIOR_WEIGHT * unigrams.value.probabilities(tokens.keys, word_bits))[tokens.codes[own]]
         logs = np.zeros(len(own))
         logs[own] = np.log10((pair_counts + prior) / (context_counts + PRIOR_WEIGHT))
         return _summed(logs, tokens.starts)
 
     first_bits = context.broadcast(build_filter(levels, 0, parts))
+    first_words = context.broadcast(build_filter(word_levels, 0, word_parts))
 
     def base_of(texts: pa.Array) -> pa.Array:
         tokens = tokens_of(texts.to_pylist())
@@ -270,7 +296,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         known = in_table[tokens.codes]
         logs = np.where(in_table, np.log10((found + 0.1) / weight), 0.0)[tokens.codes]
         scores, n_known = _summed(logs, tokens.starts), _summed(known.astype(np.int64), tokens.starts)
-        model = model_scores(tokens, first_bits.value, 0)
+        model = model_scores(tokens, first_bits.value, 0, first_words.value, 0)
         lengths = np.diff(tokens.starts, append=len(tokens.codes))
         # The other words of each text with their counts: a text's number times the words of the slice, plus the word's place.
         places = (np.repeat(np.arange(len(texts)), lengths) * len(tokens.keys) + tokens.codes)[~known]
@@ -286,13 +312,18 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     scored = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("base", base("text"))
     scored = scored.withColumn("score", F.col("base.model_score"))
-    for part in range(1, parts):
+    bits, words = first_bits, first_words
+    for part, word_part in list(product(range(parts), range(word_parts)))[1:]:
         scored = stored(scored, "lm_scores")
-        bits = context.broadcast(build_filter(levels, part, parts))
+        if word_part == 0:
+            bits = context.broadcast(build_filter(levels, part, parts))
+        if word_parts > 1:
+            words = context.broadcast(build_filter(word_levels, word_part, word_parts))
 
         @F.arrow_udf("double")
         def part_score(texts: pa.Array) -> pa.Array:
-            return by_slices(lambda few: pa.array(model_scores(tokens_of(few.to_pylist()), bits.value, part), pa.float64()), texts)
+            scores = lambda few: model_scores(tokens_of(few.to_pylist()), bits.value, part, words.value, word_part)
+            return by_slices(lambda few: pa.array(scores(few), pa.float64()), texts)
 
         scored = scored.withColumn("score", F.col("score") + part_score("text"))
     scored = stored(scored.drop("text"), "lm_scores")

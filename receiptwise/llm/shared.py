@@ -56,8 +56,9 @@ def unpacked(df: DataFrame, added: list[str]) -> DataFrame:
 
 def most_frequent(counts: DataFrame, most: int) -> DataFrame:
     """The rows with the highest ``n``, at most ``most`` of them: equal counts stay or go together."""
-    top = 10_000
-    classes = counts.groupBy(F.least("n", F.lit(top)).alias("n")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    # Counts from 2 ** 13 on are rounded down to 13 binary digits, which bounds the classes.
+    rounded = F.expr("shiftleft(shiftright(n, greatest(0, int(log2(n)) - 12)), greatest(0, int(log2(n)) - 12))")
+    classes = counts.groupBy(rounded.alias("n")).agg(F.count(F.lit(1)).alias("rows")).collect()
     total, least = 0, None
     for row in sorted(classes, key=lambda r: -r.n):
         total += row.rows

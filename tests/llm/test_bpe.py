@@ -47,6 +47,8 @@ def test_table_takes_whole_frequency_classes(spark):
     counts = spark.createDataFrame([("a", 9), ("b", 5), ("c", 5), ("d", 2), ("e", 1)], "word string, n bigint")
     words = lambda most: {r.word for r in most_frequent(counts, most).collect()}
     assert (words(4), words(3), words(2), words(0)) == ({"a", "b", "c", "d"}, {"a", "b", "c"}, {"a"}, set())
+    many = spark.createDataFrame([("a", 90_000), ("b", 50_000), ("c", 20_000)], "word string, n bigint")
+    assert {r.word for r in most_frequent(many, 2).collect()} == {"a", "b"}
 
 
 def test_empty_table(spark):

@@ -55,6 +55,19 @@ def test_base_scores_are_exact_and_pairs_help(spark, monkeypatch, small):
     assert all(r.score <= 0 for r in got)
 
 
+@pytest.mark.parametrize("word_filter_bytes", [64 << 20, 10])
+def test_words_beyond_the_exact_table_keep_their_own_prior(spark, monkeypatch, word_filter_bytes):
+    held = [i for i in range(10_000, 11_000) if zlib.crc32(str(i).encode()) % 10 == 0]
+    rows = [(i, " ".join(f"w{k}" for k in range(11) if i % 2**k == 0), None) for i in range(4_000)]
+    rows += [(i, f"new{k} w{k}", None) for k, i in enumerate(held[:11])]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    scores = lambda: {r.doc_id: r.score for r in lm.score_documents(docs).where("doc_id >= 10000").collect()}
+    exact = scores()
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", 0)
+    monkeypatch.setattr(lm, "WORD_FILTER_BYTES", word_filter_bytes)
+    assert all(abs(s - exact[i]) < 0.5 for i, s in scores().items())
+
+
 def test_filter_never_underrates():
     rng = np.random.default_rng(1)
     grams = np.unique(rng.integers(0, 1 << 63, 200_000, np.uint64))
