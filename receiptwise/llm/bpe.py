@@ -52,6 +52,11 @@ def tokenizer_of(definition: str):
     return tokenizer
 
 
+def without_marks(definition: str) -> str:
+    """The definition of a tokenizer that reads strings such as <|endoftext|> in a text as ordinary characters."""
+    return json.dumps(json.loads(definition) | {"added_tokens": []})
+
+
 def _encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     """Ids of words as little-endian unsigned 32-bit integers."""
     tokenizer = tokenizer_of(definition)
