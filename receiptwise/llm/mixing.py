@@ -1,16 +1,19 @@
 """Mixing sources by temperature: how often each document is used.
 
-Each source's share of the corpus's words is raised to an exponent between 0 (all
+Each source's share of the corpus's text, in UTF-8 bytes, is raised to an exponent between 0 (all
 sources alike) and 1 (as they are) and normalised. The exponent is the flattest one
 that repeats no source more than ``max_passes`` times, or the largest one that reaches a
 wanted entropy. The least repeated source is used once in full, so no document is lost.
 
 Every source is then used in passes. A pass is a permutation of blocks of documents; the
-last one stops when the source's words are spent. Documents fall into blocks by a hash of
+last one stops when the source's bytes are spent. Documents fall into blocks by a hash of
 id and text, so a block has a bounded size however large its source is.
 
 Documents without a source form a source of their own. Rows equal in id and text are
-drawn together. Documents without words cost nothing and are drawn with their block.
+drawn together. Documents without text cost nothing and are drawn with their block.
+
+Bytes follow the number of tokens in every language, also in those that put no spaces
+between words.
 """
 
 from __future__ import annotations
@@ -20,9 +23,9 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from receiptwise.llm.shared import WORD_SPACE, documents_of, packed, stored, unpacked, whole_text
+from receiptwise.llm.shared import documents_of, packed, stored, unpacked, whole_text
 
-BLOCK_WORDS = 4_000_000
+BLOCK_BYTES = 24_000_000
 # Exponents tried at once: each pass over the sources does the work of four bisection steps.
 PROBES = 15
 PRECISION = 1e-6
@@ -33,12 +36,8 @@ def _order() -> Column:
     return F.xxhash64(F.lit("mix"), F.col("row.doc_id"), F.col("row.text"))
 
 
-def _n_words(text: Column) -> Column:
-    return F.regexp_count(F.concat(text, F.lit(" ")), F.lit(r"[^\x20\x09-\x0D][\x20\x09-\x0D]")).cast("bigint")
-
-
 def mixing_exponent(sources: DataFrame, max_passes: float | None = None, min_entropy: float | None = None) -> float:
-    """Bisect the exponent over ``(source, words)``.
+    """Bisect the exponent over ``(source, bytes)``.
 
     With ``max_passes``: the smallest exponent whose most repeated source stays within the
     limit. With ``min_entropy`` (bits): the largest exponent whose mixture is that even, or 0
@@ -46,14 +45,14 @@ def mixing_exponent(sources: DataFrame, max_passes: float | None = None, min_ent
     """
     if (max_passes is None) == (min_entropy is None):
         raise ValueError("name either max_passes or min_entropy")
-    used = sources.where("words > 0")
+    used = sources.where("bytes > 0")
     low, high = 0.0, 1.0
-    largest = used.agg(F.max("words")).first()[0]
+    largest = used.agg(F.max("bytes")).first()[0]
     if largest is None:
         return 1.0
 
     def measures(exponents: list[float]) -> list[float]:
-        share = F.col("words") / F.lit(largest)
+        share = F.col("bytes") / F.lit(largest)
         if max_passes is not None:
             return list(used.agg(*[F.max(F.pow(share, F.lit(a - 1))) for a in exponents]).first())
         sums = []
@@ -88,33 +87,33 @@ def _place(number: Column) -> Column:
     return F.pmod(block * factor + F.xxhash64(number, F.lit("shift")).bitwiseAND(F.lit(0xFFFFFFFF)), blocks)
 
 
-def draw_plan(words: DataFrame, sources: DataFrame, exponent: float) -> DataFrame:
+def draw_plan(sizes: DataFrame, sources: DataFrame, exponent: float) -> DataFrame:
     """One row per source: its full passes and where its last, partial pass ends.
 
-    ``words`` holds ``(source_key, order, words)`` of every document. The last pass takes whole
+    ``sizes`` holds ``(source_key, order, bytes)`` of every document. The last pass takes whole
     blocks in its permutation, then the documents of one more block up to ``cut_order``, so that
-    the source's words come within one document of its budget.
+    the source's bytes come within one document of its budget.
     """
-    largest = sources.agg(F.max("words")).first()[0] or 1
-    passes = F.when(F.col("words") > 0, F.pow(F.col("words") / F.lit(largest), F.lit(exponent - 1))).otherwise(1.0)
+    largest = sources.agg(F.max("bytes")).first()[0] or 1
+    passes = F.when(F.col("bytes") > 0, F.pow(F.col("bytes") / F.lit(largest), F.lit(exponent - 1))).otherwise(1.0)
     plan = sources.select(
         "source_key",
         # The rounding keeps a whole number of passes whole.
         F.floor(F.round(passes, 9)).alias("full"),
-        ((F.round(passes, 9) % 1) * F.col("words")).alias("budget"),
-        F.greatest(F.lit(0), F.ceil(F.log2(F.greatest("words", F.lit(1)) / BLOCK_WORDS))).cast("int").alias("block_bits"),
+        ((F.round(passes, 9) % 1) * F.col("bytes")).alias("budget"),
+        F.greatest(F.lit(0), F.ceil(F.log2(F.greatest("bytes", F.lit(1)) / BLOCK_BYTES))).cast("int").alias("block_bits"),
     )
-    placed = words.join(plan, "source_key").withColumn("place", _place(F.col("full")))
-    blocks = placed.groupBy("source_key", "place", "budget").agg(F.sum("words").alias("block_words"))
+    placed = sizes.join(plan, "source_key").withColumn("place", _place(F.col("full")))
+    blocks = placed.groupBy("source_key", "place", "budget").agg(F.sum("bytes").alias("block_bytes"))
     earlier = Window.partitionBy("source_key").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     left = blocks.select(
-        "source_key", "place", "block_words", (F.col("budget") - F.coalesce(F.sum("block_words").over(earlier), F.lit(0))).alias("left")
+        "source_key", "place", "block_bytes", (F.col("budget") - F.coalesce(F.sum("block_bytes").over(earlier), F.lit(0))).alias("left")
     )
-    last = left.where((F.col("left") > 0) & (F.col("left") < F.col("block_words"))).select("source_key", "place", "left")
+    last = left.where((F.col("left") > 0) & (F.col("left") < F.col("block_bytes"))).select("source_key", "place", "left")
     in_block = Window.partitionBy("source_key").orderBy("order")
     cuts = (
         placed.join(last, ["source_key", "place"])
-        .select("source_key", "place", "order", "left", F.sum("words").over(in_block).alias("sum"))
+        .select("source_key", "place", "order", "left", F.sum("bytes").over(in_block).alias("sum"))
         .groupBy("source_key", F.col("place").alias("cut_place"))
         .agg(F.max(F.when(F.col("sum") <= F.col("left"), F.col("order"))).alias("cut_order"))
     )
@@ -129,9 +128,9 @@ def mix_sources(docs: DataFrame, max_passes: float | None = None, min_entropy: f
     """
     name = F.coalesce(F.concat(F.lit("="), F.col("row.source")), F.lit(""))
     keyed = packed(docs).select("row", name.alias("source_key"), _order().alias("order"))
-    words = stored(keyed.select("source_key", "order", _n_words(whole_text("row.text")).alias("words")), "mix_words")
-    sources = stored(words.groupBy("source_key").agg(F.sum("words").alias("words")), "mix_sources")
-    plan = stored(draw_plan(words, sources, mixing_exponent(sources, max_passes, min_entropy)), "mix_plan")
+    sizes = stored(keyed.select("source_key", "order", F.octet_length(whole_text("row.text")).cast("bigint").alias("bytes")), "mix_sizes")
+    sources = stored(sizes.groupBy("source_key").agg(F.sum("bytes").alias("bytes")), "mix_sources")
+    plan = stored(draw_plan(sizes, sources, mixing_exponent(sources, max_passes, min_entropy)), "mix_plan")
     due = keyed.join(plan, "source_key")
     place = _place(F.col("full"))
     in_last = (place < F.col("cut_place")) | ((place == F.col("cut_place")) & (F.col("order") <= F.col("cut_order")))
