@@ -139,6 +139,25 @@ def encode_documents(docs: DataFrame, definition: str) -> DataFrame:
     return unpacked(packed(docs).withColumn("token_ids", ids(F.col("row.text"))), ["token_ids"])
 
 
+def recode_documents(docs: DataFrame, definition: str) -> DataFrame:
+    """The documents with ``token_ids`` and, as ``decoded``, the text they stand for.
+
+    Both come from one Python step: two would keep twice as many workers, each with its own tables.
+    """
+    table = docs.sparkSession.sparkContext.broadcast(word_table(docs.select("text"), definition))
+
+    @F.arrow_udf("struct<token_ids:binary,decoded:string>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ids_of, pieces = text_encoder(table.value, definition), piece_table(definition)
+        for part in (part for texts in batches for part in in_slices(texts)):
+            ids = list(map(ids_of, part.to_pylist()))
+            texts = pa.array((decode_ids(i, pieces) for i in ids), pa.string())
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), texts], ["token_ids", "decoded"])
+
+    found = packed(docs).withColumn("found", coded(F.col("row.text")))
+    return unpacked(found.select("row", "found.token_ids", "found.decoded"), ["token_ids", "decoded"])
+
+
 def piece_table(definition: str) -> list[bytes]:
     """The bytes of every id. Vocabularies write each byte as one printable character."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -175,10 +194,8 @@ def vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document; return its token count and digests of its ids and decoded text."""
-    definition = vocabulary()
     docs = documents_of(spark, folder).select("doc_id", "text")
-    decoded = decode_documents(encode_documents(docs, definition).drop("text"), definition)
-    return decoded.select(
+    return recode_documents(docs, vocabulary()).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -25,8 +25,9 @@ def test_ids_and_text_equal_the_tokenizer(spark):
     plain = bpe.tokenizer_of(definition)
     texts = odd_texts()
     rows = [(i, t, "clash") for i, t in enumerate(texts)] + [(None, "null id", None), (1, "", "clash")]
-    encoded = bpe.encode_documents(spark.createDataFrame(rows, SCHEMA), definition)
-    got = bpe.decode_documents(encoded, definition).collect()
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = bpe.decode_documents(bpe.encode_documents(docs, definition), definition).collect()
+    assert sorted(bpe.recode_documents(docs, definition).collect(), key=str) == sorted(got, key=str)
     assert len(got) == len(rows)
     for r in got:
         ids = plain.encode(r.text or "", add_special_tokens=False).ids
