@@ -6,8 +6,8 @@ count is read back by probing level after level until one is missing. The filter
 underrates a gram; a rare false membership overrates one by a level.
 
 The probability of a word after another mixes the pair's count with the word's own
-probability. That one is exact for the most frequent words; all others have their counts
-read from a second filter, which holds words alone.
+probability, read from a second filter, which holds words alone. Exact counts serve the
+base score only, a table of the most frequent words saving most of its join.
 
 Each filter is sized by the grams it holds and broadcast in parts of at most ``FILTER_BYTES``
 and ``WORD_FILTER_BYTES``. A gram lies in the part of its first word. A pass over the texts
@@ -46,7 +46,7 @@ BITS_PER_ENTRY, PROBES = 10, 4
 # How many observations a word's own probability weighs against its pair counts.
 PRIOR_WEIGHT = 8.0
 # Grams a task counts before it sends them on.
-TASK_GRAMS = 1 << 23
+TASK_GRAMS = 1 << 20
 # A pair's key starts with these bits of its first word's key; its last bit is 1, a word's 0.
 PART_BITS = 10
 PART_MASK = np.uint64(((1 << PART_BITS) - 1) << (64 - PART_BITS))
@@ -202,7 +202,7 @@ def build_filter(counts: DataFrame, part: int, parts: int) -> np.ndarray:
 class Unigrams(NamedTuple):
     """Exact counts of the most frequent words, by sorted key, and the corpus's totals.
 
-    ``scale`` makes the other words' counts, as a filter gives them, add up to their true sum.
+    ``scale`` makes all words' counts, as a filter gives them, add up to their true sum.
     """
 
     words: np.ndarray
@@ -224,11 +224,8 @@ class Unigrams(NamedTuple):
         return known, np.where(known, self.counts[at], 0)
 
     def probabilities(self, words: np.ndarray, bits: np.ndarray) -> np.ndarray:
-        """Of words in the table or in the part of the word filter that ``bits`` holds."""
-        known, exact = self.find(words)
-        counts = exact.astype(float)
-        counts[~known] = self.scale * read_counts(read_levels(bits, words[~known]))
-        return (counts + 0.1) / self.weight
+        """Of words in the part of the word filter that ``bits`` holds."""
+        return (self.scale * read_counts(read_levels(bits, words)) + 0.1) / self.weight
 
 
 def frequent_unigrams(counts: DataFrame) -> Unigrams:
@@ -238,10 +235,8 @@ def frequent_unigrams(counts: DataFrame) -> Unigrams:
     table = most_frequent(words, FREQUENT_WORDS).select("gram", "n").toArrow()
     keys = table.column(0).to_numpy().view(np.uint64)
     order, exact = np.argsort(keys), table.column(1).to_numpy()
-    as_read = lambda levels, n: float(np.sum(read_counts(np.array(levels, np.int64)) * n))
-    others = as_read([r.level for r in by_level], [r.words for r in by_level]) - as_read(np.floor(np.log2(exact) + 1e-9) + 1, 1)
-    scale = (tokens - int(exact.sum())) / others if len(keys) < distinct else 1.0
-    return Unigrams(keys[order], exact[order], tokens, distinct, scale)
+    as_read = sum(float(read_counts(np.array(r.level))) * r.words for r in by_level)
+    return Unigrams(keys[order], exact[order], tokens, distinct, tokens / as_read if distinct else 1.0)
 
 
 BASE = "struct<n_tokens:bigint,n_known:bigint,score:double,model_score:double,rare:array<struct<word:bigint,n:bigint>>>"

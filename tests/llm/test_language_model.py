@@ -56,16 +56,18 @@ def test_base_scores_are_exact_and_pairs_help(spark, monkeypatch, small):
 
 
 @pytest.mark.parametrize("word_filter_bytes", [64 << 20, 10])
-def test_words_beyond_the_exact_table_keep_their_own_prior(spark, monkeypatch, word_filter_bytes):
+def test_scores_do_not_depend_on_the_exact_table(spark, monkeypatch, word_filter_bytes):
+    monkeypatch.setattr(lm, "WORD_FILTER_BYTES", word_filter_bytes)
     held = [i for i in range(10_000, 11_000) if zlib.crc32(str(i).encode()) % 10 == 0]
     rows = [(i, " ".join(f"w{k}" for k in range(11) if i % 2**k == 0), None) for i in range(4_000)]
     rows += [(i, f"new{k} w{k}", None) for k, i in enumerate(held[:11])]
     docs = spark.createDataFrame(rows, SCHEMA)
-    scores = lambda: {r.doc_id: r.score for r in lm.score_documents(docs).where("doc_id >= 10000").collect()}
+    scores = lambda: [r.score for r in lm.score_documents(docs).where("doc_id >= 10000").orderBy("doc_id").collect()]
     exact = scores()
     monkeypatch.setattr(lm, "FREQUENT_WORDS", 0)
-    monkeypatch.setattr(lm, "WORD_FILTER_BYTES", word_filter_bytes)
-    assert all(abs(s - exact[i]) < 0.5 for i, s in scores().items())
+    assert scores() == pytest.approx(exact, abs=1e-9)
+    # Each word is half as frequent as the one before it, and its prior says so.
+    assert all(a > b for a, b in zip(exact, exact[2:], strict=False))
 
 
 def test_filter_never_underrates():
