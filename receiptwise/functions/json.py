@@ -19,9 +19,17 @@ JSON kinds are read from ``schema_of_variant`` and container casts, never from
 
 from __future__ import annotations
 
+from functools import partial
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from receiptwise.functions import walk
+
+# The readers there run in Python workers; ship them by value so workers need not import this package.
+cloudpickle.register_pickle_by_value(walk)
+
 # Date fields that carry {"$date": epoch milliseconds}.
 DATE_FIELDS = (
     "lastLogin",
@@ -67,10 +75,15 @@ def entity_of(file_path: Column) -> Column:
     return F.regexp_replace(name, r"\.[^.]*$", "")
 
 
-# Standard JSON only, with no limit on string length or nesting that real lines could reach.
+# Spark's parser calls itself for every level, so a line nested without limit would end the JVM.
+MAX_DEPTH = 1000
+# How many levels of a line beyond that limit are kept.
+KEPT_DEPTH = 500
+
+# Standard JSON only, with no limit on string length.
 PARSER_OPTIONS = {
     "maxStringLen": "2147483647",
-    "maxNestingDepth": "1000000",
+    "maxNestingDepth": str(MAX_DEPTH),
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
 }
@@ -202,24 +215,47 @@ def oid_from_members(members: Column) -> tuple[Column, Column]:
     return string_value(oid), has_oid
 
 
+def readable_lines(landing: DataFrame) -> DataFrame:
+    """Landing lines with ``shallow`` and ``cut_negatives``, both NULL but for lines nested too deeply for the parser.
+
+    For those, ``shallow`` is the text down to ``KEPT_DEPTH`` levels, which is all that any rule
+    or table looks at except the search for negative values; ``cut_negatives`` holds the ones
+    that lay deeper. Only lines with more than ``MAX_DEPTH`` opening brackets are read for it,
+    and without any the plan has no Python step.
+    """
+    line = F.col("line")
+    brackets = F.length(line) - F.length(F.translate(line, "[{", ""))
+    may_be_deep = F.coalesce((F.length(line) > 2 * MAX_DEPTH) & (brackets > MAX_DEPTH), F.lit(False))
+    lines = landing.select("file_path", "line_no", "line")
+    kinds = {"shallow": "string", "cut_negatives": "array<struct<path:string,value:double>>"}
+    plain = lambda rows: rows.select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in kinds.items()])
+    deep = lines.where(may_be_deep)
+    if deep.isEmpty():
+        return plain(lines)
+    read = deep.mapInArrow(partial(walk.shallow_lines, depth=KEPT_DEPTH), plain(lines).schema)
+    return plain(lines.where(~may_be_deep)).unionByName(read)
+
+
 def scan_landing(landing: DataFrame) -> DataFrame:
     """Every landing line with its entity, validity and parsed members.
 
     Columns: file_path, line_no, entity, is_valid, is_object, members (the
     record's top-level members, NULL unless it is an object), negative_hint
-    (:func:`may_hold_negative` of the text) and line (the original text, kept
-    only for lines that are not records, which quarantine needs byte for byte).
+    (:func:`may_hold_negative` of the text), cut_negatives (negative values too
+    deep for ``members``, see :func:`readable_lines`) and line (the original text,
+    kept only for lines that are not records, which quarantine needs byte for byte).
     Jobs checkpoint this scan, so it holds one copy of each record, not three.
     """
     # A repeated key keeps its last value, as JSON parsers commonly do; without
     # this setting Spark rejects such lines.
     landing.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    valid, value = strict_json(F.col("line"))
-    parsed = landing.select(
+    valid, value = strict_json(F.coalesce("shallow", "line"))
+    parsed = readable_lines(landing).select(
         "file_path",
         "line_no",
         entity_of(F.col("file_path")).alias("entity"),
         "line",
+        "cut_negatives",
         valid.alias("is_valid"),
         _as_object(value).alias("members"),
     )
@@ -232,6 +268,7 @@ def scan_landing(landing: DataFrame) -> DataFrame:
         is_object.alias("is_object"),
         "members",
         may_hold_negative(F.col("line")).alias("negative_hint"),
+        "cut_negatives",
         F.when(~is_object, F.col("line")).alias("line"),
     )
 
@@ -258,6 +295,7 @@ def landing_records(landing: DataFrame) -> DataFrame:
         "line_no",
         "entity",
         "negative_hint",
+        "cut_negatives",
         "members",
         oid.alias("oid_string"),
         has_oid.alias("has_oid"),

@@ -32,7 +32,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,9 +50,6 @@ from receiptwise.functions.json import (
 )
 from receiptwise.functions import walk
 
-# The walker runs in Python workers; ship it by value so workers need not import this package.
-cloudpickle.register_pickle_by_value(walk)
-
 # Every rule of the audit, in report order.
 RULES = (
     "invalid_json",
@@ -323,7 +319,18 @@ def negative_values_of(records: DataFrame, max_depth: int = 4) -> DataFrame:
         F.lit(None).cast("variant").alias("v"),
         F.lit(True).alias("open"),
     )
-    frontier = records.where(F.col("negative_hint")).select(*KEYS, root.alias("c"))
+    # Values cut off a very deep line join its walk as finished nodes.
+    cut = F.transform(
+        F.coalesce("cut_negatives", F.array().cast("array<struct<path:string,value:double>>")),
+        lambda n: F.struct(
+            n["path"].alias("path"),
+            F.lit(None).cast("map<string,variant>").alias("obj"),
+            F.lit(None).cast("array<variant>").alias("arr"),
+            n["value"].cast("variant").alias("v"),
+            F.lit(False).alias("open"),
+        ),
+    )
+    frontier = records.where(F.col("negative_hint")).select(*KEYS, F.explode(F.concat(F.array(root), cut)).alias("c"))
     for _ in range(max_depth):
         step = F.when(F.col("c.open"), _children(F.col("c"))).otherwise(F.array(F.col("c")))
         frontier = frontier.select(*KEYS, F.explode(step).alias("c"))
