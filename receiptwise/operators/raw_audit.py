@@ -18,14 +18,18 @@ Rules:
   shape and range of ``{"$date": ms}`` fields, and required dates per entity.
 * ``id_wrong_shape``, ``oid_not_string``, ``duplicate_oid`` -- object ids.
 
-Plan notes. The nested walk is a fixed chain of ``explode`` steps (one per
-nesting level, ``max_depth`` of them) that keeps only containers and negative
-members, so it runs inside the scan stage with no shuffle. Containers still
-open after ``max_depth`` levels -- rare -- are finished by a small exact walker
-in ``mapInPandas``; only findings and such containers reach Python. The
-per-file baseline and duplicate counts are aggregates keyed by file (and id),
-joined back to records; adaptive execution broadcasts the baseline when it is
-small and splits a file that holds a large share of all lines.
+Plan notes. The full audit reads the drop once: :func:`line_facts` turns every
+line into rows for its own findings and one row with a record's keys and id, all
+from one chain of ``explode`` steps. That narrow table is checkpointed; rules that
+compare lines with each other work on it alone.
+
+The search for negative values is part of the chain, one step per nesting level
+(``max_depth`` of them), and keeps only containers and negative members.
+Containers still open after ``max_depth`` levels -- rare -- are finished by a small
+exact walker in ``mapInPandas``; only findings and such containers reach Python.
+The per-file baseline is an aggregate keyed by file, broadcast back to the records
+where it has few rows; adaptive execution splits a file that holds a large share
+of all lines otherwise.
 """
 
 from __future__ import annotations
@@ -49,6 +53,7 @@ from receiptwise.functions.json import (
     as_scanned,
 )
 from receiptwise.functions import walk
+from receiptwise.functions.joins import stored_side
 
 # Every rule of the audit, in report order.
 RULES = (
@@ -100,7 +105,9 @@ def load_check(landing: DataFrame) -> DataFrame:
 
 
 def quarantine(landing: DataFrame) -> DataFrame:
-    """Lines that cannot be loaded as records, with the reason and the original text."""
+    """Lines that cannot be loaded as records, with the reason and the original text; also from :func:`line_facts`."""
+    if "about" in landing.columns:
+        return landing.where(F.col("rule").isin("invalid_json", "not_an_object")).select("file_path", "line_no", F.col("rule").alias("reason"), "line")
     scanned = as_scanned(landing)
     return scanned.where(~F.col("is_object")).select(
         "file_path",
@@ -110,12 +117,6 @@ def quarantine(landing: DataFrame) -> DataFrame:
     )
 
 
-def _line_findings(landing: DataFrame) -> DataFrame:
-    q = as_scanned(landing).where(~F.col("is_object"))
-    rule = F.when(F.col("is_valid"), "not_an_object").otherwise("invalid_json")
-    return q.select(*KEYS, rule.alias("rule"), F.lit(None).cast("string").alias("path"), F.lit(None).cast("string").alias("value"))
-
-
 # ---------------------------------------------------------------- top-level members
 
 
@@ -205,36 +206,52 @@ def id_type(landing: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- per-file rules
 
 
-def _oid_keys(records: DataFrame) -> DataFrame:
-    oid = F.try_variant_get(F.element_at("members", F.lit("_id")), "$['$oid']", "variant")
-    is_string = kind_of(oid) == "string"
-    text = json_text(oid)
-    return records.where(F.col("has_oid")).select(*KEYS, text.alias("oid"), is_string.alias("oid_is_string"))
+def record_keys(landing: DataFrame) -> DataFrame:
+    """What rules across lines need of each record: its sorted top-level keys and its object id."""
+    if "about" in landing.columns:
+        return landing.where(F.col("about").isNotNull()).select(*KEYS, "about.*")
+    if "keys" in landing.columns:
+        return landing
+    return landing_records(landing).select(*KEYS, _about(F.col("members")).alias("about")).select(*KEYS, "about.*")
 
 
-def duplicate_ids(landing: DataFrame) -> DataFrame:
-    """Object ids held by two or more records of the same file."""
-    ids = _oid_keys(landing_records(landing))
+def _about(members: Column) -> Column:
+    id_object = F.element_at(members, F.lit("_id")).try_cast("map<string,variant>")
+    oid = F.element_at(id_object, F.lit("$oid"))
+    has_oid = F.coalesce(F.map_contains_key(id_object, F.lit("$oid")), F.lit(False))
+    return F.struct(
+        F.array_sort(F.map_keys(members)).alias("keys"),
+        has_oid.alias("has_oid"),
+        F.when(has_oid, json_text(oid)).alias("oid"),
+        F.when(has_oid, kind_of(oid) == "string").alias("oid_is_string"),
+    )
+
+
+def baselines(keys: DataFrame) -> DataFrame:
+    """Per file: the sorted top-level key set of its record with the smallest line_no, from :func:`record_keys`."""
+    return keys.groupBy("file_path").agg(F.min_by("keys", F.col("line_no")).alias("baseline_keys"))
+
+
+def repeated_ids(keys: DataFrame) -> DataFrame:
+    """Object ids that two or more records of a file hold, from :func:`record_keys`."""
     return (
-        ids.groupBy("file_path", "oid", "oid_is_string")
+        keys.where("has_oid")
+        .groupBy("file_path", "entity", "oid", "oid_is_string")
         .agg(F.count(F.lit(1)).alias("occurrences"), F.min("line_no").alias("first_line_no"))
         .where(F.col("occurrences") > 1)
     )
 
 
-def baselines(records: DataFrame) -> DataFrame:
-    """Per file: the sorted top-level key set of its record with the smallest line_no."""
-    return records.groupBy("file_path").agg(
-        F.min_by(F.array_sort(F.map_keys("members")), F.col("line_no")).alias("baseline_keys"),
-        F.min("line_no").alias("first_line_no"),
-    )
+def duplicate_ids(landing: DataFrame) -> DataFrame:
+    """Object ids held by two or more records of the same file."""
+    return repeated_ids(record_keys(landing)).drop("entity")
 
 
 def id_uniqueness(landing: DataFrame) -> DataFrame:
     """Per-file duplicate verdict, for files whose first record carries ``_id``."""
-    records = landing_records(landing)
-    covered = baselines(records).where(F.array_contains("baseline_keys", "_id")).select("file_path")
-    dups = duplicate_ids(landing).groupBy("file_path").agg(
+    keys = record_keys(landing).checkpoint(eager=True)
+    covered = baselines(keys).where(F.array_contains("baseline_keys", "_id")).select("file_path")
+    dups = repeated_ids(keys).groupBy("file_path").agg(
         F.count(F.lit(1)).alias("duplicate_ids"), F.sum("occurrences").cast("bigint").alias("duplicated_records")
     )
     out = covered.join(dups, "file_path", "left")
@@ -247,21 +264,21 @@ def id_uniqueness(landing: DataFrame) -> DataFrame:
     )
 
 
-
-
-def schema_drift(landing: DataFrame) -> DataFrame:
-    """Records whose top-level key set differs from the first record of the file."""
-    records = landing_records(landing)
-    base = baselines(records).select("file_path", "baseline_keys")
-    keys = F.array_sort(F.map_keys("members"))
-    joined = records.select("file_path", "line_no", keys.alias("keys")).join(base, "file_path")
+def _drifted(keys: DataFrame) -> DataFrame:
+    """Records whose key set differs from their file's baseline, with the keys they lack and add."""
+    joined = keys.join(stored_side(baselines(keys)), "file_path")
     missing = F.array_sort(F.array_except("baseline_keys", "keys"))
     extra = F.array_sort(F.array_except("keys", "baseline_keys"))
-    return joined.select("file_path", "line_no", missing.alias("missing_keys"), extra.alias("extra_keys")).where(
+    return joined.select(*KEYS, missing.alias("missing_keys"), extra.alias("extra_keys")).where(
         (F.array_size("missing_keys") > 0) | (F.array_size("extra_keys") > 0)
     )
 
 
+def schema_drift(landing: DataFrame) -> DataFrame:
+    """Records whose top-level key set differs from the first record of the file."""
+    return _drifted(record_keys(landing).checkpoint(eager=True)).drop("entity")
+
+
 # ---------------------------------------------------------------- nested walk
 
 def _node(path: Column, v: Column, in_array: Column) -> Column:
@@ -352,17 +369,13 @@ def negative_values(landing: DataFrame, max_depth: int = 4) -> DataFrame:
 
 def negative_by_record(landing: DataFrame, max_depth: int = 4) -> DataFrame:
     """Per record: how many negative members and at which paths (sorted), including records with none."""
-    records = landing_records(landing)
-    found = negative_values_of(records, max_depth).groupBy("file_path", "line_no").agg(
-        F.count(F.lit(1)).alias("negative_count"), F.array_sort(F.collect_list("path")).alias("negative_paths")
+    facts = as_facts(landing, max_depth)
+    found = line_findings(facts).where(F.col("rule") == "negative_value").select(
+        F.col("file").alias("file_path"), F.col("record_index").alias("line_no"), "path"
     )
-    keys = records.select("file_path", "line_no")
-    out = keys.join(found, ["file_path", "line_no"], "left")
-    return out.select(
-        "file_path",
-        "line_no",
-        F.coalesce("negative_count", F.lit(0)).cast("bigint").alias("negative_count"),
-        F.coalesce("negative_paths", F.array().cast("array<string>")).alias("negative_paths"),
+    records = record_keys(facts).select("file_path", "line_no", F.lit(None).cast("string").alias("path"))
+    return found.unionByName(records).groupBy("file_path", "line_no").agg(
+        F.count("path").alias("negative_count"), F.array_sort(F.collect_list("path")).alias("negative_paths")
     )
 
 
@@ -381,45 +394,111 @@ def _findings(df: DataFrame, rule: Column, path: Column, value: Column, index: s
     )
 
 
-def _member_findings(records: DataFrame, date_fields: tuple[str, ...]) -> DataFrame:
-    """Every finding a single top-level member can raise, from one explode of the members."""
-    m = members(records)
-    kind = F.col("kind")
-    field = F.col("field")
-    value = F.col("value")
-    num = number_value(value)
+# A row on its way through the audit: a finding, a record's keys and id, or a container still to be searched.
+FACT = {
+    "rule": "string",
+    "path": "string",
+    "text": "string",
+    "about": "struct<keys:array<string>,has_oid:boolean,oid:string,oid_is_string:boolean>",
+    "obj": "map<string,variant>",
+    "arr": "array<variant>",
+    "v": "variant",
+    "open": "boolean",
+}
+
+
+def _fact(**given: Column) -> Column:
+    return F.struct(*[given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in FACT.items()])
+
+
+def _searched(node: Column) -> Column:
+    return _fact(**{name: node[name] for name in ("path", "obj", "arr", "v", "open")})
+
+
+def _member_facts(date_fields: tuple[str, ...]) -> Column:
+    """Every finding that the top-level member ``field``, ``value`` of a record can raise, and what to search below it."""
+    kind, field, value = F.col("kind"), F.col("field"), F.col("value")
     outcome, instant = _date_outcome(value)
-    is_date = field.isin(*date_fields)
-    oid_kind = kind_of(F.try_variant_get(value, "$['$oid']", "variant"))
+    oid = F.element_at(value.try_cast("map<string,variant>"), F.lit("$oid"))
     has_oid = F.coalesce(F.map_contains_key(value.try_cast("map<string,variant>"), F.lit("$oid")), F.lit(False))
-    null_str = F.lit(None).cast("string")
+    node = _node(field, value, F.lit(False))
+    found = [
+        F.when(kind == "null", _fact(rule=F.lit("null_field"), path=field)),
+        F.when((kind == "list") & _is_empty_list(value), _fact(rule=F.lit("empty_list"), path=field)),
+        F.when((kind == "number") & _measure_key(field) & (number_value(value) < 0), _fact(rule=F.lit("negative_measure"), path=field)),
+        F.when(
+            field.isin(*date_fields),
+            _fact(rule=outcome, path=field, text=F.when(outcome == "date_valid", F.date_format(instant, "yyyy-MM-dd HH:mm:ss.SSS"))),
+        ),
+        F.when((field == "_id") & ~has_oid, _fact(rule=F.lit("id_wrong_shape"), path=field)),
+        F.when((field == "_id") & has_oid & (kind_of(oid) != "string"), _fact(rule=F.lit("oid_not_string"), path=field)),
+        F.when(F.col("negative_hint") & (node["open"] | node["v"].isNotNull()), _searched(node)),
+    ]
+    return F.filter(F.array(*found), lambda x: x.isNotNull())
 
-    def finding(cond: Column, rule: Column, path: Column, text: Column) -> Column:
-        return F.when(cond, F.struct(rule.alias("rule"), path.alias("path"), text.alias("value")))
 
-    candidates = F.array(
-        finding(kind == "null", F.lit("null_field"), field, null_str),
-        finding((kind == "list") & _is_empty_list(value), F.lit("empty_list"), field, null_str),
-        finding((kind == "number") & _measure_key(field) & (num < 0), F.lit("negative_measure"), field, null_str),
-        finding(is_date, outcome, field, F.when(outcome == "date_valid", F.date_format(instant, "yyyy-MM-dd HH:mm:ss.SSS"))),
-        finding((field == "_id") & ~has_oid, F.lit("id_wrong_shape"), F.lit("_id"), null_str),
-        finding((field == "_id") & has_oid & (oid_kind != "string"), F.lit("oid_not_string"), F.lit("_id"), null_str),
+def line_facts(
+    landing: DataFrame,
+    max_depth: int = 4,
+    date_fields: tuple[str, ...] = DATE_FIELDS,
+    required: dict[str, tuple[str, ...]] = REQUIRED_DATES,
+) -> DataFrame:
+    """All that the audit needs of a drop, from one pass over its lines.
+
+    One row per finding that depends on its own line only (``rule``, ``path``, ``value``), one per
+    record for the rules across lines (``about``), and one per container nested deeper than
+    ``max_depth`` (``json``). Lines that are not records keep their text in ``line``.
+    """
+    # First the record itself (no field), then each of its members.
+    members = F.coalesce(F.map_entries("members"), F.array().cast("array<struct<key:string,value:variant>>"))
+    cut = F.transform("cut_negatives", lambda n: _fact(rule=F.lit("negative_value"), path=n["path"], text=n["value"]))
+    absent = F.array_except(_required_dates(F.col("entity"), required), F.map_keys("members"))
+    whole = F.when(
+        F.col("is_object"),
+        F.concat(
+            F.array(_fact(about=_about(F.col("members")))),
+            F.transform(absent, lambda field: _fact(rule=F.lit("date_missing"), path=field)),
+            F.coalesce(cut, F.array().cast(cut_type())),
+        ),
+    ).otherwise(F.array(_fact(rule=F.when(F.col("is_valid"), "not_an_object").otherwise("invalid_json"))))
+    units = F.concat(
+        F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("variant").alias("value"), whole.alias("whole"))),
+        F.transform(members, lambda m: F.struct(m["key"].alias("field"), m["value"].alias("value"), F.lit(None).cast(cut_type()).alias("whole"))),
     )
-    exploded = m.select(*KEYS, F.explode(F.filter(candidates, lambda x: x.isNotNull())).alias("f"))
-    return _findings(exploded, F.col("f.rule"), F.col("f.path"), F.col("f.value"))
+    each = as_scanned(landing).select(*KEYS, "line", "negative_hint", F.inline(units)).withColumn("kind", kind_of(F.col("value")))
+    facts = each.select(*KEYS, "line", F.explode(F.coalesce("whole", _member_facts(date_fields))).alias("c"))
+    for _ in range(max_depth - 1):
+        deeper = F.transform(_children(F.col("c")), _searched)
+        facts = facts.select(*KEYS, "line", F.explode(F.when(F.col("c.open"), deeper).otherwise(F.array("c"))).alias("c"))
+    is_open = F.coalesce("c.open", F.lit(False))
+    number = numeric_value(F.col("c.v"))
+    done = facts.select(
+        *KEYS,
+        "line",
+        F.when(number < 0, "negative_value").otherwise(F.col("c.rule")).alias("rule"),
+        "c.path",
+        F.when(number < 0, number.cast("string")).otherwise(F.col("c.text")).alias("value"),
+        "c.about",
+        F.when(is_open, F.coalesce(F.to_json("c.obj"), F.to_json("c.arr"))).alias("json"),
+    )
+    return done.where("rule IS NOT NULL OR about IS NOT NULL OR json IS NOT NULL")
 
 
-def record_keys(records: DataFrame) -> DataFrame:
-    """The narrow per-record facts the cross-line rules need: sorted keys and the object id."""
-    oid = F.try_variant_get(F.element_at("members", F.lit("_id")), "$['$oid']", "variant")
-    is_string = kind_of(oid) == "string"
-    text = json_text(oid)
-    return records.select(
-        *KEYS,
-        F.array_sort(F.map_keys("members")).alias("keys"),
-        F.col("has_oid"),
-        F.when(F.col("has_oid"), text).alias("oid"),
-        F.when(F.col("has_oid"), is_string).alias("oid_is_string"),
+def cut_type() -> str:
+    return "array<struct<" + ",".join(f"{name}:{kind}" for name, kind in FACT.items()) + ">>"
+
+
+def as_facts(landing: DataFrame, *settings) -> DataFrame:
+    """Landing lines turned into checkpointed :func:`line_facts`; a table of facts is returned as is."""
+    return landing if "about" in landing.columns else line_facts(landing, *settings).checkpoint(eager=True)
+
+
+def line_findings(facts: DataFrame) -> DataFrame:
+    """Every finding that depends on its own line only (all rules but schema_mismatch and duplicate_oid)."""
+    deep = facts.where(F.col("json").isNotNull()).select(*KEYS, "path", F.lit(None).cast("double").alias("value"), F.lit(True).alias("open"), "json")
+    finished = deep.mapInPandas(walk.finish_open_nodes, "file_path string, line_no bigint, entity string, path string, value double")
+    return _findings(facts.where(F.col("rule").isNotNull()), F.col("rule"), F.col("path"), F.col("value")).unionByName(
+        _findings(finished, F.lit("negative_value"), F.col("path"), F.col("value"))
     )
 
 
@@ -430,46 +509,13 @@ def cross_line_findings(keys: DataFrame) -> DataFrame:
     the smallest line_no, and duplicates are counted over the whole file.
     """
     null_str = F.lit(None).cast("string")
-    base = keys.groupBy("file_path").agg(F.min_by("keys", F.col("line_no")).alias("baseline_keys"))
-    joined = keys.join(base, "file_path")
-    drift = joined.where(
-        (F.array_size(F.array_except("baseline_keys", "keys")) > 0) | (F.array_size(F.array_except("keys", "baseline_keys")) > 0)
-    )
-    covered = base.where(F.array_contains("baseline_keys", "_id")).select("file_path")
-    dups = (
-        keys.where(F.col("has_oid"))
-        .groupBy("file_path", "entity", "oid", "oid_is_string")
-        .agg(F.count(F.lit(1)).alias("occurrences"), F.min("line_no").alias("first_line_no"))
-        .where(F.col("occurrences") > 1)
-        .join(covered, "file_path", "left_semi")
-    )
-    return _findings(drift, F.lit("schema_mismatch"), null_str, null_str).unionByName(
+    covered = baselines(keys).where(F.array_contains("baseline_keys", "_id")).select("file_path")
+    dups = repeated_ids(keys).join(covered, "file_path", "left_semi")
+    return _findings(_drifted(keys), F.lit("schema_mismatch"), null_str, null_str).unionByName(
         _findings(dups, F.lit("duplicate_oid"), F.lit("_id.$oid"), F.col("oid"), index="first_line_no")
     )
 
 
-def line_findings(
-    landing: DataFrame,
-    max_depth: int = 4,
-    date_fields: tuple[str, ...] = DATE_FIELDS,
-    required: dict[str, tuple[str, ...]] = REQUIRED_DATES,
-) -> DataFrame:
-    """Every finding that depends on its own line only (all rules but schema_mismatch and duplicate_oid)."""
-    records = landing_records(landing)
-    null_str = F.lit(None).cast("string")
-    lines = _line_findings(landing)
-    missing = records.select(
-        *KEYS, F.explode(F.array_except(_required_dates(F.col("entity"), required), F.map_keys("members"))).alias("field")
-    )
-    parts = [
-        _findings(lines, F.col("rule"), null_str, null_str),
-        _findings(negative_values_of(records, max_depth), F.lit("negative_value"), F.col("path"), F.col("value")),
-        _member_findings(records, date_fields),
-        _findings(missing, F.lit("date_missing"), F.col("field"), null_str),
-    ]
-    return _union(parts).select(*FINDINGS_COLUMNS)
-
-
 def quality_audit(
     landing: DataFrame,
     max_depth: int = 4,
@@ -477,14 +523,15 @@ def quality_audit(
     required: dict[str, tuple[str, ...]] = REQUIRED_DATES,
 ) -> DataFrame:
     """Every finding of every rule for every landing file, in one findings table."""
-    per_line = line_findings(landing, max_depth, date_fields, required)
-    cross = cross_line_findings(record_keys(landing_records(landing)))
-    return per_line.unionByName(cross).select(*FINDINGS_COLUMNS)
+    facts = as_facts(landing, max_depth, date_fields, required)
+    return line_findings(facts).unionByName(cross_line_findings(record_keys(facts))).select(*FINDINGS_COLUMNS)
 
 
 def findings_report(landing: DataFrame, findings: DataFrame | None = None) -> DataFrame:
     """Findings per (entity, rule) for every entity in the drop and every rule, zeros included."""
-    findings = findings if findings is not None else quality_audit(landing)
+    if findings is None:
+        landing = as_facts(landing)
+        findings = quality_audit(landing)
     entities = landing.select(entity_of(F.col("file_path")).alias("entity")).distinct()
     grid = entities.select("entity", F.explode(F.array(*[F.lit(r) for r in RULES])).alias("rule"))
     counts = findings.groupBy("entity", "rule").agg(
@@ -503,15 +550,14 @@ def findings_report(landing: DataFrame, findings: DataFrame | None = None) -> Da
 def audit_entities(landing: DataFrame, findings: DataFrame | None = None,
                    required: dict[str, tuple[str, ...]] = REQUIRED_DATES) -> DataFrame:
     """Per file: entity, records, baseline keys, required dates and number of findings."""
-    findings = findings if findings is not None else quality_audit(landing)
-    files = landing.select("file_path").distinct()
-    records = landing_records(landing)
-    per_file = records.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.min_by(F.array_sort(F.map_keys("members")), F.col("line_no")).alias("baseline_keys"),
+    facts = as_facts(landing)
+    findings = findings if findings is not None else quality_audit(facts)
+    # Every line has a fact, so files without any record are here too.
+    files = facts.groupBy("file_path").agg(
+        F.count("about").alias("records"), F.min_by("about.keys", F.when(F.col("about").isNotNull(), F.col("line_no"))).alias("baseline_keys")
     )
     counts = findings.groupBy(F.col("file").alias("file_path")).agg(F.count(F.lit(1)).alias("findings"))
-    out = files.join(per_file, "file_path", "left").join(counts, "file_path", "left")
+    out = files.join(counts, "file_path", "left")
     entity = entity_of(F.col("file_path"))
     return out.select(
         "file_path",

@@ -19,7 +19,7 @@ from receiptwise.functions.dates import as_of_instant
 from receiptwise.functions.json import scan_landing
 from receiptwise.operators import raw_audit, warehouse_checks
 from receiptwise.plans import business, load
-from receiptwise.sources import store
+from receiptwise.sources import ndjson, store
 from receiptwise.sources.tables import WAREHOUSE_TABLES
 
 
@@ -30,25 +30,61 @@ class InvalidLandingError(RuntimeError):
 def audit_landing_drop(landing: DataFrame, out: str, strict: bool = False) -> DataFrame:
     """Audit a whole drop; write findings, the per-(entity, rule) summary and the quarantine.
 
-    The drop is parsed once and the parse is checkpointed, so every rule reads
-    it instead of parsing the drop again. Outputs are overwritten, so a rerun of
-    the same drop replaces them with the same rows. In strict mode the run
-    fails after writing its outputs when any line is invalid.
+    The drop is read once, into a narrow table of facts that every output comes
+    from. Outputs are overwritten, so a rerun of the same drop replaces them with
+    the same rows. In strict mode the run fails after writing its outputs when any
+    line is invalid.
     """
     spark = landing.sparkSession
-    lines = scan_landing(landing.select("file_path", "line_no", "line")).checkpoint(eager=True)
-    findings = raw_audit.quality_audit(lines)
-    findings.write.mode("overwrite").parquet(f"{out}/findings")
+    facts = raw_audit.as_facts(landing)
+    raw_audit.quality_audit(facts).write.mode("overwrite").parquet(f"{out}/findings")
     written = spark.read.parquet(f"{out}/findings")
-    raw_audit.quarantine(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
-    summary = raw_audit.findings_report(lines, written).select("entity", "rule", "severity", "findings")
+    write_quarantine(facts, f"{out}/quarantine")
+    summary = raw_audit.findings_report(facts, written).select("entity", "rule", "severity", "findings")
     summary.write.mode("overwrite").parquet(f"{out}/summary")
-    result = spark.read.parquet(f"{out}/summary")
     if strict:
-        invalid = written.where(F.col("rule") == "invalid_json").limit(1).count()
-        if invalid:
-            raise InvalidLandingError(f"landing drop holds invalid JSON lines; findings are in {out}/findings")
-    return result
+        require_valid(written, out)
+    return spark.read.parquet(f"{out}/summary")
+
+
+def require_valid(findings: DataFrame, out: str) -> None:
+    if not findings.where(F.col("rule") == "invalid_json").isEmpty():
+        raise InvalidLandingError(f"landing files hold invalid JSON lines; findings are in {out}/findings")
+
+
+def write_quarantine(landing: DataFrame, out: str) -> DataFrame:
+    """Write the lines that cannot be loaded, with the reason, and read them back; all others go on to the load."""
+    raw_audit.quarantine(landing).write.mode("overwrite").parquet(out)
+    return landing.sparkSession.read.parquet(out)
+
+
+def audit_requested_files(spark: SparkSession, paths: list[str], out: str, strict: bool = False) -> DataFrame:
+    """Audit the NDJSON files named by path and write their findings as one table, replacing the previous run's.
+
+    Returns one row per path: entity, status (``ok``, ``invalid_json``, ``empty_file`` or
+    ``file_not_found``), lines and findings. A path may be a file or a folder of part files.
+    A missing or bad file never keeps the others from being audited. In strict mode a missing
+    file raises before anything is read, and an invalid line after the findings are written.
+    """
+    found = ndjson.present_files(spark, paths)
+    if strict:
+        ndjson.require_files(paths, found)
+    facts = raw_audit.as_facts(ndjson.read_requested_files(spark, found))
+    raw_audit.quality_audit(facts).write.mode("overwrite").parquet(f"{out}/findings")
+    written = spark.read.parquet(f"{out}/findings")
+    if strict:
+        require_valid(written, out)
+    invalid = F.count_if(F.coalesce(F.col("rule") == "invalid_json", F.lit(False)))
+    checked = facts.groupBy("file_path", "entity").agg(
+        (F.count("about") + F.count("line")).alias("lines"),
+        invalid.alias("invalid_lines"),
+        F.min(F.when(F.col("rule") == "invalid_json", F.col("line_no"))).alias("first_invalid_line_no"),
+    ).withColumn("status", F.when(F.col("invalid_lines") > 0, "invalid_json").otherwise("ok"))
+    counts = written.groupBy(F.col("file").alias("file_path")).agg(F.count(F.lit(1)).alias("findings"))
+    verdicts = ndjson.file_verdicts(spark, paths, found, checked).join(counts, "file_path", "left")
+    return verdicts.select(
+        "file_path", "entity", "status", F.coalesce("lines", F.lit(0)).alias("lines"), F.coalesce("findings", F.lit(0)).alias("findings")
+    )
 
 
 def write_findings_report(landing: DataFrame, out: str) -> DataFrame:
@@ -58,15 +94,6 @@ def write_findings_report(landing: DataFrame, out: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def load_check_strict(landing: DataFrame) -> DataFrame:
-    """The per-file load verdict; raises when any file holds an invalid line (the loader's strict mode)."""
-    verdict = raw_audit.load_check(landing)
-    bad = verdict.where(F.col("status") == "invalid_json").select("file_path").limit(5).collect()
-    if bad:
-        raise InvalidLandingError("invalid JSON lines in " + ", ".join(r["file_path"] for r in bad))
-    return verdict
-
-
 def warehouse_write(tables: dict[str, DataFrame], root: str) -> DataFrame:
     """Store the six tables with their layout, commit them together, and read them back."""
     spark = next(iter(tables.values())).sparkSession

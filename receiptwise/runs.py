@@ -238,7 +238,7 @@ def ndjson_load_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_audit.quarantine(_wh(spark, folder).landing)
+    return jobs.write_quarantine(_wh(spark, folder).landing, _out(spark, folder, "quarantine"))
 
 
 def json_negative_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,11 +246,11 @@ def json_negative_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_negative_by_record(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_audit.negative_by_record(_parsed(_wh(spark, folder)))
+    return raw_audit.negative_by_record(_wh(spark, folder).landing)
 
 
 def json_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_audit.schema_drift(_parsed(_wh(spark, folder)))
+    return raw_audit.schema_drift(_wh(spark, folder).landing)
 
 
 def json_field_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -286,11 +286,11 @@ def json_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_id_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_audit.id_uniqueness(_parsed(_wh(spark, folder)))
+    return raw_audit.id_uniqueness(_wh(spark, folder).landing)
 
 
 def json_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_audit.quality_audit(_parsed(_wh(spark, folder)))
+    return raw_audit.quality_audit(_wh(spark, folder).landing)
 
 
 def json_key_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,11 +298,11 @@ def json_key_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def findings_report(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.write_findings_report(_parsed(_wh(spark, folder)), _out(spark, folder, "findings_report"))
+    return jobs.write_findings_report(_wh(spark, folder).landing, _out(spark, folder, "findings_report"))
 
 
 def audit_entities(spark: SparkSession, folder: str) -> DataFrame:
-    return raw_audit.audit_entities(_parsed(_wh(spark, folder)))
+    return raw_audit.audit_entities(_wh(spark, folder).landing)
 
 
 def drop_change_summary(spark: SparkSession, folder: str) -> DataFrame:

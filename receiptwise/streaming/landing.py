@@ -55,20 +55,18 @@ class LandingAuditSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         configure(spark)
-        lines = scan_landing(batch.select("file_path", "line_no", "line")).checkpoint(eager=True)
+        facts = raw_audit.as_facts(batch, self.max_depth)
         # Findings of single lines: written once under the batch id.
-        per_line = raw_audit.line_findings(lines, self.max_depth).withColumn("batch", F.lit(batch_id))
+        per_line = raw_audit.line_findings(facts).withColumn("batch", F.lit(batch_id))
         _dynamic_overwrite(per_line, f"{self.root}/line_findings", "batch")
         written = spark.read.parquet(f"{self.root}/line_findings").where(F.col("batch") == batch_id)
         counts = written.groupBy("entity", "rule").agg(F.count(F.lit(1)).alias("findings")).withColumn("batch", F.lit(batch_id))
         _dynamic_overwrite(counts, f"{self.root}/line_counts", "batch")
         # Narrow per-record keys, kept per file and batch.
-        keys = raw_audit.record_keys(raw_audit.landing_records(lines)).withColumn("file_key", _file_key()).withColumn(
-            "batch", F.lit(batch_id)
-        )
+        keys = raw_audit.record_keys(facts).withColumn("file_key", _file_key()).withColumn("batch", F.lit(batch_id))
         _dynamic_overwrite(keys, f"{self.root}/record_keys", "file_key", "batch")
         # Cross-line findings of every touched file, recomputed from all its keys.
-        touched = lines.select(_file_key().alias("file_key")).distinct()
+        touched = facts.select(_file_key().alias("file_key")).distinct()
         all_keys = spark.read.parquet(f"{self.root}/record_keys").join(touched, "file_key", "left_semi")
         cross = raw_audit.cross_line_findings(all_keys.drop("file_key", "batch"))
         marker = touched.select(
