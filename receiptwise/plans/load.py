@@ -157,8 +157,8 @@ def build_dim_cpg(landing: DataFrame) -> DataFrame:
     return conform(rows.groupBy("cpg_id").agg(F.max("name").alias("name")), DIM_CPG_SCHEMA)
 
 
-def receipt_versions(landing: DataFrame) -> DataFrame:
-    """Winning version per receipt id: header columns, its item list (variant) and the version rank."""
+def receipt_versions(landing: DataFrame, with_items: bool = True) -> DataFrame:
+    """Winning version per receipt id: header columns, its item list (variant) on request, and the version rank."""
     r = entity_records(landing, "receipts.json")
     m = F.col("members")
     modified = epoch_ms_instant(F.element_at(m, F.lit("modifyDate")))
@@ -169,12 +169,13 @@ def receipt_versions(landing: DataFrame) -> DataFrame:
         *_fields(m, RECEIPT_FIELDS),
         F.element_at(m, F.lit("rewardsReceiptItemList")).alias("item_list"),
     )
-    return _latest(rows, "receipt_id", F.col("version"), [*RECEIPT_FIELDS, "item_list", "version"])
+    carried = [*RECEIPT_FIELDS, *(["item_list"] if with_items else []), "version"]
+    return _latest(rows, "receipt_id", F.col("version"), carried)
 
 
 def build_fact_receipt(landing: DataFrame) -> DataFrame:
     """Receipt headers from ``receipts.json`` records: the latest version per receipt id."""
-    return conform(receipt_versions(landing), FACT_RECEIPT_SCHEMA)
+    return conform(receipt_versions(landing, with_items=False), FACT_RECEIPT_SCHEMA)
 
 
 def barcode_lookup(brands: DataFrame) -> DataFrame:
@@ -183,12 +184,16 @@ def barcode_lookup(brands: DataFrame) -> DataFrame:
 
 
 def build_fact_receipt_item(landing: DataFrame, brands: DataFrame) -> DataFrame:
-    """Receipt lines from the item lists of the kept receipt versions, with brands attached by barcode.
+    """Receipt lines of the latest version per receipt id."""
+    return receipt_lines(receipt_versions(landing), brands)
+
+
+def receipt_lines(versions: DataFrame, brands: DataFrame) -> DataFrame:
+    """Receipt lines from the item lists of receipt versions, with brands attached by barcode.
 
     Elements that are not JSON objects are skipped; items without a known
     barcode keep a NULL brand.
     """
-    versions = receipt_versions(landing).select("receipt_id", "item_list")
     elements = versions.select("receipt_id", F.explode(F.col("item_list").try_cast("array<variant>")).alias("item"))
     objects = elements.select("receipt_id", F.col("item").try_cast("map<string,variant>").alias("m")).where(
         F.col("m").isNotNull()
@@ -230,13 +235,17 @@ def upsert_receipt_items(landing: DataFrame, items: DataFrame, merged_brands: Da
 
     A receipt in the drop whose latest version has no item list ends with no lines.
     """
-    drop_ids = build_fact_receipt(landing).select("receipt_id").where(F.col("receipt_id").isNotNull()).distinct()
+    return replace_lines(items, build_fact_receipt(landing), build_fact_receipt_item(landing, merged_brands))
+
+
+def replace_lines(items: DataFrame, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """Stored lines without those of the receipts in ``headers``, plus ``lines``."""
     stored = conform(items, FACT_RECEIPT_ITEM_SCHEMA)
     kept_null = stored.where(F.col("receipt_id").isNull())
-    kept = stored.where(F.col("receipt_id").isNotNull()).join(drop_ids, "receipt_id", "left_anti")
-    built = build_fact_receipt_item(landing, merged_brands)
+    replaced = headers.select("receipt_id").distinct()
+    kept = stored.where(F.col("receipt_id").isNotNull()).join(replaced, "receipt_id", "left_anti")
     cols = stored.columns
-    return kept_null.select(*cols).unionByName(kept.select(*cols)).unionByName(built.select(*cols))
+    return kept_null.select(*cols).unionByName(kept.select(*cols)).unionByName(lines.select(*cols))
 
 
 def drop_change_summary(landing: DataFrame, users: DataFrame, brands: DataFrame, receipts: DataFrame) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from receiptwise.functions.json import scan_landing
 from receiptwise.operators import profiles, raw_audit, sketches, warehouse_checks
-from receiptwise.plans import business, engagement, jobs, load
-from receiptwise.session import configure, stable_folder
+from receiptwise.plans import business, drops, engagement, jobs, keys, load
+from receiptwise.session import configure, stable_folder, work_folder
 from receiptwise.sources.tables import Warehouse
 from receiptwise.streaming import landing as streaming
 
@@ -428,3 +428,20 @@ def stream_brand_month_receipts(spark: SparkSession, folder: str) -> DataFrame:
     )
     query.awaitTermination()
     return spark.read.parquet(f"{root}/counts")
+
+
+# ---------------------------------------------------------------- successive drops
+
+
+def load_successive_drops(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return drops.load_successive_drops([w.landing, w.next_landing], w.all_tables(), work_folder(spark, "successive_drops"))
+
+
+def refresh_brand_months(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return drops.refresh_brand_months(w.landing, w.all_tables(), work_folder(spark, "brand_months"))
+
+
+def enforce_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return keys.enforce_keys(_wh(spark, folder).all_tables(), work_folder(spark, "enforced_keys"))

@@ -36,6 +36,7 @@ LAYOUT = {
     "dim_date": ((), ("date_id",)),
     "fact_receipt": (("receipt_id",), ("purchase_date_id", "scan_date_id")),
     "fact_receipt_item": (("receipt_id",), ("receipt_id", "brand_id")),
+    "receipt_version": (("receipt_id",), ("receipt_id",)),
 }
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 WAREHOUSE_TABLES = ("dim_user", "dim_cpg", "dim_brand", "dim_date", "fact_receipt", "fact_receipt_item")
 LANDING_TABLE = "landing_lines"
+NEXT_LANDING_TABLE = "landing_lines_next"
 
 # Declared primary keys of the warehouse model.
 PRIMARY_KEYS = {
@@ -158,5 +159,9 @@ class Warehouse:
     def landing(self) -> DataFrame:
         return self.table(LANDING_TABLE)
 
+    @property
+    def next_landing(self) -> DataFrame:
+        return self.table(NEXT_LANDING_TABLE)
+
     def all_tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in WAREHOUSE_TABLES}
