@@ -81,7 +81,8 @@ def merge_drop(landing: DataFrame, current: dict[str, DataFrame], root: str, dro
     reports = []
     for name, key in DROP_TABLES.items():
         ids = ranked.select(key, "outdated") if key == "receipt_id" else built[name].select(key, F.lit(False).alias("outdated"))
-        counts = _change_counts(ids, current[name], key)
+        # Lines come and go with their receipts, and so do their counts.
+        counts = _change_counts(ids, current["fact_receipt" if key == "receipt_id" else name], key)
         rows = F.lit(after[name].count()).cast("bigint").alias("rows")
         reports.append(counts.select(F.lit(drop_no).alias("drop_no"), F.lit(name).alias("table_name"), "*", rows))
     report = f"{root}/load_report/drop={drop_no}"

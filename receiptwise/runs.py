@@ -12,13 +12,14 @@ the operator functions themselves default to the current time.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from receiptwise.functions.json import scan_landing
 from receiptwise.operators import profiles, raw_audit, sketches, warehouse_checks
-from receiptwise.plans import business, drops, engagement, jobs, keys, load
+from receiptwise.plans import business, drops, engagement, jobs, keys, load, purchases, users
 from receiptwise.session import configure, stable_folder, work_folder
 from receiptwise.sources.tables import Warehouse
 from receiptwise.streaming import landing as streaming
@@ -445,3 +446,29 @@ def refresh_brand_months(spark: SparkSession, folder: str) -> DataFrame:
 
 def enforce_keys(spark: SparkSession, folder: str) -> DataFrame:
     return keys.enforce_keys(_wh(spark, folder).all_tables(), work_folder(spark, "enforced_keys"))
+
+
+# ---------------------------------------------------------------- purchases and users over time
+
+
+def _resubmitted(w: Warehouse) -> DataFrame:
+    return purchases.resubmitted_receipts(*purchases.merged_facts([w.landing, w.next_landing], w.receipts, w.items))
+
+
+def resubmitted_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    return _resubmitted(_wh(spark, folder)).drop("user_ids")
+
+
+def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return purchases.linked_accounts(_resubmitted(_wh(spark, folder)))
+
+
+def user_history(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    drops_seen = [(dt.date(2026, 12, 15), w.landing), (dt.date(2026, 12, 22), w.next_landing)]
+    return users.user_history([(None, w.users), *[(day, load.build_dim_user(lines)) for day, lines in drops_seen]])
+
+
+def user_lapse_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return users.lapse_forecast(w.receipts, dt.date(2026, 11, 15), work_folder(spark, "lapse_forecast"))
