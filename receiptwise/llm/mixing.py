@@ -120,12 +120,8 @@ def draw_plan(sizes: DataFrame, sources: DataFrame, exponent: float) -> DataFram
     return plan.select("source_key", "full", "block_bits").join(cuts, "source_key", "left")
 
 
-def mix_sources(docs: DataFrame, max_passes: float | None = None, min_entropy: float | None = None) -> DataFrame:
-    """The documents, each as often as the mixture uses it.
-
-    ``pass`` counts a source's passes from 0; ordering by ``pass``, ``place`` and ``draw_order``
-    gives the permutation of each pass.
-    """
+def _uses(docs: DataFrame, max_passes: float | None, min_entropy: float | None) -> DataFrame:
+    """Packed documents, one row for each use, with ``pass``, ``place`` and ``draw_order``."""
     name = F.coalesce(F.concat(F.lit("="), F.col("row.source")), F.lit(""))
     keyed = packed(docs).select("row", name.alias("source_key"), _order().alias("order"))
     sizes = stored(keyed.select("source_key", "order", F.octet_length(whole_text("row.text")).cast("bigint").alias("bytes")), "mix_sizes")
@@ -136,7 +132,21 @@ def mix_sources(docs: DataFrame, max_passes: float | None = None, min_entropy: f
     in_last = (place < F.col("cut_place")) | ((place == F.col("cut_place")) & (F.col("order") <= F.col("cut_order")))
     passes = F.col("full") + F.coalesce(in_last, F.lit(False)).cast("bigint")
     used = due.withColumn("pass", F.explode(F.sequence(F.lit(0).cast("bigint"), passes - 1)))
-    return unpacked(used.withColumn("place", _place(F.col("pass"))).withColumnRenamed("order", "draw_order"), ["pass", "place", "draw_order"])
+    return used.withColumn("place", _place(F.col("pass"))).withColumnRenamed("order", "draw_order")
+
+
+def mix_sources(docs: DataFrame, max_passes: float | None = None, min_entropy: float | None = None) -> DataFrame:
+    """The documents, each as often as the mixture uses it.
+
+    ``pass`` counts a source's passes from 0; ordering by ``pass``, ``place`` and ``draw_order``
+    gives the permutation of each pass.
+    """
+    return unpacked(_uses(docs, max_passes, min_entropy), ["pass", "place", "draw_order"])
+
+
+def repeated_documents(docs: DataFrame, max_passes: float | None = None, min_entropy: float | None = None) -> DataFrame:
+    """The same uses with the documents' own columns alone, whatever these are called."""
+    return unpacked(_uses(docs, max_passes, min_entropy), [])
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,8 +130,8 @@ def host_verdicts(judged: DataFrame, bad_odds: float = 2.0) -> DataFrame:
     return hosts.select("host", "n", "failed", shrunk.alias("failure_rate"), bad.alias("host_bad"))
 
 
-def judge_documents(docs: DataFrame, bad_odds: float = 2.0, keep: list[str] | None = None) -> DataFrame:
-    """Documents with their measures, ``base_failed`` and ``kept``.
+def _with_verdicts(docs: DataFrame, bad_odds: float, keep: list[str] | None) -> DataFrame:
+    """Packed documents with their measures, ``base_failed`` and ``kept``.
 
     ``keep`` names the input columns to carry (default: all). The measured rows are
     stored once; hosts are few next to documents, but one may hold a third of them, so
@@ -152,7 +152,17 @@ def judge_documents(docs: DataFrame, bad_odds: float = 2.0, keep: list[str] | No
     salted = judged.withColumn("salt", F.monotonically_increasing_id() % SALTS)
     verdict = salted.join(bad, ["host", "salt"], "left")
     kept = ~F.col("base_failed") & ~symbols_prevail() & ~(F.coalesce("host_bad", F.lit(False)) & F.col("soft_failed"))
-    return unpacked(verdict.withColumn("kept", kept), [*MEASURES, "base_failed", "kept"])
+    return verdict.withColumn("kept", kept)
+
+
+def judge_documents(docs: DataFrame, bad_odds: float = 2.0, keep: list[str] | None = None) -> DataFrame:
+    """Documents, or only their ``keep`` columns, with their measures, ``base_failed`` and ``kept``."""
+    return unpacked(_with_verdicts(docs, bad_odds, keep), [*MEASURES, "base_failed", "kept"])
+
+
+def accepted_documents(docs: DataFrame, bad_odds: float = 2.0) -> DataFrame:
+    """The documents that pass, with their own columns and values, whatever these are called."""
+    return unpacked(_with_verdicts(docs, bad_odds, None).where("kept"), [])
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
