@@ -15,7 +15,7 @@ from receiptwise.llm.shared import documents_of, stored
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality rules and the verdict on their host accept."""
-    return quality.judge_documents(docs).where("kept").select(docs.columns)
+    return quality.accepted_documents(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,7 +30,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Small sources repeated up to one and a half times; every document at least once."""
-    return mixing.mix_sources(docs, max_passes=1.5).select(docs.columns)
+    return mixing.repeated_documents(docs, max_passes=1.5)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

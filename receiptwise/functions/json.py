@@ -165,32 +165,49 @@ def numeric_value(v: Column) -> Column:
     return F.coalesce(number_value(v), numeric_string_value(string_value(v)))
 
 
-def _exact_value(v: Column, text_pattern: str, target: str) -> Column:
-    """A JSON number, or a string matching the pattern, cast once to the decimal type ``target``; NULL otherwise."""
+def _number_text(v: Column, string_pattern: str | None = None) -> Column:
+    """A JSON number as text with all its digits, or the text of a string that matches the pattern; NULL otherwise."""
     s = F.schema_of_variant(v)
-    number = F.when(s.isin(*NUMBER_KINDS) | s.startswith("DECIMAL"), v)
-    exact = F.when(~s.isin("DOUBLE", "FLOAT"), F.try_variant_get(number, "$", "decimal(38,18)").try_cast(target))
-    floating = F.when(s.isin("DOUBLE", "FLOAT"), F.try_variant_get(number, "$", "double")).try_cast(target)
+    number = F.when(s.isin(*NUMBER_KINDS) | s.startswith("DECIMAL"), F.try_variant_get(v, "$", "string"))
+    if string_pattern is None:
+        return number
     text = string_value(v)
-    return F.coalesce(exact, floating, F.when(text.rlike(text_pattern), F.trim(text).try_cast(target)))
+    return F.coalesce(number, F.when(text.rlike(string_pattern), F.trim(text)))
+
+
+def _digits_and_power(number: Column) -> tuple[Column, Column]:
+    """A number's digits without zeros at either end (none for zero), and the power of ten they count."""
+    part = lambda group: F.regexp_extract(number, r"^[+-]?([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$", group)
+    digits = F.concat(part(1), part(2))
+    trimmed = F.regexp_replace(digits, "0+$", "")
+    exponent = F.coalesce(part(3).try_cast("int"), F.lit(0))
+    return F.regexp_replace(trimmed, "^0+", ""), exponent - F.length(part(2)) + F.length(digits) - F.length(trimmed)
 
 
 def decimal_value(v: Column, precision: int = 10, scale: int = 2) -> Column:
-    """A JSON number or numeric string rounded half up to ``scale``; NULL when not numeric or too large."""
-    return _exact_value(v, r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$", f"decimal({precision},{scale})")
+    """A JSON number or numeric string rounded half up to ``scale``, once and from all its digits; NULL when not numeric or too large."""
+    text = _number_text(v, r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+    return text.try_cast(f"decimal({precision},{scale})")
 
 
 def int_value(v: Column) -> Column:
     """An integral JSON number, or a string holding one, that fits INT; NULL otherwise."""
-    d = _exact_value(v, INTEGRAL_STRING, "decimal(38,18)")
-    return F.when(d == F.floor(d), d.try_cast("int"))
+    text = _number_text(v, INTEGRAL_STRING)
+    digits, power = _digits_and_power(text)
+    return F.when((digits == "") | (power >= 0), text.try_cast("decimal(38,0)").try_cast("int"))
 
 
 def json_text(v: Column) -> Column:
-    """A value as text, equal for equal values: strings bare, numbers without exponent or trailing zeros."""
-    number = F.when(kind_of(v) == "number", F.try_variant_get(v, "$", "decimal(38,18)")).cast("string")
-    plain = F.regexp_replace(F.regexp_replace(number, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-    return F.coalesce(string_value(v), plain, F.to_json(v))
+    """A value as text, equal for equal values: strings bare, numbers without trailing zeros.
+
+    Numbers beyond 20 digits before the point or 18 after it are written as digits and a power of ten.
+    """
+    number = _number_text(v)
+    digits, power = _digits_and_power(number)
+    plain = F.regexp_replace(F.regexp_replace(number.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+    far = F.concat(F.when(number.startswith("-"), "-").otherwise(""), digits, F.lit("E"), power.cast("string"))
+    near = (digits == "") | ((power >= -18) & (F.length(digits) + power <= 20))
+    return F.coalesce(string_value(v), F.when(near, plain).otherwise(far), F.to_json(v))
 
 
 def epoch_ms_instant(date_obj: Column) -> Column:
