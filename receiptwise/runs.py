@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from receiptwise.functions.json import scan_landing
 from receiptwise.operators import profiles, raw_audit, sketches, warehouse_checks
-from receiptwise.plans import business, drops, engagement, jobs, keys, load, purchases, users
+from receiptwise.plans import business, drops, engagement, jobs, keys, load, partners, purchases, users
 from receiptwise.session import configure, stable_folder, work_folder
 from receiptwise.sources.tables import Warehouse
 from receiptwise.streaming import landing as streaming
@@ -472,3 +472,15 @@ def user_history(spark: SparkSession, folder: str) -> DataFrame:
 def user_lapse_forecast(spark: SparkSession, folder: str) -> DataFrame:
     w = _wh(spark, folder)
     return users.lapse_forecast(w.receipts, dt.date(2026, 11, 15), work_folder(spark, "lapse_forecast"))
+
+
+# ---------------------------------------------------------------- partners
+
+
+def manufacturer_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return partners.manufacturer_reports(_wh(spark, folder).all_tables(), _out(spark, folder, "manufacturer_reports"))
+
+
+def brand_switching(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return partners.brand_switching(w.receipts, w.items, w.brands, (20251215, 20260614), (20260615, 20261214))
