@@ -9,8 +9,9 @@ The probability of a word after another mixes the pair's count with the word's o
 probability, read from a second filter, which holds words alone. Exact counts serve the
 base score only, a table of the most frequent words saving most of its join.
 
-Each filter is sized by the grams it holds and broadcast in parts of at most ``FILTER_BYTES``
-and ``WORD_FILTER_BYTES``. A gram lies in the part of its first word. A pass over the texts
+Each filter is sized by the grams it holds and sent to every machine in parts of at most
+``FILTER_BYTES`` and ``WORD_FILTER_BYTES``, as files that the workers of a machine map into
+memory and so share. A gram lies in the part of its first word. A pass over the texts
 takes one part of each filter and scores the words in the one that follow words in the other,
 so a larger corpus takes more passes, not more memory.
 
@@ -30,10 +31,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from receiptwise.llm.shared import by_slices, documents_of, in_slices, most_frequent, stored
+from receiptwise.session import work_folder
 
 # No word holds a space, so this names the end of a text.
 END = b" "
@@ -132,15 +135,16 @@ def filled_block(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def read_levels(blocks: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """The highest level up to which each gram is a member, 0 for none."""
+    """The highest level up to which each gram is a member of a filter with one block a row, 0 for none."""
+    blocks = np.atleast_2d(blocks)
     found, left, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 0
-    base = block_of(grams, len(blocks) * 8 // BLOCK_BITS) * np.uint64(BLOCK_BITS)
+    block = block_of(grams, len(blocks))
     while len(left):
         level += 1
         first, step = bit_steps(grams[left], level)
         for k in range(PROBES):
-            at = base[left] + ((first + np.uint64(k) * step) & BIT_MASK)
-            member = (blocks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            at = (first + np.uint64(k) * step) & BIT_MASK
+            member = (blocks[block[left], at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
             left, first, step = left[member], first[member], step[member]
         found[left] = level
     return found
@@ -165,8 +169,17 @@ def parts_of(levels: DataFrame, most_bytes: int) -> int:
     return max(1, -(-entries * BITS_PER_ENTRY // (8 * most_bytes)))
 
 
-def build_filter(counts: DataFrame, part: int, parts: int) -> np.ndarray:
-    """The filter of one part of the grams ``(gram, level)``; each block is filled by one task."""
+def open_filter(name: str) -> np.ndarray:
+    """A filter sent to this machine, one block a row, mapped into memory: only what is read is loaded, once for all workers."""
+    return np.memmap(SparkFiles.get(name), np.uint8, "r").reshape(-1, BLOCK_BITS // 8 + 1)[:, :-1]
+
+
+def build_filter(counts: DataFrame, part: int, parts: int) -> str:
+    """Build the filter of one part of the grams ``(gram, level)``, send it to every machine and return its name.
+
+    Each block is filled by one task. The file holds a line a block, in order.
+    """
+    spark = counts.sparkSession
     share = F.shiftrightunsigned("gram", 64 - PART_BITS) * parts
     own = counts.where(F.shiftrightunsigned(share, PART_BITS) == part)
     entries = own.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
@@ -192,11 +205,15 @@ def build_filter(counts: DataFrame, part: int, parts: int) -> np.ndarray:
             yield filled(current)
 
     block = F.shiftrightunsigned("gram", 1).bitwiseAND(F.lit((1 << 50) - 1)) % blocks
-    made = own.select("gram", "level").repartition(block).sortWithinPartitions(block).mapInArrow(fill, "block bigint, bits binary")
-    bits = np.zeros((blocks, BLOCK_BITS // 8), np.uint8)
-    for row in made.toLocalIterator():
-        bits[row.block] = np.frombuffer(row.bits, np.uint8)
-    return bits.reshape(-1)
+    # An entry at level 0 sets no bit, but makes a block that no gram falls into.
+    every_block = spark.range(blocks).select((2 * F.col("id")).alias("gram"), F.lit(0).alias("level"))
+    entered = own.select("gram", "level").unionByName(every_block)
+    made = entered.repartition(block).sortWithinPartitions(block).mapInArrow(fill, "block bigint, bits binary")
+    folder = work_folder(spark, "lm_filter")
+    made.repartition(1).sortWithinPartitions("block").select(F.col("bits").cast("string")).write.text(folder)
+    [file] = spark.read.text(folder).inputFiles()
+    spark.sparkContext.addFile(file)
+    return file.rsplit("/", 1)[-1]
 
 
 class Unigrams(NamedTuple):
@@ -282,8 +299,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
         logs[own] = np.log10((pair_counts + prior) / (context_counts + PRIOR_WEIGHT))
         return _summed(logs, tokens.starts)
 
-    first_bits = context.broadcast(build_filter(levels, 0, parts))
-    first_words = context.broadcast(build_filter(word_levels, 0, word_parts))
+    first_bits = build_filter(levels, 0, parts)
+    first_words = build_filter(word_levels, 0, word_parts)
 
     def base_of(texts: pa.Array) -> pa.Array:
         tokens = tokens_of(texts.to_pylist())
@@ -291,7 +308,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         known = in_table[tokens.codes]
         logs = np.where(in_table, np.log10((found + 0.1) / weight), 0.0)[tokens.codes]
         scores, n_known = _summed(logs, tokens.starts), _summed(known.astype(np.int64), tokens.starts)
-        model = model_scores(tokens, first_bits.value, 0, first_words.value, 0)
+        model = model_scores(tokens, open_filter(first_bits), 0, open_filter(first_words), 0)
         lengths = np.diff(tokens.starts, append=len(tokens.codes))
         # The other words of each text with their counts: a text's number times the words of the slice, plus the word's place.
         places = (np.repeat(np.arange(len(texts)), lengths) * len(tokens.keys) + tokens.codes)[~known]
@@ -311,13 +328,14 @@ def score_documents(docs: DataFrame) -> DataFrame:
     for part, word_part in list(product(range(parts), range(word_parts)))[1:]:
         scored = stored(scored, "lm_scores")
         if word_part == 0:
-            bits = context.broadcast(build_filter(levels, part, parts))
+            bits = build_filter(levels, part, parts)
         if word_parts > 1:
-            words = context.broadcast(build_filter(word_levels, word_part, word_parts))
+            words = build_filter(word_levels, word_part, word_parts)
 
         @F.arrow_udf("double")
         def part_score(texts: pa.Array) -> pa.Array:
-            scores = lambda few: model_scores(tokens_of(few.to_pylist()), bits.value, part, words.value, word_part)
+            pair_bits, word_bits = open_filter(bits), open_filter(words)
+            scores = lambda few: model_scores(tokens_of(few.to_pylist()), pair_bits, part, word_bits, word_part)
             return by_slices(lambda few: pa.array(scores(few), pa.float64()), texts)
 
         scored = scored.withColumn("score", F.col("score") + part_score("text"))
