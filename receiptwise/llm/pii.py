@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -149,15 +151,18 @@ def find_spans(text: str) -> list[Span]:
     proposed += [("ssn", m.span()) for m in SSN.finditer(text)]
     if proposed:
         covered = sorted((s.start, s.end) for s in spans)
+        starts, reach = [a for a, _ in covered], list(accumulate((b for _, b in covered), max))
         for kind, (start, end) in sorted(proposed, key=lambda x: x[1]):
             score = _scored(kind, text, start)
-            if score >= MIN_SCORE and not _overlaps(covered, start, end):
+            if score >= MIN_SCORE and not _overlaps(starts, reach, start, end):
                 spans.append(Span(kind, start, end, score))
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
-def _overlaps(covered: list[tuple[int, int]], start: int, end: int) -> bool:
-    return any(a < end and start < b for a, b in covered)
+def _overlaps(starts: list[int], reach: list[int], start: int, end: int) -> bool:
+    """Whether a span meets any of those with the sorted ``starts``; ``reach`` is the furthest end up to each."""
+    before = bisect_left(starts, end)
+    return before > 0 and reach[before - 1] > start
 
 
 def redact(text: str, spans: list[Span]) -> str:
