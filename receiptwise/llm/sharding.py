@@ -20,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from receiptwise.functions.joins import stored_side
 from receiptwise.llm.shared import documents_of, packed, stored, unpacked, whole_text
 from receiptwise.session import work_folder
 
@@ -138,7 +139,8 @@ def shard_documents(docs: DataFrame, shards: int = 16, tolerance: float = 0.01)
         .agg(F.count(F.lit(1)).alias("n"))
         .select("path", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first_slot"))
     )
-    numbered = written.join(offsets, "path").withColumn("slot", F.col("first_slot") + F.col("row_index"))
+    # One row per file: the texts stay where they were read.
+    numbered = written.join(stored_side(offsets), "path").withColumn("slot", F.col("first_slot") + F.col("row_index"))
     return unpacked(numbered, ["size", "shard", "slot"])
 
 
