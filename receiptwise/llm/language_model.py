@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, product
 from typing import NamedTuple
 
@@ -45,6 +46,8 @@ FILTER_BYTES = 256 << 20
 WORD_FILTER_BYTES = 64 << 20
 BLOCK_BITS = 1 << 23
 BIT_MASK = np.uint64(BLOCK_BITS - 1)
+# A block and its line end in a filter's file.
+LINE_BYTES = BLOCK_BITS // 8 + 1
 BITS_PER_ENTRY, PROBES = 10, 4
 # How many observations a word's own probability weighs against its pair counts.
 PRIOR_WEIGHT = 8.0
@@ -135,16 +138,18 @@ def filled_block(grams: np.ndarray, levels: np.ndarray) -> np.ndarray:
 
 
 def read_levels(blocks: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """The highest level up to which each gram is a member of a filter with one block a row, 0 for none."""
-    blocks = np.atleast_2d(blocks)
+    """The highest level up to which each gram is a member, 0 for none.
+
+    ``blocks`` holds one line a block; the last one's line end may be missing.
+    """
     found, left, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 0
-    block = block_of(grams, len(blocks))
+    base = block_of(grams, -(-len(blocks) // LINE_BYTES)) * np.uint64(LINE_BYTES)
     while len(left):
         level += 1
         first, step = bit_steps(grams[left], level)
         for k in range(PROBES):
             at = (first + np.uint64(k) * step) & BIT_MASK
-            member = (blocks[block[left], at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            member = (blocks[base[left] + (at >> np.uint64(3))] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
             left, first, step = left[member], first[member], step[member]
         found[left] = level
     return found
@@ -169,9 +174,10 @@ def parts_of(levels: DataFrame, most_bytes: int) -> int:
     return max(1, -(-entries * BITS_PER_ENTRY // (8 * most_bytes)))
 
 
+@lru_cache(maxsize=2)
 def open_filter(name: str) -> np.ndarray:
-    """A filter sent to this machine, one block a row, mapped into memory: only what is read is loaded, once for all workers."""
-    return np.memmap(SparkFiles.get(name), np.uint8, "r").reshape(-1, BLOCK_BITS // 8 + 1)[:, :-1]
+    """A filter sent to this machine, mapped into memory: only what is read is loaded, once for all workers."""
+    return np.asarray(np.memmap(SparkFiles.get(name), np.uint8, "r"))
 
 
 def build_filter(counts: DataFrame, part: int, parts: int) -> str:
