@@ -3,16 +3,19 @@
 Every document is measured inside its own row. Rule failures are then counted per
 host (the ``source`` column), each host's failure rate is shrunk towards the
 corpus by a beta prior fitted to all hosts, and the verdict on the host is joined
-back. A document that breaks a base rule or holds more symbols than words is rejected
-wherever it comes from; one that breaks only a soft rule is rejected on a bad host and
-kept on any other, so clean documents of a bad host stay.
+back. A document that breaks a base rule is rejected wherever it comes from.
 
-A host is bad when its documents clearly fail more often than the corpus's: the odds of a
-failure, taken two standard errors below the shrunk rate, still exceed a multiple of the
-corpus's odds. Where all hosts are alike, none is bad.
+Every host also sets how many symbols a word its documents may hold: ``SYMBOLS_ALLOWED``
+where they fail as often as the corpus's, less where the odds of a failure are higher, more
+where they are lower, but always between the limit of the soft rule and one symbol a word.
 
-NULL texts count as empty (no words, base rule broken). Documents without a
-source belong to no host: they are held to the base rules alone.
+One that breaks only a soft rule is otherwise rejected on a bad host and kept on any other,
+so clean documents of a bad host stay. A host is bad when its documents clearly fail more
+often than the corpus's: the odds of a failure, taken two standard errors below the shrunk
+rate, still exceed a multiple of the corpus's odds. Where all hosts are alike, none is bad.
+
+NULL texts count as empty (no words, base rule broken). Documents without a source belong
+to no host: they are held to the base rules and to one symbol a word.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from receiptwise.llm.shared import documents_of, packed, stored, unpacked, whole
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SYMBOLS = "#*$%&|<>"
+# Symbols a word: what breaks the soft rule, and what a host with the corpus's failure rate may hold.
+MANY_SYMBOLS, SYMBOLS_ALLOWED = 0.1, 0.4
 WINDOW = 5
 SALTS = 32
 
@@ -94,19 +99,14 @@ def soft_failed() -> Column:
     """Signs of junk that alone do not condemn a document: symbols, repeated lines, odd word lengths."""
     mean_length = F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1))
     return (
-        (F.col("n_symbols") > 0.1 * F.col("n_words"))
+        (F.col("n_symbols") > MANY_SYMBOLS * F.col("n_words"))
         | (F.col("n_dup_lines") > 0.3 * F.col("n_lines"))
         | ~mean_length.between(2, 15)
     )
 
 
-def symbols_prevail() -> Column:
-    """More symbols than words: junk on any host."""
-    return F.col("n_symbols") > F.col("n_words")
-
-
 def host_verdicts(judged: DataFrame, bad_odds: float = 2.0) -> DataFrame:
-    """One row per host: documents, failures, the shrunk failure rate and whether the host is bad.
+    """One row per host: documents, failures, the shrunk failure rate, symbols allowed a word and whether the host is bad.
 
     The beta prior has the corpus's failure rate as its mean; its weight follows from how
     much the hosts' own rates spread around that mean (method of moments), between 1 and a
@@ -127,7 +127,11 @@ def host_verdicts(judged: DataFrame, bad_odds: float = 2.0) -> DataFrame:
     shrunk = (F.col("failed") + mean * weight) / (F.col("n") + weight)
     surely = shrunk - 2 * F.sqrt(shrunk * (1 - shrunk) / (F.col("n") + weight + 1))
     bad = surely * (1 - mean) > bad_odds * mean * (1 - surely)
-    return hosts.select("host", "n", "failed", shrunk.alias("failure_rate"), bad.alias("host_bad"))
+    allowed = F.try_divide(SYMBOLS_ALLOWED * mean * (1 - shrunk), shrunk * (1 - mean))
+    allowed = F.greatest(F.lit(MANY_SYMBOLS), F.least(F.lit(1.0), F.coalesce(allowed, F.lit(SYMBOLS_ALLOWED))))
+    return hosts.select(
+        "host", "n", "failed", shrunk.alias("failure_rate"), allowed.alias("symbols_allowed"), bad.alias("host_bad")
+    )
 
 
 def _with_verdicts(docs: DataFrame, bad_odds: float, keep: list[str] | None) -> DataFrame:
@@ -146,12 +150,13 @@ def _with_verdicts(docs: DataFrame, bad_odds: float, keep: list[str] | None) ->
     judged = stored(
         measured.select("*", base_failed().alias("base_failed"), soft_failed().alias("soft_failed")), "quality"
     )
-    bad = host_verdicts(judged, bad_odds).where("host_bad").select(
-        "host", F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")).alias("salt"), "host_bad"
+    hosts = host_verdicts(judged, bad_odds).select(
+        "host", F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")).alias("salt"), "symbols_allowed", "host_bad"
     )
     salted = judged.withColumn("salt", F.monotonically_increasing_id() % SALTS)
-    verdict = salted.join(bad, ["host", "salt"], "left")
-    kept = ~F.col("base_failed") & ~symbols_prevail() & ~(F.coalesce("host_bad", F.lit(False)) & F.col("soft_failed"))
+    verdict = salted.join(hosts, ["host", "salt"], "left")
+    junk = F.col("n_symbols") > F.coalesce("symbols_allowed", F.lit(1.0)) * F.col("n_words")
+    kept = ~F.col("base_failed") & ~junk & ~(F.coalesce("host_bad", F.lit(False)) & F.col("soft_failed"))
     return verdict.withColumn("kept", kept)
 
 
