@@ -253,14 +253,15 @@ def readable_lines(landing: DataFrame) -> DataFrame:
     return plain(lines.where(~may_be_deep)).unionByName(read)
 
 
-def scan_landing(landing: DataFrame) -> DataFrame:
+def scan_landing(landing: DataFrame, keep_text: bool = False) -> DataFrame:
     """Every landing line with its entity, validity and parsed members.
 
     Columns: file_path, line_no, entity, is_valid, is_object, members (the
     record's top-level members, NULL unless it is an object), negative_hint
     (:func:`may_hold_negative` of the text), cut_negatives (negative values too
     deep for ``members``, see :func:`readable_lines`) and line (the original text,
-    kept only for lines that are not records, which quarantine needs byte for byte).
+    kept only for lines that are not records, which quarantine needs byte for byte,
+    unless ``keep_text`` asks for all).
     Jobs checkpoint this scan, so it holds one copy of each record, not three.
     """
     # A repeated key keeps its last value, as JSON parsers commonly do; without
@@ -286,7 +287,7 @@ def scan_landing(landing: DataFrame) -> DataFrame:
         "members",
         may_hold_negative(F.col("line")).alias("negative_hint"),
         "cut_negatives",
-        F.when(~is_object, F.col("line")).alias("line"),
+        F.when(F.lit(keep_text) | ~is_object, F.col("line")).alias("line"),
     )
 
 

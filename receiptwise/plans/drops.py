@@ -54,14 +54,9 @@ def _change_counts(built: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     )
 
 
-def merge_drop(landing: DataFrame, current: dict[str, DataFrame], root: str, drop_no: int) -> DataFrame:
-    """Merge one drop into the tables under ``root`` and commit them; returns the report, one row per table.
-
-    ``current`` holds the tables before the drop, and the known receipt versions if there are any.
-    """
-    spark = landing.sparkSession
-    write_quarantine(landing, f"{root}/quarantine/drop={drop_no}")
-    known = current.get("receipt_version", spark.createDataFrame([], VERSION_SCHEMA))
+def _merged(landing: DataFrame, current: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame, dict[str, DataFrame]]:
+    """The tables after a drop, its ranked receipts, and the dimension rows built from it."""
+    known = current.get("receipt_version", landing.sparkSession.createDataFrame([], VERSION_SCHEMA))
     ranked = ranked_versions(landing, known).checkpoint(eager=True)
     accepted = ranked.where("NOT outdated")
     built = {"dim_user": load.build_dim_user(landing), "dim_cpg": load.build_dim_cpg(landing), "dim_brand": load.build_dim_brand(landing)}
@@ -75,6 +70,19 @@ def merge_drop(landing: DataFrame, current: dict[str, DataFrame], root: str, dro
         current["fact_receipt_item"], accepted, load.receipt_lines(accepted, merged["dim_brand"])
     )
     merged["receipt_version"] = load.merge_by_key(known, accepted.select("receipt_id", "version"), "receipt_id")
+    return merged, ranked, built
+
+
+def merge_drop(landing: DataFrame, current: dict[str, DataFrame], root: str, drop_no: int) -> DataFrame:
+    """Merge one drop into the tables under ``root`` and commit them; returns the report, one row per table.
+
+    ``current`` holds the tables before the drop, and the known receipt versions if there are any. What
+    the drop replaces stays stored, so that :func:`revert_drop` can bring it back.
+    """
+    spark = landing.sparkSession
+    write_quarantine(landing, f"{root}/quarantine/drop={drop_no}")
+    merged, ranked, built = _merged(landing, current)
+    store.keep_versions(spark, root, f"before_drop={drop_no}")
     store.write_tables(spark, merged, root)
 
     after = store.read_current(spark, root)
@@ -103,6 +111,46 @@ def load_successive_drops(drops: list[DataFrame], initial: dict[str, DataFrame],
     return reduce(DataFrame.unionByName, reports)
 
 
+def _changed_ids(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """One row: ``removed_ids`` have rows before and none after, ``restored_ids`` rows after that differ from those before."""
+    columns = after.columns
+    sides = before.select(*columns, F.lit(0).alias("is_after")).unionByName(after.select(*columns, F.lit(1).alias("is_after")))
+    rows = sides.where(F.col(key).isNotNull()).groupBy(*columns).agg(
+        F.sum("is_after").alias("now"), F.sum(1 - F.col("is_after")).alias("then")
+    )
+    ids = rows.groupBy(key).agg(F.sum("now").alias("now"), F.max(F.col("now") != F.col("then")).alias("differs"))
+    return ids.agg(
+        F.count_if(F.col("now") == 0).alias("removed_ids"), F.count_if((F.col("now") > 0) & F.col("differs")).alias("restored_ids")
+    )
+
+
+def revert_drop(drop_no: int, later: list[DataFrame], root: str) -> DataFrame:
+    """Take a drop back out of the warehouse under ``root``, as if it had never arrived.
+
+    The tables return to what they were before it, and the ``later`` drops, in their order, are merged
+    again, so their versions and brands count as they would have without it. All tables are replaced by
+    one commit; reverting again changes nothing. Returns one row per table: ids removed and restored,
+    and the rows afterwards.
+    """
+    spark = SparkSession.active()
+    before = store.read_current(spark, root)
+    tables = store.read_kept(spark, root, f"before_drop={drop_no}")
+    for number, landing in enumerate(later):
+        merged, _, _ = _merged(landing, tables)
+        # A table written per drop cuts the lineage of the next; only the last ones are committed.
+        if number < len(later) - 1:
+            version = store.new_version()
+            merged = {name: spark.read.parquet(store.write_table(name, df, root, version)) for name, df in merged.items()}
+        tables = {**tables, **merged}
+    store.write_tables(spark, {name: tables[name] for name in (*DROP_TABLES, "receipt_version") if name in tables}, root)
+    after = store.read_current(spark, root)
+    reports = [
+        _changed_ids(before[name], after[name], key).select(F.lit(name).alias("table_name"), "*", F.lit(after[name].count()).cast("bigint").alias("rows"))
+        for name, key in DROP_TABLES.items()
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
 # ---------------------------------------------------------------- brands by month
 
 

@@ -19,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from receiptwise.functions.json import scan_landing
 from receiptwise.operators import profiles, raw_audit, sketches, warehouse_checks
-from receiptwise.plans import business, drops, engagement, jobs, keys, load, partners, purchases, users
+from receiptwise.plans import business, drops, engagement, jobs, keys, load, partners, purchases, removals, users
 from receiptwise.session import configure, stable_folder, work_folder
-from receiptwise.sources.tables import Warehouse
+from receiptwise.sources import store
+from receiptwise.sources.tables import LANDING_TABLE, NEXT_LANDING_TABLE, Warehouse
 from receiptwise.streaming import landing as streaming
 
 # The clock the named queries run at: the landing drop's arrival.
@@ -444,6 +445,25 @@ def refresh_brand_months(spark: SparkSession, folder: str) -> DataFrame:
     return drops.refresh_brand_months(w.landing, w.all_tables(), work_folder(spark, "brand_months"))
 
 
+def revert_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Both drops are loaded first, into a warehouse of this run's own."""
+    w, root = _wh(spark, folder), work_folder(spark, "reverted_drop")
+    store.write_tables(spark, {name: w.table(name) for name in drops.DROP_TABLES}, root)
+    drops.load_successive_drops([w.landing, w.next_landing], {}, root)
+    return drops.revert_drop(1, [w.next_landing], root)
+
+
+def archive_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    return removals.archive_receipts({"fact_receipt": w.receipts, "fact_receipt_item": w.items}, work_folder(spark, "archive"), 20250101)
+
+
+def erase_users(spark: SparkSession, folder: str) -> DataFrame:
+    w = _wh(spark, folder)
+    tables = {name: w.table(name) for name in ("dim_user", "fact_receipt", "fact_receipt_item", LANDING_TABLE, NEXT_LANDING_TABLE)}
+    return removals.erase_users(tables, work_folder(spark, "erased_users"))
+
+
 def enforce_keys(spark: SparkSession, folder: str) -> DataFrame:
     return keys.enforce_keys(_wh(spark, folder).all_tables(), work_folder(spark, "enforced_keys"))
 

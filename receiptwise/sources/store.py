@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ LAYOUT = {
     "fact_receipt": (("receipt_id",), ("purchase_date_id", "scan_date_id")),
     "fact_receipt_item": (("receipt_id",), ("receipt_id", "brand_id")),
     "receipt_version": (("receipt_id",), ("receipt_id",)),
+    "landing_lines": ((), ("file_path", "line_no")),
+    "landing_lines_next": ((), ("file_path", "line_no")),
 }
 
 
@@ -53,12 +56,12 @@ def laid_out(name: str, df: DataFrame, partitions: int | None = None) -> DataFra
     return df.orderBy(*sort)
 
 
-def _table_dir(root: str, name: str, version: str) -> str:
+def table_dir(root: str, name: str, version: str) -> str:
     return f"{root}/tables/{name}/v={version}"
 
 
 def write_table(name: str, df: DataFrame, root: str, version: str, partitions: int | None = None) -> str:
-    path = _table_dir(root, name, version)
+    path = table_dir(root, name, version)
     laid_out(name, df, partitions).write.mode("overwrite").parquet(path)
     return path
 
@@ -79,27 +82,63 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
-def current_versions(spark: SparkSession, root: str) -> dict[str, str]:
-    """Table -> version of the newest commit; empty when nothing was committed yet."""
+class ChangedMeanwhileError(RuntimeError):
+    """Raised when another writer has committed since this one read the tables."""
+
+
+def newest_commit(spark: SparkSession, root: str) -> tuple[str | None, dict[str, str]]:
+    """The newest commit with its table versions; (None, {}) when nothing was committed yet."""
     if not path_exists(spark, f"{root}/commits"):
-        return {}
+        return None, {}
     commits = spark.read.parquet(f"{root}/commits")
     latest = commits.agg(F.max("commit")).scalar()
-    rows = commits.where(F.col("commit") == latest).select("table_name", "version").collect()
-    return {r["table_name"]: r["version"] for r in rows}
+    rows = commits.where(F.col("commit") == latest).select("commit", "table_name", "version").collect()
+    return (str(rows[0]["commit"]) if rows else None), {r["table_name"]: r["version"] for r in rows}
+
+
+def current_versions(spark: SparkSession, root: str) -> dict[str, str]:
+    """Table -> version of the newest commit; empty when nothing was committed yet."""
+    return newest_commit(spark, root)[1]
 
 
 def read_current(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return {t: spark.read.parquet(_table_dir(root, t, v)) for t, v in current_versions(spark, root).items()}
+    return {t: spark.read.parquet(table_dir(root, t, v)) for t, v in current_versions(spark, root).items()}
 
 
-def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str, partitions: int | None = None) -> dict[str, str]:
-    """Write new versions of ``tables`` and commit them together with the current versions of the others."""
-    versions = dict(current_versions(spark, root))
+def keep_versions(spark: SparkSession, root: str, label: str) -> None:
+    """Note the tables as they stand under a label, so that :func:`read_kept` can bring them back."""
+    rows = list(current_versions(spark, root).items())
+    spark.createDataFrame(rows, "table_name string, version string").coalesce(1).write.mode("overwrite").parquet(f"{root}/kept/{label}")
+
+
+def read_kept(spark: SparkSession, root: str, label: str) -> dict[str, DataFrame]:
+    """The tables as they stood when :func:`keep_versions` noted them."""
+    rows = spark.read.parquet(f"{root}/kept/{label}").collect()
+    return {r["table_name"]: spark.read.parquet(table_dir(root, r["table_name"], r["version"])) for r in rows}
+
+
+def write_tables(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    root: str,
+    partitions: int | None = None,
+    written: dict[str, str] | None = None,
+    check: Callable[[dict[str, DataFrame]], None] | None = None,
+) -> dict[str, str]:
+    """Write new versions of ``tables`` and commit them together with the current versions of the others.
+
+    ``written`` names further tables, stored already, that join the commit. ``check`` gets the new
+    tables read back and may raise to leave the old ones in place. A commit made by another writer
+    while this one wrote raises too, since its changes would be lost.
+    """
+    before, versions = newest_commit(spark, root)
     version = new_version()
-    for name, df in tables.items():
-        write_table(name, df, root, version, partitions)
-        versions[name] = version
+    paths = {name: write_table(name, df, root, version, partitions) for name, df in tables.items()}
+    if check:
+        check({name: spark.read.schema(tables[name].schema).parquet(path) for name, path in paths.items()})
+    versions |= dict.fromkeys(tables, version) | (written or {})
+    if newest_commit(spark, root)[0] != before:
+        raise ChangedMeanwhileError(f"the tables in {root} have changed while new ones were written; run the job again")
     commit(spark, root, versions)
     return versions
 
