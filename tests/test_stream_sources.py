@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from receiptwise import runs
 from receiptwise.sources.tables import SCHEMAS
@@ -36,3 +37,10 @@ def test_audit_of_a_table_in_part_files(spark, folder):
     found = rows_of_spark(runs.stream_audit_landing(spark, folder))
     assert found
     assert_same_rows(found, rows_of_spark(runs.json_quality_audit(spark, folder)))
+
+
+def test_counts_of_a_table_in_part_files(spark, folder):
+    found = runs.json_quality_audit(spark, folder).groupBy("entity", "rule", "severity").agg(F.count(F.lit(1)).alias("findings"))
+    counts = rows_of_spark(runs.stream_findings_counts(spark, folder))
+    assert counts
+    assert_same_rows(counts, rows_of_spark(found))
