@@ -44,3 +44,9 @@ def test_counts_of_a_table_in_part_files(spark, folder):
     counts = rows_of_spark(runs.stream_findings_counts(spark, folder))
     assert counts
     assert_same_rows(counts, rows_of_spark(found))
+
+
+def test_brand_months_of_a_table_in_part_files(spark, folder):
+    # Lines 0 to 39 pair every receipt with both brands; receipts 0, 2, 4, 6 and 8 were scanned in January.
+    expected = [(202601, "one", 5), (202602, "one", 4), (202601, None, 5), (202602, None, 4)]
+    assert_same_rows(rows_of_spark(runs.stream_brand_month_receipts(spark, folder)), expected)
