@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from receiptwise import runs
+from receiptwise.plans import load
 from receiptwise.sources.tables import SCHEMAS
 
 from .compare import assert_same_rows, rows_of_spark
@@ -46,6 +47,13 @@ def test_counts_of_a_table_in_part_files(spark, folder):
     assert_same_rows(counts, rows_of_spark(found))
 
 
+def test_merge_of_a_table_in_part_files(spark, folder):
+    merged = rows_of_spark(runs.stream_receipt_upsert(spark, folder))
+    assert len(merged) == 9
+    landing, receipts = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("landing_lines", "fact_receipt"))
+    assert_same_rows(merged, rows_of_spark(load.upsert_receipts(landing, receipts)))
+
+
 def test_brand_months_of_a_table_in_part_files(spark, folder):
     # Lines 0 to 39 pair every receipt with both brands; receipts 0, 2, 4, 6 and 8 were scanned in January.
     expected = [(202601, "one", 5), (202602, "one", 4), (202601, None, 5), (202602, None, 4)]
