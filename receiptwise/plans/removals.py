@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from receiptwise.functions.joins import stored_side
+from receiptwise.functions.joins import MOST_BROADCAST_ROWS, stored_side
 from receiptwise.functions.json import scan_landing, string_value
 from receiptwise.plans.load import build_dim_user
 from receiptwise.sources import store
@@ -31,6 +31,14 @@ def without(table: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(table.where(F.col(key).isNull()))
 
 
+def without_receipts(table: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of a fact table whose receipt is not among ``ids``, on their way to the store.
+
+    The join deals the rows by receipt id, as the store keeps them, so they are shuffled once.
+    """
+    return table.join(ids, "receipt_id", "left_anti")
+
+
 # ---------------------------------------------------------------- archive
 
 
@@ -47,10 +55,12 @@ def archive_receipts(initial: dict[str, DataFrame], root: str, keep_from: int) -
     month = F.expr("last_scan div 100").cast("int").alias("scan_month")
     old = last_scans.where(F.col("last_scan") < keep_from).select("receipt_id", month).checkpoint(eager=True)
 
+    # Hashing the narrow side spares the fact tables a sort, which spills when they are large.
+    by_hash = old if old.count() <= MOST_BROADCAST_ROWS else old.hint("shuffle_hash")
     moved, archives = {}, {}
     run = store.new_version()
     for name in FACTS:
-        rows = current[name].join(old, "receipt_id").select(*current[name].columns, "scan_month")
+        rows = current[name].join(by_hash, "receipt_id").select(*current[name].columns, "scan_month")
         path = store.table_dir(root, f"{ARCHIVE}{run}_{name}", run)
         # By range, so that a large month is written by several tasks and a small one to one file.
         rows.repartitionByRange("scan_month", "receipt_id").write.partitionBy("scan_month").parquet(path)
@@ -58,7 +68,7 @@ def archive_receipts(initial: dict[str, DataFrame], root: str, keep_from: int) -
         if not moved[name].isEmpty():
             archives[f"{ARCHIVE}{run}_{name}"] = run
     if archives:
-        remaining = {name: without(current[name], old.select("receipt_id"), "receipt_id") for name in FACTS}
+        remaining = {name: without_receipts(current[name], by_hash.select("receipt_id")) for name in FACTS}
         store.write_tables(spark, remaining, root, written=archives)
 
     headers = moved["fact_receipt"].groupBy("scan_month").agg(
@@ -136,8 +146,8 @@ def erase_users(initial: dict[str, DataFrame], root: str) -> DataFrame:
 
     new = {
         "dim_user": without(current["dim_user"], users, "user_id"),
-        "fact_receipt": without(without(current["fact_receipt"], users, "user_id"), receipts, "receipt_id"),
-        "fact_receipt_item": without(current["fact_receipt_item"], receipts, "receipt_id"),
+        "fact_receipt": without_receipts(without(current["fact_receipt"], users, "user_id"), receipts),
+        "fact_receipt_item": without_receipts(current["fact_receipt_item"], receipts),
     }
     for name in drops:
         about = stored_side(_lines_about(mentions[name], users, receipts))
