@@ -63,13 +63,13 @@ def _merged(landing: DataFrame, current: dict[str, DataFrame]) -> tuple[dict[str
     built = {name: df.checkpoint(eager=True) for name, df in built.items()}
     schemas = {"dim_user": DIM_USER_SCHEMA, "dim_cpg": DIM_CPG_SCHEMA, "dim_brand": DIM_BRAND_SCHEMA}
     merged = {name: load.merge_by_key(load.conform(current[name], schemas[name]), built[name], DROP_TABLES[name]) for name in built}
-    merged["fact_receipt"] = load.merge_by_key(
-        load.conform(current["fact_receipt"], FACT_RECEIPT_SCHEMA), load.conform(accepted, FACT_RECEIPT_SCHEMA), "receipt_id"
-    )
-    merged["fact_receipt_item"] = load.replace_lines(
-        current["fact_receipt_item"], accepted, load.receipt_lines(accepted, merged["dim_brand"])
-    )
-    merged["receipt_version"] = load.merge_by_key(known, accepted.select("receipt_id", "version"), "receipt_id")
+    lines = load.receipt_lines(accepted, merged["dim_brand"])
+    facts = {
+        "fact_receipt": (load.conform(current["fact_receipt"], FACT_RECEIPT_SCHEMA), load.conform(accepted, FACT_RECEIPT_SCHEMA)),
+        "fact_receipt_item": (load.conform(current["fact_receipt_item"], FACT_RECEIPT_ITEM_SCHEMA), lines),
+        "receipt_version": (known, accepted.select("receipt_id", "version")),
+    }
+    merged |= {name: load.replaced_in_place(name, stored, accepted, new) for name, (stored, new) in facts.items()}
     return merged, ranked, built
 
 

@@ -37,6 +37,7 @@ from receiptwise.functions.json import (
     landing_records,
     string_value,
 )
+from receiptwise.sources import store
 from receiptwise.sources.tables import (
     DIM_BRAND_SCHEMA,
     DIM_CPG_SCHEMA,
@@ -248,6 +249,18 @@ def replace_lines(items: DataFrame, headers: DataFrame, lines: DataFrame) -> Dat
     return kept_null.select(*cols).unionByName(kept.select(*cols)).unionByName(lines.select(*cols))
 
 
+def replaced_in_place(name: str, stored: DataFrame, replaced: DataFrame, new: DataFrame) -> DataFrame:
+    """A fact table for the store: ``stored`` without the receipts in ``replaced``, plus the ``new`` rows.
+
+    Both are dealt as the store keeps them before the old rows are taken out, so each row is shuffled once.
+    """
+    both = stored.withColumn("is_new", F.lit(False)).unionByName(new.select(*stored.columns, F.lit(True).alias("is_new")))
+    ids = replaced.select(F.col("receipt_id").alias("replaced_id")).hint("shuffle_hash")
+    is_old = (F.col("receipt_id") == F.col("replaced_id")) & ~F.col("is_new")
+    # An anti join would be moved ahead of the dealing, and the rows shuffled for each.
+    return store.distributed(name, both).join(ids, is_old, "left").where("replaced_id IS NULL").select(*stored.columns)
+
+
 def drop_change_summary(landing: DataFrame, users: DataFrame, brands: DataFrame, receipts: DataFrame) -> DataFrame:
     """Per entity: distinct ids in the drop, how many are new or already loaded, repeated, or without an id."""
     targets = {"users": (users, "user_id"), "brands": (brands, "brand_id"), "receipts": (receipts, "receipt_id")}

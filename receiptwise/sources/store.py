@@ -47,12 +47,21 @@ def new_version() -> str:
     return dt.datetime.now(tz=dt.timezone.utc).strftime("%Y%m%d%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def distributed(name: str, df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """A fact table dealt by its partition columns.
+
+    A join by the same columns then leaves the rows where they are, and :func:`laid_out`
+    needs no second shuffle.
+    """
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *LAYOUT[name][0])
+
+
 def laid_out(name: str, df: DataFrame, partitions: int | None = None) -> DataFrame:
     """The table arranged by its declared distribution and sort keys."""
     by, sort = LAYOUT.get(name, ((), tuple(PRIMARY_KEYS.get(name, df.columns[:1]))))
     if by:
-        parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartition(parts, *by).sortWithinPartitions(*sort)
+        return distributed(name, df, partitions).sortWithinPartitions(*sort)
     return df.orderBy(*sort)
 
 

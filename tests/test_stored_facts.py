@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from receiptwise.plans import removals
+from receiptwise.plans import load, removals
 from receiptwise.sources import store
 
 from .test_plans import plan_of
@@ -35,3 +35,12 @@ def test_receipts_taken_out(spark, large_tables):
     # One for the table and one for the ids.
     assert len(shuffles(left)) == 2
     assert by_text(left) == sorted(ROWS[2:], key=repr)
+
+
+def test_receipts_replaced(spark, large_tables):
+    ids = spark.createDataFrame([("r1",), ("r3",)], "receipt_id string")
+    new = [("r1", "b2", "new"), ("r3", "b2", "new"), ("r3", "b2", "new")]
+    merged = load.replaced_in_place("fact_receipt_item", spark.createDataFrame(ROWS, COLUMNS), ids, spark.createDataFrame(new, COLUMNS))
+    stored = store.laid_out("fact_receipt_item", merged)
+    assert len(shuffles(stored)) == 2
+    assert by_text(stored) == sorted(ROWS[2:] + new, key=repr)
