@@ -58,3 +58,10 @@ def test_brand_months_of_a_table_in_part_files(spark, folder):
     # Lines 0 to 39 pair every receipt with both brands; receipts 0, 2, 4, 6 and 8 were scanned in January.
     expected = [(202601, "one", 5), (202602, "one", 4), (202601, None, 5), (202602, None, 4)]
     assert_same_rows(rows_of_spark(runs.stream_brand_month_receipts(spark, folder)), expected)
+
+
+@pytest.mark.parametrize("lines", [[], [("landing/1/brands.json", 0, json.dumps({"_id": {"$oid": "b1"}, "name": "one"}))]])
+def test_audit_of_a_drop_without_findings(spark, tmp_path, lines):
+    spark.createDataFrame(lines, "file_path string, line_no bigint, line string").write.parquet(f"{tmp_path}/landing_lines.parquet")
+    assert runs.stream_findings_counts(spark, str(tmp_path)).collect() == []
+    assert runs.stream_audit_landing(spark, str(tmp_path)).collect() == []
