@@ -19,6 +19,9 @@ from receiptwise.llm.shared import whole_text, word_list
 
 SAMPLES = 64
 NO_WORDS = "0000" * SAMPLES
+# exp(value) of the kept term is exponentially distributed with the text's number of words as its rate: the
+# chance that it exceeds this over that number is exp(-40), far below that of two words sharing a hash.
+FARTHEST = 40
 
 
 def _weighted_terms(hashes: str) -> Column:
@@ -40,15 +43,19 @@ def _uniform(bits: str, shift: int, width: int) -> str:
 
 
 def _value(sample: int) -> Column:
-    """The value of a term in one draw, from ``term`` and the logarithm of its weight.
+    """The value of a term in one draw, from ``term`` and the logarithm of its weight; NULL if too large to be kept.
+
+    A lower bound that takes no logarithm settles most terms of a longer text: with p and q the products behind
+    ``rate`` and ``scale``, exp(value) is at least p / weight * (4 / (1 + q) - 2).
 
     Written as SQL text: 64 such expressions built call by call take seconds.
     """
     one, two = f"xxhash64(term, {2 * sample})", f"xxhash64(term, {2 * sample + 1})"
-    rate = f"(-ln({_uniform(one, 0, 32)} * {_uniform(one, 32, 32)}))"
-    scale = f"(-ln({_uniform(two, 0, 20)} * {_uniform(two, 20, 20)}))"
+    p, q = f"({_uniform(one, 0, 32)} * {_uniform(one, 32, 32)})", f"({_uniform(two, 0, 20)} * {_uniform(two, 20, 20)})"
+    rate, scale = f"(-ln({p}))", f"(-ln({q}))"
     step = f"floor(log_weight / {rate} + {_uniform(two, 40, 24)})"
-    return F.expr(f"ln({scale}) - {rate} * ({step} - {_uniform(two, 40, 24)} + 1)")
+    value = f"ln({scale}) - {rate} * ({step} - {_uniform(two, 40, 24)} + 1)"
+    return F.expr(f"CASE WHEN {p} * (4 / (1 + {q}) - 2) <= farthest THEN {value} END")
 
 
 def fingerprint_texts(texts: DataFrame, keep: list[str]) -> DataFrame:
@@ -59,8 +66,11 @@ def fingerprint_texts(texts: DataFrame, keep: list[str]) -> DataFrame:
     """
     hashes = F.sort_array(F.transform(word_list(whole_text()), lambda w: F.xxhash64(w)))
     rows = texts.select(F.monotonically_increasing_id().alias("row_number"), F.struct(*keep).alias("kept"), hashes.alias("hashes"))
-    terms = rows.select("row_number", "kept", F.explode_outer(_weighted_terms("hashes")).alias("t"))
-    valued = terms.select("row_number", "kept", F.col("t.term").alias("term"), F.log("t.weight").alias("log_weight"))
+    terms = rows.select("row_number", "kept", F.size("hashes").alias("words"), F.explode_outer(_weighted_terms("hashes")).alias("t"))
+    farthest = (F.lit(float(FARTHEST)) * F.try_divide("t.weight", "words")).alias("farthest")
+    valued = terms.select(
+        "row_number", "kept", F.col("t.term").alias("term"), F.log("t.weight").alias("log_weight"), farthest
+    )
     kept = valued.groupBy("row_number", "kept").agg(*[F.min(_value(k)).alias(f"v{k}") for k in range(SAMPLES)])
     digits = [F.expr(f"lpad(hex(xxhash64(v{k}) & 65535), 4, '0')") for k in range(SAMPLES)]
     fingerprint = F.when(F.col("v0").isNull(), F.lit(NO_WORDS)).otherwise(F.lower(F.concat(*digits)))

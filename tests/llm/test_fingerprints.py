@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
+from receiptwise.llm import fingerprints
 from receiptwise.llm.fingerprints import NO_WORDS, SAMPLES, fingerprint_texts
 
 
@@ -39,3 +42,13 @@ def test_odd_rows(spark):
     assert got[0] == got[1] == got[2] == NO_WORDS and got[3] == got[4] != NO_WORDS and got[5] == got[6]
     assert all(len(f) == 4 * SAMPLES for f in got.values()) and len(got) == len(texts)
     assert fingerprint_texts(spark.createDataFrame([], "id int, text string"), ["id"]).count() == 0
+
+
+@pytest.mark.parametrize("words", [50, 3_000])
+def test_terms_passed_over_are_never_the_smallest(spark, monkeypatch, words):
+    rng = random.Random(words)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.5))}" for _ in range(words))) for i in range(60)]
+    texts = spark.createDataFrame(rows, "id int, text string")
+    found = sorted(fingerprint_texts(texts, ["id"]).collect())
+    monkeypatch.setattr(fingerprints, "FARTHEST", 1e300)
+    assert found == sorted(fingerprint_texts(texts, ["id"]).collect())
