@@ -23,14 +23,14 @@ trained on.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, product
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +53,8 @@ BITS_PER_ENTRY, PROBES = 10, 4
 PRIOR_WEIGHT = 8.0
 # Grams a task counts before it sends them on.
 TASK_GRAMS = 1 << 20
+# Bytes of text whose words and pairs are looked up together.
+SLICE_BYTES = 2 << 20
 # A pair's key starts with these bits of its first word's key; its last bit is 1, a word's 0.
 PART_BITS = 10
 PART_MASK = np.uint64(((1 << PART_BITS) - 1) << (64 - PART_BITS))
@@ -75,17 +77,23 @@ class Tokens(NamedTuple):
     starts: np.ndarray
 
 
-def tokens_of(texts: list[bytes | None]) -> Tokens:
-    split = [[*(t or b"").lower().split(), END] for t in texts]
-    lengths = np.fromiter(map(len, split), np.int64, len(split))
-    code_of: defaultdict[bytes, int] = defaultdict()
-    code_of.default_factory = code_of.__len__
-    end = code_of[END]
-    codes = np.fromiter(map(code_of.__getitem__, chain.from_iterable(split)), np.int64, int(lengths.sum()))
-    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, code_of), np.uint64, len(code_of)) & ~ONE
+def tokens_of(texts: pa.Array) -> Tokens:
+    """The tokens of a binary column."""
+    lowered = pc.ascii_lower(pc.fill_null(texts, b"").view(pa.string()))
+    split = pc.ascii_split_whitespace(lowered)
+    words, text_of = split.flatten().view(pa.binary()), pc.list_parent_indices(split).to_numpy()
+    # White space at either end of a text leaves an empty word there.
+    filled = pc.not_equal(pc.binary_length(words), 0)
+    words, text_of = words.filter(filled).dictionary_encode(), text_of[filled.to_numpy(zero_copy_only=False)]
+    lengths = np.bincount(text_of, minlength=len(texts)) + 1
     starts = np.cumsum(lengths) - lengths
+    # Code 0 is the end of a text; each text before a word has brought one.
+    codes = np.zeros(int(lengths.sum()), np.int64)
+    codes[np.arange(len(text_of)) + text_of] = words.indices.to_numpy() + 1
+    distinct = [END, *words.dictionary.to_numpy(zero_copy_only=False)]
+    keys = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)) & ~ONE
     before = np.roll(codes, 1)
-    before[starts] = end
+    before[starts] = 0
     return Tokens(keys, codes, before, starts)
 
 
@@ -106,7 +114,7 @@ def gram_counts(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
         for part in (part for batch in batches for part in in_slices(batch.column(0))):
-            tokens = tokens_of(part.to_pylist())
+            tokens = tokens_of(part)
             waiting += [tokens.keys[tokens.codes], pairs_of(tokens)]
             if sum(map(len, waiting)) > TASK_GRAMS:
                 yield counted(waiting)
@@ -142,15 +150,18 @@ def read_levels(blocks: np.ndarray, grams: np.ndarray) -> np.ndarray:
 
     ``blocks`` holds one line a block; the last one's line end may be missing.
     """
-    found, left, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 0
     base = block_of(grams, -(-len(blocks) // LINE_BYTES)) * np.uint64(LINE_BYTES)
+    found, left, level = np.zeros(len(grams), np.int64), np.arange(len(grams)), 0
     while len(left):
         level += 1
-        first, step = bit_steps(grams[left], level)
+        first, step = bit_steps(grams, level)
         for k in range(PROBES):
             at = (first + np.uint64(k) * step) & BIT_MASK
-            member = (blocks[base[left] + (at >> np.uint64(3))] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            left, first, step = left[member], first[member], step[member]
+            byte = blocks[(base + (at >> np.uint64(3))).view(np.int64)]
+            member = np.flatnonzero((byte >> (at & np.uint64(7)).astype(np.uint8)) & np.uint8(1))
+            # Nearly all grams are members at the first level: what is left is copied only where some drop out.
+            if len(member) < len(left):
+                left, grams, base, first, step = (values.take(member) for values in (left, grams, base, first, step))
         found[left] = level
     return found
 
@@ -168,10 +179,18 @@ def in_part(grams: np.ndarray, part: int, parts: int) -> np.ndarray:
     return ((grams >> np.uint64(64 - PART_BITS)) * np.uint64(parts)) >> np.uint64(PART_BITS) == part
 
 
-def parts_of(levels: DataFrame, most_bytes: int) -> int:
-    """How many parts of at most ``most_bytes`` the filter of ``(gram, level)`` takes."""
-    entries = levels.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
-    return max(1, -(-entries * BITS_PER_ENTRY // (8 * most_bytes)))
+def entries_of(levels: DataFrame) -> np.ndarray:
+    """Entries in the filter of ``(gram, level)`` by the bits that choose a gram's part."""
+    bits = F.shiftrightunsigned("gram", 64 - PART_BITS).alias("bits")
+    entries = np.zeros(1 << PART_BITS, np.int64)
+    for row in levels.groupBy(bits).agg(F.sum("level").alias("n")).collect():
+        entries[row.bits] = row.n
+    return entries
+
+
+def parts_of(entries: np.ndarray, most_bytes: int) -> int:
+    """How many parts of at most ``most_bytes`` a filter takes."""
+    return max(1, -(-int(entries.sum()) * BITS_PER_ENTRY // (8 * most_bytes)))
 
 
 @lru_cache(maxsize=2)
@@ -180,16 +199,16 @@ def open_filter(name: str) -> np.ndarray:
     return np.asarray(np.memmap(SparkFiles.get(name), np.uint8, "r"))
 
 
-def build_filter(counts: DataFrame, part: int, parts: int) -> str:
-    """Build the filter of one part of the grams ``(gram, level)``, send it to every machine and return its name.
+def build_filter(counts: DataFrame, entries: np.ndarray, part: int, parts: int) -> str:
+    """Build the filter of one part of the grams ``(gram, level)`` with their ``entries_of``, send it to every machine and return its name.
 
     Each block is filled by one task. The file holds a line a block, in order.
     """
     spark = counts.sparkSession
     share = F.shiftrightunsigned("gram", 64 - PART_BITS) * parts
     own = counts.where(F.shiftrightunsigned(share, PART_BITS) == part)
-    entries = own.agg(F.coalesce(F.sum("level"), F.lit(0))).first()[0]
-    blocks = max(1, -(-entries * BITS_PER_ENTRY // BLOCK_BITS))
+    own_entries = int(entries[np.arange(len(entries)) * parts >> PART_BITS == part].sum())
+    blocks = max(1, -(-own_entries * BITS_PER_ENTRY // BLOCK_BITS))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def filled(block: int) -> pa.RecordBatch:
@@ -251,8 +270,8 @@ class Unigrams(NamedTuple):
         return (self.scale * read_counts(read_levels(bits, words)) + 0.1) / self.weight
 
 
-def frequent_unigrams(counts: DataFrame) -> Unigrams:
-    words = counts.where(F.col("gram") % 2 == 0)
+def frequent_unigrams(words: DataFrame) -> Unigrams:
+    """From the ``(gram, n)`` of all words."""
     by_level = words.groupBy(level_of(F.col("n")).alias("level")).agg(F.sum("n").alias("n"), F.count("n").alias("words")).collect()
     tokens, distinct = sum(r.n for r in by_level), sum(r.words for r in by_level)
     table = most_frequent(words, FREQUENT_WORDS).select("gram", "n").toArrow()
@@ -288,28 +307,31 @@ def score_documents(docs: DataFrame) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
     rows = docs.select("doc_id", held_out.alias("held_out"), F.col("text").cast("binary").alias("text"))
     counts = stored(gram_counts(rows.where("NOT held_out").select("text")), "grams")
-    unigrams = context.broadcast(frequent_unigrams(counts))
+    # Words are few beside pairs and read several times.
+    word_counts = stored(counts.where("gram % 2 = 0"), "words")
+    unigrams = context.broadcast(frequent_unigrams(word_counts))
     train_tokens, weight = unigrams.value.tokens, unigrams.value.weight
-    levels = counts.select("gram", level_of(F.col("n")).alias("level"))
-    word_levels = levels.where("gram % 2 = 0")
-    parts, word_parts = parts_of(levels, FILTER_BYTES), parts_of(word_levels, WORD_FILTER_BYTES)
+    levels, word_levels = (c.select("gram", level_of(F.col("n")).alias("level")) for c in (counts, word_counts))
+    entries, word_entries = entries_of(levels), entries_of(word_levels)
+    parts, word_parts = parts_of(entries, FILTER_BYTES), parts_of(word_entries, WORD_FILTER_BYTES)
 
     def model_scores(tokens: Tokens, bits: np.ndarray, part: int, word_bits: np.ndarray, word_part: int) -> np.ndarray:
         """Per text, the log10 probability of the word part's words that follow words of the other part."""
-        # What depends on one word alone is looked up once for each distinct word.
+        # Each distinct word and each distinct pair is looked up once.
         own = in_part(tokens.keys, part, parts)[tokens.codes_before] & in_part(tokens.keys, word_part, word_parts)[tokens.codes]
         context_counts = read_counts(read_levels(bits, tokens.keys))[tokens.codes_before[own]]
-        pair_counts = np.minimum(read_counts(read_levels(bits, pairs_of(tokens)[own])), context_counts)
+        pairs, place = np.unique(pairs_of(tokens)[own], return_inverse=True)
+        pair_counts = np.minimum(read_counts(read_levels(bits, pairs))[place], context_counts)
         prior = (PRIOR_WEIGHT * unigrams.value.probabilities(tokens.keys, word_bits))[tokens.codes[own]]
         logs = np.zeros(len(own))
         logs[own] = np.log10((pair_counts + prior) / (context_counts + PRIOR_WEIGHT))
         return _summed(logs, tokens.starts)
 
-    first_bits = build_filter(levels, 0, parts)
-    first_words = build_filter(word_levels, 0, word_parts)
+    first_bits = build_filter(levels, entries, 0, parts)
+    first_words = build_filter(word_levels, word_entries, 0, word_parts)
 
     def base_of(texts: pa.Array) -> pa.Array:
-        tokens = tokens_of(texts.to_pylist())
+        tokens = tokens_of(texts)
         in_table, found = unigrams.value.find(tokens.keys)
         known = in_table[tokens.codes]
         logs = np.where(in_table, np.log10((found + 0.1) / weight), 0.0)[tokens.codes]
@@ -326,7 +348,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf(BASE)
     def base(texts: pa.Array) -> pa.Array:
-        return by_slices(base_of, texts)
+        return by_slices(base_of, texts, SLICE_BYTES)
 
     scored = rows.withColumn("row", F.monotonically_increasing_id()).withColumn("base", base("text"))
     scored = scored.withColumn("score", F.col("base.model_score"))
@@ -334,21 +356,21 @@ def score_documents(docs: DataFrame) -> DataFrame:
     for part, word_part in list(product(range(parts), range(word_parts)))[1:]:
         scored = stored(scored, "lm_scores")
         if word_part == 0:
-            bits = build_filter(levels, part, parts)
+            bits = build_filter(levels, entries, part, parts)
         if word_parts > 1:
-            words = build_filter(word_levels, word_part, word_parts)
+            words = build_filter(word_levels, word_entries, word_part, word_parts)
 
         @F.arrow_udf("double")
         def part_score(texts: pa.Array) -> pa.Array:
             pair_bits, word_bits = open_filter(bits), open_filter(words)
-            scores = lambda few: model_scores(tokens_of(few.to_pylist()), pair_bits, part, word_bits, word_part)
-            return by_slices(lambda few: pa.array(scores(few), pa.float64()), texts)
+            scores = lambda few: model_scores(tokens_of(few), pair_bits, part, word_bits, word_part)
+            return by_slices(lambda few: pa.array(scores(few), pa.float64()), texts, SLICE_BYTES)
 
         scored = scored.withColumn("score", F.col("score") + part_score("text"))
     scored = stored(scored.drop("text"), "lm_scores")
 
-    word_counts = counts.where("gram % 2 = 0").withColumnsRenamed({"gram": "word", "n": "seen"})
-    rare = scored.select("row", F.inline("base.rare")).join(word_counts, "word", "left")
+    seen = word_counts.withColumnsRenamed({"gram": "word", "n": "seen"})
+    rare = scored.select("row", F.inline("base.rare")).join(seen, "word", "left")
     log = F.log10((F.coalesce("seen", F.lit(0)) + 0.1) / weight)
     sums = rare.groupBy("row").agg(
         F.sum(F.col("n") * log).alias("rare_score"), F.sum(F.when(F.col("seen").isNotNull(), F.col("n")).otherwise(0)).alias("rare_known")

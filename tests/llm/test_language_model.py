@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from receiptwise.llm import language_model as lm
@@ -82,3 +83,22 @@ def test_filter_never_underrates():
 
 def test_empty_table(spark):
     assert lm.score_documents(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_tokens_of_odd_texts():
+    # Made-up bytes; the third text holds some that are no UTF-8.
+    texts = [None, b"", b"\xff\xfe A\xc3\x89 \xc2\xa0x", b" \n", b"\tB  a\x0b\x0c\rA b \x00", b"a"]
+    column = pa.array([b"before", *texts], pa.binary()).slice(1)
+    tokens = lm.tokens_of(column)
+    key = lambda word: lm.xxhash.xxh3_64_intdigest(word) & ~1
+    words = [[*(t or b"").lower().split(), lm.END] for t in texts]
+    assert tokens.keys[tokens.codes].tolist() == [key(w) for text in words for w in text]
+    assert tokens.keys[tokens.codes_before].tolist() == [key(w) for text in words for w in [lm.END, *text[:-1]]]
+    assert np.diff(tokens.starts, append=len(tokens.codes)).tolist() == list(map(len, words))
+
+
+def test_entries_by_part(spark):
+    grams = [(1 << 54, 3), (-2, 5), (7, 1), (5 << 54, 0)]
+    entries = lm.entries_of(spark.createDataFrame(grams, "gram bigint, level int"))
+    assert (entries[[0, 1, 5, 1023]] == [1, 3, 0, 5]).all() and entries.sum() == 9
+    assert lm.parts_of(entries, 4) == 3 and lm.parts_of(entries * 0, 4) == 1
