@@ -55,6 +55,8 @@ PRIOR_WEIGHT = 8.0
 TASK_GRAMS = 1 << 20
 # Bytes of text whose words and pairs are looked up together.
 SLICE_BYTES = 2 << 20
+# Bytes of text sent to a worker at once. Each task holds several copies of a batch outside the heap.
+BATCH_BYTES = 4 << 20
 # A pair's key starts with these bits of its first word's key; its last bit is 1, a word's 0.
 PART_BITS = 10
 PART_MASK = np.uint64(((1 << PART_BITS) - 1) << (64 - PART_BITS))
@@ -306,7 +308,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     context = docs.sparkSession.sparkContext
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
     rows = docs.select("doc_id", held_out.alias("held_out"), F.col("text").cast("binary").alias("text"))
-    counts = stored(gram_counts(rows.where("NOT held_out").select("text")), "grams")
+    counts = stored(gram_counts(rows.where("NOT held_out").select("text")), "grams", BATCH_BYTES)
     # Words are few beside pairs and read several times.
     word_counts = stored(counts.where("gram % 2 = 0"), "words")
     unigrams = context.broadcast(frequent_unigrams(word_counts))
@@ -354,7 +356,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     scored = scored.withColumn("score", F.col("base.model_score"))
     bits, words = first_bits, first_words
     for part, word_part in list(product(range(parts), range(word_parts)))[1:]:
-        scored = stored(scored, "lm_scores")
+        scored = stored(scored, "lm_scores", BATCH_BYTES)
         if word_part == 0:
             bits = build_filter(levels, entries, part, parts)
         if word_parts > 1:
@@ -367,7 +369,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
             return by_slices(lambda few: pa.array(scores(few), pa.float64()), texts, SLICE_BYTES)
 
         scored = scored.withColumn("score", F.col("score") + part_score("text"))
-    scored = stored(scored.drop("text"), "lm_scores")
+    scored = stored(scored.drop("text"), "lm_scores", BATCH_BYTES)
 
     seen = word_counts.withColumnsRenamed({"gram": "word", "n": "seen"})
     rare = scored.select("row", F.inline("base.rare")).join(seen, "word", "left")

@@ -102,3 +102,21 @@ def test_entries_by_part(spark):
     entries = lm.entries_of(spark.createDataFrame(grams, "gram bigint, level int"))
     assert (entries[[0, 1, 5, 1023]] == [1, 3, 0, 5]).all() and entries.sum() == 9
     assert lm.parts_of(entries, 4) == 3 and lm.parts_of(entries * 0, 4) == 1
+
+
+def test_texts_reach_workers_in_small_batches(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, "w1 w2 " * 100) for i in range(50)], "doc_id bigint, text string").coalesce(1)
+    monkeypatch.setattr(lm, "BATCH_BYTES", 3_000)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, sizes = spark.conf.get(setting), []
+    write = lm.stored
+
+    def watched(df, purpose, *size):
+        if purpose in ("grams", "lm_scores"):
+            counted = rows.select("text").mapInArrow(lambda batches: (pa.record_batch([pa.array([b.num_rows])], ["n"]) for b in batches), "n bigint")
+            sizes.append(max(r.n for r in write(counted, "batches", *size).collect()))
+        return write(df, purpose, *size)
+
+    monkeypatch.setattr(lm, "stored", watched)
+    assert lm.score_documents(rows).count() == 50
+    assert len(sizes) == 2 and max(sizes) < 10 and spark.conf.get(setting) == before
